@@ -10,8 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from comptoir.operators.quarantine import quarantine
 from comptoir.plans import sales
+from comptoir.sources.files import lossless_read_options, read_delimited
+from comptoir.sources.schemas import ORDERS
 from comptoir.session import work_path
 from comptoir.sources.sinks import parquet_sink
 from comptoir.sources.tables import read_table
@@ -148,3 +152,26 @@ def approx_distinct_customers_by_city(spark: SparkSession, tables_dir: str) -> D
 
 def order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.order_value_quantiles(_orders(spark, tables_dir))
+
+
+def load_orders(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    quarantine_output: str,
+    timestamp_format: str | None = None,
+) -> DataFrame:
+    """Load a tab-separated orders export with the declared typed schema into a Parquet table.
+
+    Fields that do not parse become NULL; rows without an order id or a
+    customer id are written to ``quarantine_output`` instead. Both outputs are
+    replaced. Returns the loaded table read back.
+    """
+    options = {k: v for k, v in lossless_read_options(sep="\t").items() if k not in ("sep", "header")}
+    if timestamp_format is not None:
+        options["timestampNTZFormat"] = timestamp_format
+    raw = read_delimited(spark, path, schema=ORDERS, sep="\t", header=True, **options)
+    checked = quarantine(raw, F.col("orderid").isNotNull() & F.col("customerid").isNotNull())
+    parquet_sink(checked.good, output, mode="overwrite")
+    parquet_sink(checked.quarantined, quarantine_output, mode="overwrite")
+    return spark.read.parquet(output)
