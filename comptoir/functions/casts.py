@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Whole text accepted by the lenient integer reading (sign, digits, optional fraction).
 LENIENT_INT_PATTERN = r"^[+-]?[0-9]*(\.[0-9]*)?$"
+# The same text split into the parts kept by the lenient reading.
+LENIENT_INT_PARTS = r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?$"
 # Whole text accepted by the plain decimal reading; at least one digit is required.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -30,11 +32,10 @@ def _col(c: Column | str) -> Column:
 def lenient_int(c: Column | str, type_name: str = "int") -> Column:
     """Lenient integer reading of text (see module doc); ``type_name`` is 'int' or 'bigint'."""
     t = F.trim(_col(c))
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
     readable = t.rlike(LENIENT_INT_PATTERN) & ~t.isin("", "+", "-")
-    # A leading '0' keeps '.5' and '-.5' readable as zero without changing other values.
-    return F.when(readable, F.concat(sign, F.lit("0"), digits).try_cast(type_name))
+    # Keep sign and integer digits, drop the fraction; the leading '0' makes '.5' and '-.5' read as zero.
+    whole = F.regexp_replace(t, LENIENT_INT_PARTS, "${sign}0${digits}")
+    return F.when(readable, whole.try_cast(type_name))
 
 
 def lenient_bigint(c: Column | str) -> Column:
