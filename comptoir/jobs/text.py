@@ -74,7 +74,3 @@ def marks_text_export(spark: SparkSession, tables_dir: str, output: str | None =
     text_sink(text.marks_lines(read_table(spark, tables_dir, "student_marks")), output)
     return read_text_lines(spark, output)
 
-
-def text_file_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every text file under ``folder``: (file_name relative to the folder, value)."""
-    return text_scan(spark, folder)

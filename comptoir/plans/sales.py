@@ -564,7 +564,7 @@ def approx_distinct_customers_by_city(orders: DataFrame, rsd: float = 0.01) -> D
     return orders.groupBy("city").agg(approx_distinct("customerid", rsd).alias("customers"))
 
 
-APPROX_DISTINCT_CUSTOMERS_BY_CITY_SQL = """
+EXACT_DISTINCT_CUSTOMERS_BY_CITY_SQL = """
 SELECT city, CAST(count(DISTINCT customerid) AS DOUBLE) AS customers FROM shop_orders GROUP BY city
 """
 

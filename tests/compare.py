@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 from collections import Counter
 
@@ -51,3 +53,11 @@ def assert_same_rows(df: DataFrame, con, sql: str, digits: int = 6) -> None:
         raise AssertionError(
             f"rows differ: {sum(got.values())} vs {sum(want.values())}; missing {missing}; unexpected {extra}"
         )
+
+
+def plan_text(df: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan Spark prints for ``df``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
