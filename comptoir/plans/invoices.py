@@ -5,9 +5,10 @@ copies, so "distinct lines" are the distinct rows. A line amount is
 round(quantity x unit_price, 2), half away from zero, computed in decimal and
 summed as whole cents. An invoice whose number starts with 'C' is cancelled.
 
-Per-invoice reports partition the lines by invoice number once; the copy
-removal and the per-invoice aggregation then reuse that partitioning, and
-only small per-invoice partial results are shuffled to the final grouping.
+Copies are removed by a distinct over the whole row, which collapses copies
+map-side and spreads rows by their full content, so neither a hot invoice
+nor a hot stock code lands in one task; the per-invoice and per-code
+aggregations that follow shuffle only map-side partial results.
 """
 
 from __future__ import annotations
@@ -45,9 +46,9 @@ def cancelled() -> Column:
     return starts_with("invoice_no", "C")
 
 
-def distinct_lines_by_invoice(lines: DataFrame) -> DataFrame:
-    """Distinct invoice lines, partitioned by invoice number for the per-invoice steps that follow."""
-    return lines.repartition("invoice_no").distinct()
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per invoice line (copies are identical rows)."""
+    return lines.distinct()
 
 
 # ---------------------------------------------------------------- per invoice
@@ -55,7 +56,7 @@ def distinct_lines_by_invoice(lines: DataFrame) -> DataFrame:
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
     """Per invoice: lines, units, amount, earliest date, smallest customer id and the cancellation flag."""
-    distinct = distinct_lines_by_invoice(lines).withColumn("amount_c", amount_cents())
+    distinct = distinct_lines(lines).withColumn("amount_c", amount_cents())
     return distinct.groupBy("invoice_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -77,7 +78,7 @@ FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY invoice_no
 
 def _per_invoice(lines: DataFrame, *keys: Column) -> DataFrame:
     """Distinct lines reduced to one row per (keys, invoice_no) with amounts and dates."""
-    distinct = distinct_lines_by_invoice(lines)
+    distinct = distinct_lines(lines)
     return distinct.groupBy(*keys, "invoice_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(amount_cents()).alias("amount_c"),
@@ -141,7 +142,7 @@ def stock_code_sales(lines: DataFrame) -> DataFrame:
     counted per (stock code, description) first, so no code's descriptions
     are ever gathered in one place.
     """
-    kept = lines.repartition("stock_code").distinct().filter(~cancelled())
+    kept = distinct_lines(lines).filter(~cancelled())
     votes = kept.groupBy("stock_code", F.rtrim("description").alias("description")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("quantity"),
@@ -198,7 +199,7 @@ def file_day() -> Column:
 
 def daily_invoice_revenue(lines: DataFrame) -> DataFrame:
     """Per invoice day: lines, invoices, net revenue and lines that arrived in a later daily file."""
-    distinct = distinct_lines_by_invoice(lines)
+    distinct = distinct_lines(lines)
     day = F.to_date("invoice_date")
     per_invoice = distinct.groupBy(day.alias("day"), "invoice_no").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -14,11 +14,13 @@ Recurring rules:
 - "Current" orders keep the latest export of every order.
 - "Distinct" lines keep one row per line id (repeated rows are identical).
 
-Plan shapes used for scale: every order-level report partitions the lines by
-their order key once and reuses that partitioning for the join, the line
-de-duplication and the per-order aggregation; dimensions are broadcast only
-after a bounded size check; every sum is of whole minor units in a 64-bit
-integer so that aggregation stays hash-based with map-side partial sums.
+Plan shapes used for scale: order-level reports join first and de-duplicate
+lines after the join, so the join's shuffle by order key serves the join, the
+de-duplication and the per-order aggregation; no business key is used for a
+hand-made repartition, so a hot key is left to map-side partial aggregation
+and to adaptive skew-join splitting; dimensions are broadcast only after a
+bounded size check; every sum is of whole minor units in a 64-bit integer so
+that aggregation stays hash-based with map-side partial sums.
 """
 
 from __future__ import annotations
@@ -75,13 +77,14 @@ def order_value(col: str = "total_m") -> Column:
 
 
 def keyed_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    """Lines with ``orderid`` replaced by its lenient integer reading, partitioned by it.
+    """Lines with ``orderid`` replaced by its lenient integer reading.
 
-    Partitioning once by the order key lets the following join, line
-    de-duplication and per-order aggregation all run without another shuffle.
+    The lines are not repartitioned by hand: the join to the orders shuffles
+    them by order key (a shuffle adaptive execution may split when one order
+    is huge), and the line de-duplication and per-order aggregation that
+    follow the join reuse that partitioning.
     """
-    keyed = lines.select(lenient_bigint("orderid").alias("orderid"), *columns)
-    return keyed.repartition("orderid")
+    return lines.select(lenient_bigint("orderid").alias("orderid"), *columns)
 
 
 # ---------------------------------------------------------------- the revenue report

@@ -50,9 +50,11 @@ def test_reports_stay_in_the_jvm(spark, tables_dir, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_per_invoice_reports_shuffle_lines_once(spark, tables_dir):
+def test_per_invoice_reports_shuffle_full_lines_once(spark, tables_dir):
     plan = plan_text(invoice_jobs.invoice_totals(spark, tables_dir))
-    assert len(re.findall(r"Exchange \(\d+\)", plan)) == 1
+    # One shuffle of whole lines to remove copies, one of map-side partial totals per invoice.
+    assert len(re.findall(r"Exchange \(\d+\)", plan)) == 2
+    assert "SortAggregate" not in plan
 
 
 def test_order_reports_reuse_the_order_partitioning(spark, tables_dir):
