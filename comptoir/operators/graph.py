@@ -3,8 +3,13 @@
 Records are linked when they share a *link key* (for addresses: the same
 postcode and street, or the same coordinates). Instead of emitting every pair
 of records that share a key -- quadratic in the size of a large group -- the
-graph is kept bipartite: each record points at its keys. Components are then
-found by min-label propagation that alternates between the two sides:
+graph is kept bipartite: each record points at its keys. Keys carried by a
+single record link nothing and are dropped first, so the rounds below only
+touch records that have at least one partner; every other record is its own
+component.
+
+Components are found by min-label propagation that alternates between the
+two sides:
 
 1. every key takes the smallest label of its records (a grouped min with
    map-side partial aggregation, so a key shared by millions of records is
@@ -13,8 +18,9 @@ found by min-label propagation that alternates between the two sides:
 3. every record jumps to the label of its label (pointer jumping), which
    roughly halves the remaining distance on each round.
 
-Labels only decrease, so the loop stops when a round changes no label. The
-label table is checkpointed on every round to cut the growing lineage.
+Labels only decrease, so the loop stops when a round changes no label. Each
+round's labels are written as a Parquet table under the session's checkpoint
+folder and read back, which cuts the lineage and computes the round once.
 """
 
 from __future__ import annotations
@@ -22,6 +28,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.session import work_path
+
+
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
 def connected_components(
     nodes: DataFrame,
@@ -29,6 +42,7 @@ def connected_components(
     node_col: str = "node",
     key_col: str = "key",
     max_rounds: int = 200,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared keys.
 
@@ -36,36 +50,42 @@ def connected_components(
     (``node_col``, ``key_col``) rows, one per key a node carries. Returns
     (``node_col``, ``component``) with one row per node.
     """
+    spark = nodes.sparkSession
+    base = work_dir or work_path(spark, "components")
     edges = memberships.select(F.col(node_col).alias("node"), F.col(key_col).alias("key")).distinct()
-    edges = edges.checkpoint()
-    labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1)
+    edges = _materialize(edges.join(shared.select("key"), "key", "left_semi"), f"{base}/edges")
 
-    for _ in range(max_rounds):
+    labels = _materialize(edges.select("node").distinct().withColumn("label", F.col("node")), f"{base}/round=0")
+    for round_no in range(1, max_rounds + 1):
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
         stepped = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offered", "label")).alias("label")
+            "node",
+            F.col("label").alias("previous"),
+            F.least("label", F.coalesce("offered", "label")).alias("label"),
         )
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
         jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label")
+            "node",
+            F.least("label", F.coalesce("parent_label", "label")).alias("label"),
+            "previous",
         )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        written = _materialize(
+            jumped.select("node", "label", (F.col("label") != F.col("previous")).alias("changed")),
+            f"{base}/round={round_no}",
         )
-        labels = jumped
-        if changed == 0:
+        labels = written.select("node", "label")
+        if written.filter("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
-    return labels.select(F.col("node").alias(node_col), F.col("label").alias("component"))
+    all_nodes = nodes.select(F.col(node_col).alias("node")).distinct()
+    resolved = all_nodes.join(labels, "node", "left").select(
+        F.col("node").alias(node_col), F.coalesce("label", "node").alias("component")
+    )
+    return resolved
 
 
 def component_sizes(components: DataFrame, component_col: str = "component", name: str = "size") -> DataFrame:
