@@ -4,7 +4,6 @@ without one they use a fresh folder under the session's checkpoint root."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comptoir.functions.codes import department_code
@@ -100,6 +99,5 @@ def addresses_partitioned_export(spark: SparkSession, tables_dir: str, output: s
     return spark.read.schema(schema).parquet(output).select(*schema.fieldNames())
 
 
-def department_rows(df: DataFrame) -> DataFrame:
-    """Rows with their department, for checks of a partitioned export."""
-    return df.withColumn("department", department_code(F.col("code_postal")))
+def address_change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return addresses.address_change_activity(read_table(spark, tables_dir, "address_changes"))

@@ -99,3 +99,7 @@ def file_and_folder_counts(spark: SparkSession, folder: str, file_name: str) ->
     one_file = read_delimited(spark, f"{folder.rstrip('/')}/{file_name}", header=True, **options)
     whole_folder = read_delimited(spark, folder, header=True, **options)
     return counts_side_by_side({"file_rows": one_file, "folder_rows": whole_folder})
+
+
+def invoice_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoices.invoice_file_lateness(_lines(spark, tables_dir))

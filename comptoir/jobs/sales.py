@@ -175,3 +175,7 @@ def load_orders(
     parquet_sink(checked.good, output, mode="overwrite")
     parquet_sink(checked.quarantined, quarantine_output, mode="overwrite")
     return spark.read.parquet(output)
+
+
+def campaign_redemption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.campaign_redemption(_orders(spark, tables_dir), read_table(spark, tables_dir, "campaigns"))

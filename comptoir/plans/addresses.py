@@ -265,3 +265,21 @@ DEPARTMENT_LIST_SQL = (
     "SELECT list_sort(list(DISTINCT substr(code_postal, 1, 2))) AS departments FROM addresses WHERE code_postal IS NOT NULL"
 )
 EMPTY_SELECTION_CHECK_SQL = "SELECT count(*) = 0 AS is_empty FROM addresses WHERE substr(code_postal, 1, 2) = '01'"
+
+
+def address_change_activity(changes: DataFrame) -> DataFrame:
+    """Per day of change time and change type: distinct changes and distinct addresses touched.
+
+    Repeated rows of the feed count once (one row per change id), so the
+    report measures the effective activity of the feed.
+    """
+    per_change = changes.select("change_id", "id_bano", "change_type", "changed_at").distinct()
+    return per_change.groupBy(F.to_date("changed_at").alias("day"), "change_type").agg(
+        F.count(F.lit(1)).alias("changes"), F.countDistinct("id_bano").alias("addresses")
+    )
+
+
+ADDRESS_CHANGE_ACTIVITY_SQL = """
+SELECT CAST(changed_at AS DATE) AS day, change_type, count(*) AS changes, count(DISTINCT id_bano) AS addresses
+FROM (SELECT DISTINCT change_id, id_bano, change_type, changed_at FROM address_changes) GROUP BY 1, 2
+"""

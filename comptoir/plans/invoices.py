@@ -311,3 +311,21 @@ SELECT row_index AS Identifiant, invoice_no AS InvoiceNo, description AS Descrip
        invoice_no AS ID_commande
 FROM invoice_lines
 """
+
+
+def invoice_file_lateness(lines: DataFrame) -> DataFrame:
+    """Per daily file: its distinct lines, those of earlier invoice days, and the largest delay in days."""
+    delay = F.datediff(file_day(), F.to_date("invoice_date"))
+    return distinct_lines(lines).groupBy(F.col("source_file")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(delay > 0, 1)).alias("late_lines"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
+INVOICE_FILE_LATENESS_SQL = """
+SELECT source_file, count(*) AS lines,
+       count(*) FILTER (WHERE CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) > CAST(invoice_date AS DATE)) AS late_lines,
+       CAST(max(date_diff('day', CAST(invoice_date AS DATE), CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE))) AS INTEGER) AS max_delay_days
+FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY source_file
+"""

@@ -576,3 +576,32 @@ def order_value_quantiles(orders: DataFrame, probabilities: list[float] | None =
     """Approximate percentiles of the total of current orders; rank error at most 0.0001 of the count."""
     current = current_orders(orders, ["totalprice"]).filter(F.col("totalprice").isNotNull())
     return approx_quantiles(current, "totalprice", probabilities or ORDER_VALUE_PROBABILITIES)
+
+
+def campaign_redemption(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign: current orders, their value and the discount granted on them.
+
+    The discount of an order is round(totalprice x discount, 2), half away
+    from zero, with a missing discount counted as none. Orders of ids in no
+    campaign are left out.
+    """
+    current = current_orders(orders, ["campaignid", "totalprice"]).filter(F.col("campaignid").isNotNull())
+    terms = checked_broadcast(campaigns.select("campaignid", "campaignname", "channel", "discount"))
+    joined = current.join(terms, "campaignid")
+    discount_cents = minor_units(
+        F.round(as_decimal("totalprice") * as_decimal(F.coalesce(F.col("discount"), F.lit(0.0))), 2), 2
+    )
+    return joined.groupBy("campaignid", "campaignname", "channel").agg(
+        F.count(F.lit(1)).alias("orders"),
+        order_value_of("totalprice").alias("revenue"),
+        sum_minor_units(discount_cents, 2).alias("discount_given"),
+    )
+
+
+CAMPAIGN_REDEMPTION_SQL = f"""
+SELECT o.campaignid, c.campaignname, c.channel, count(*) AS orders,
+       CAST(sum(CAST(o.totalprice AS DECIMAL(24,6))) AS DOUBLE) AS revenue,
+       CAST(sum(round(CAST(o.totalprice AS DECIMAL(24,6)) * CAST(coalesce(c.discount, 0) AS DECIMAL(24,6)), 2)) AS DOUBLE) AS discount_given
+FROM {_CURRENT_ORDERS} o JOIN campaigns c ON o.campaignid = c.campaignid
+GROUP BY 1, 2, 3
+"""
