@@ -94,18 +94,25 @@ def sales_revenue_by_city(lines: DataFrame, orders: DataFrame, products: DataFra
     """Revenue per order city over the three-way join of lines, orders and products.
 
     Every matching (line, order row, product row) triple counts, so repeated
-    rows on any side count again. Products are reduced to one row per id with
-    its multiplicity before the join: the broadcast side is then bounded by the
-    number of distinct product ids and the join emits one row per line and
-    order row, each weighted by how many product rows it matched.
+    rows on any side count again. The sum is regrouped so that no line row
+    crosses the network:
+
+    - products are reduced to one row per id with its multiplicity, a side
+      bounded by the number of distinct product ids and broadcast after a
+      size check; each line is weighted by it (lines of unknown products drop);
+    - weighted amounts are summed per order id with map-side partial
+      aggregation, so at most one row per order and task is shuffled and a
+      huge order is reduced before the shuffle;
+    - the per-order sums, already partitioned by order id, join the order rows
+      (each order row takes its order's sum) and are summed per city.
     """
-    line_side = lines.select(
+    copies = checked_broadcast(products.groupBy("productid").agg(F.count(F.lit(1)).alias("copies")))
+    weighted = lines.select(
         lenient_bigint("orderid").alias("orderid"), "productid", line_amount().alias("amount_m")
-    )
-    order_side = orders.select("orderid", "city")
-    product_side = checked_broadcast(products.groupBy("productid").agg(F.count(F.lit(1)).alias("copies")))
-    joined = line_side.join(order_side, "orderid").join(product_side, "productid")
-    return joined.groupBy("city").agg(revenue(F.col("amount_m") * F.col("copies")).alias("commande"))
+    ).join(copies, "productid")
+    per_order = weighted.groupBy("orderid").agg(F.sum(F.col("amount_m") * F.col("copies")).alias("amount_m"))
+    joined = per_order.join(orders.select("orderid", "city"), "orderid")
+    return joined.groupBy("city").agg(revenue().alias("commande"))
 
 
 SALES_REVENUE_BY_CITY_SQL = """
