@@ -6,8 +6,9 @@ replace it on replay, so a replay rewrites the same data instead of adding it
 twice.
 
 - ``UpdateLog`` keeps the rows an aggregation emits in update mode: each
-  micro-batch lands in ``<path>/batch_id=<n>``; the current value of a key is
-  its row from the highest batch id. Writing a batch costs only its own rows.
+  micro-batch lands in ``<path>/log/batch_id=<n>``; the current value of a key
+  is its row from the highest batch id. Writing a batch costs only its own
+  rows; periodic compaction keeps reads bounded.
 - ``SnapshotMerge`` folds each micro-batch into a keyed table kept as Parquet
   snapshots (``comptoir.operators.merge``): snapshot n + 1 is always computed
   from snapshot n, so a replayed batch produces the very same snapshot.
@@ -19,29 +20,71 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comptoir.operators.merge import commit_snapshot, last_snapshot
 from comptoir.operators.versions import latest_per_key
 
 
 class UpdateLog:
-    """Append-only log of updated rows per micro-batch; the latest row per key is the current value."""
+    """Append-only log of updated rows per micro-batch; the latest row per key is the current value.
+
+    Batches land in ``<path>/log/batch_id=<n>``. Every ``compact_every``
+    batches the current values are written as a compacted snapshot covering
+    batches up to n (``<path>/compacted``), so that reading the current value
+    scans one snapshot plus the batches after it (pruned by batch id) instead
+    of the whole history. Compaction at batch n is recomputed identically if
+    batch n is replayed.
+    """
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/log"
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        """The latest row of every key over all written batches, or None before the first batch."""
+    @property
+    def _compacted(self) -> str:
+        return f"{self.path}/compacted"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self._log}/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        return latest_per_key(rows, self.keys, ["batch_id"], values).select(*self.keys, *values)
+
+    def _versions(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """Rows of the last compacted snapshot (as batch ``n``) and of the logged batches after it."""
+        base_id = last_snapshot(spark, self._compacted)
+        if upto is not None and base_id is not None and base_id > upto:
+            base_id = None
         try:
-            log = spark.read.parquet(self.path)
+            log = spark.read.parquet(self._log)
         except AnalysisException:
             return None
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        return latest_per_key(log, self.keys, ["batch_id"], values).select(*self.keys, *values)
+        if upto is not None:
+            log = log.filter(F.col("batch_id") <= upto)
+        if base_id is None:
+            return log
+        base = spark.read.parquet(f"{self._compacted}/snapshot={base_id}").withColumn("batch_id", F.lit(base_id))
+        return base.unionByName(log.filter(F.col("batch_id") > base_id))
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the current value of every key as of batch ``upto`` as a compacted snapshot."""
+        versions = self._versions(spark, upto)
+        if versions is not None:
+            commit_snapshot(spark, self._latest(versions), self._compacted, upto)
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """The latest row of every key over all written batches, or None before the first batch."""
+        versions = self._versions(spark)
+        return None if versions is None else self._latest(versions)
 
 
 class SnapshotMerge:

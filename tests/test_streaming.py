@@ -179,3 +179,18 @@ def test_city_revenue_stream(spark):
     land(lines, f"{run}/in", 0)
     got = stream_jobs.city_revenue_stream(spark, f"{run}/in", f"{run}/current", f"{run}/state", f"{run}/ckpt")
     assert [tuple(r) for r in got.collect()] == [("Lyon", 3.0, 2)]
+
+
+def test_update_log_compaction_keeps_current_values(spark):
+    run = work_path(spark, "update_log_compact")
+    log = UpdateLog(run, ["k"], compact_every=2)
+    plain = UpdateLog(work_path(spark, "update_log_plain"), ["k"], compact_every=0)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, n long")
+        log(df, i)
+        plain(df, i)
+    log(spark.createDataFrame(batches[3], "k string, n long"), 3)
+    want = sorted(map(tuple, plain.current(spark).collect()))
+    assert want == [("a", 5), ("b", 4), ("c", 3)]
+    assert sorted(map(tuple, log.current(spark).collect())) == want
