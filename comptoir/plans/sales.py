@@ -14,13 +14,13 @@ Recurring rules:
 - "Current" orders keep the latest export of every order.
 - "Distinct" lines keep one row per line id (repeated rows are identical).
 
-Plan shapes used for scale: order-level reports join first and de-duplicate
-lines after the join, so the join's shuffle by order key serves the join, the
-de-duplication and the per-order aggregation; no business key is used for a
-hand-made repartition, so a hot key is left to map-side partial aggregation
-and to adaptive skew-join splitting; dimensions are broadcast only after a
-bounded size check; every sum is of whole minor units in a 64-bit integer so
-that aggregation stays hash-based with map-side partial sums.
+Plan shapes used for scale: order-level reports sum lines per order (with
+map-side partial aggregation) before joining the orders, so the join sees one
+row per order on each side and an order holding a large share of all lines is
+reduced before any shuffle by order key; no business key is used for a
+hand-made repartition; dimensions are broadcast only after a bounded size
+check; every sum is of whole minor units in a 64-bit integer so that
+aggregation stays hash-based with map-side partial sums.
 """
 
 from __future__ import annotations
@@ -76,15 +76,21 @@ def order_value(col: str = "total_m") -> Column:
     return sum_minor_units(F.col(col), TOTAL_SCALE)
 
 
-def keyed_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    """Lines with ``orderid`` replaced by its lenient integer reading.
+def distinct_line_totals_per_order(lines: DataFrame) -> DataFrame:
+    """Per order id: the amount (thousandths) and number of its distinct lines.
 
-    The lines are not repartitioned by hand: the join to the orders shuffles
-    them by order key (a shuffle adaptive execution may split when one order
-    is huge), and the line de-duplication and per-order aggregation that
-    follow the join reuse that partitioning.
+    Copies are removed by a distinct over (line id, order id, amount), which
+    spreads rows by their whole content and collapses copies map-side; the
+    per-order sums then use map-side partial aggregation, so an order holding
+    a large share of all lines is reduced before any shuffle by order key.
+    Lines whose order id text is unreadable are left out.
     """
-    return lines.select(lenient_bigint("orderid").alias("orderid"), *columns)
+    per_line = lines.select(
+        "orderlineid", lenient_bigint("orderid").alias("orderid"), line_amount().alias("amount_m")
+    ).filter(F.col("orderid").isNotNull())
+    return per_line.distinct().groupBy("orderid").agg(
+        F.sum("amount_m").alias("amount_m"), F.count(F.lit(1)).alias("lines")
+    )
 
 
 # ---------------------------------------------------------------- the revenue report
@@ -286,11 +292,25 @@ SELECT orderlineid, count(*) AS copies FROM order_lines GROUP BY orderlineid HAV
 
 
 def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct lines tied to no order: 'unreadable' order id text, or 'unknown_order'."""
-    keyed = lines.select("orderlineid", F.col("orderid").alias("orderid_text"), lenient_bigint("orderid").alias("orderid"))
-    orphans = keyed.join(orders.select("orderid").distinct(), "orderid", "left_anti")
-    reason = F.when(F.col("orderid").isNull(), F.lit("unreadable")).otherwise(F.lit("unknown_order"))
-    return orphans.select("orderlineid", "orderid_text", reason.alias("reason")).distinct()
+    """Distinct lines tied to no order: 'unreadable' order id text, or 'unknown_order'.
+
+    Unknown order ids are found on distinct ids first (one row per id on both
+    sides of the anti join), then the lines are matched to that set, which is
+    broadcast when proven small; a frequent order id never piles up in one
+    task because it is reduced to one row before the anti join.
+    """
+    keyed = lines.select(
+        "orderlineid", F.col("orderid").alias("orderid_text"), lenient_bigint("orderid").alias("orderid")
+    ).distinct()
+    unreadable = keyed.filter(F.col("orderid").isNull()).select(
+        "orderlineid", "orderid_text", F.lit("unreadable").alias("reason")
+    )
+    line_ids = keyed.select("orderid").filter(F.col("orderid").isNotNull()).distinct()
+    unknown_ids = line_ids.join(orders.select("orderid").distinct(), "orderid", "left_anti")
+    unknown = keyed.join(checked_broadcast(unknown_ids), "orderid", "left_semi").select(
+        "orderlineid", "orderid_text", F.lit("unknown_order").alias("reason")
+    )
+    return unreadable.unionByName(unknown)
 
 
 ORPHAN_ORDER_LINES_SQL = f"""
@@ -304,7 +324,8 @@ WHERE oid IS NULL OR NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.orderid = l
 def order_line_reconciliation(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Current orders whose line count or unit count disagrees with their distinct lines."""
     per_order = (
-        keyed_lines(lines, "orderlineid", lenient_int("numunits").alias("units"))
+        lines.select("orderlineid", lenient_bigint("orderid").alias("orderid"), lenient_int("numunits").alias("units"))
+        .filter(F.col("orderid").isNotNull())
         .distinct()
         .groupBy("orderid")
         .agg(F.count(F.lit(1)).alias("actual_lines"), F.sum("units").cast("bigint").alias("actual_units"))
@@ -465,10 +486,14 @@ FROM {_CURRENT_ORDERS} GROUP BY 1
 
 
 def revenue_by_state(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Revenue and line count per state over distinct lines joined to current orders."""
-    line_side = keyed_lines(lines, "orderlineid", line_amount().alias("amount_m"))
-    joined = line_side.join(current_orders(orders, ["state"]), "orderid").distinct()
-    return joined.groupBy("state").agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    """Revenue and line count per state over distinct lines and current orders.
+
+    Lines are summed per order before the join, so the join sees one row per
+    order on both sides, both already partitioned by order id.
+    """
+    per_order = distinct_line_totals_per_order(lines)
+    joined = per_order.join(current_orders(orders, ["state"]), "orderid")
+    return joined.groupBy("state").agg(revenue().alias("revenue"), F.sum("lines").cast("bigint").alias("lines"))
 
 
 REVENUE_BY_STATE_SQL = f"""
@@ -481,17 +506,12 @@ GROUP BY o.state
 
 def revenue_by_city_month(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue and distinct orders per (city, month of order date) over distinct lines and current orders."""
-    line_side = keyed_lines(lines, "orderlineid", line_amount().alias("amount_m"))
+    per_order = distinct_line_totals_per_order(lines)
     current = current_orders(orders, ["city", "orderdate"]).select(
         "orderid", "city", month_start("orderdate").alias("month")
     )
-    per_order = (
-        line_side.join(current, "orderid")
-        .distinct()
-        .groupBy("orderid", "city", "month")
-        .agg(F.sum("amount_m").alias("amount_m"))
-    )
-    return per_order.groupBy("city", "month").agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    joined = per_order.join(current, "orderid")
+    return joined.groupBy("city", "month").agg(revenue().alias("revenue"), F.count(F.lit(1)).alias("orders"))
 
 
 REVENUE_BY_CITY_MONTH_SQL = f"""

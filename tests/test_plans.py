@@ -57,14 +57,16 @@ def test_per_invoice_reports_shuffle_full_lines_once(spark, tables_dir):
     assert "SortAggregate" not in plan
 
 
-def test_order_reports_reuse_the_order_partitioning(spark, tables_dir):
+def test_order_reports_join_one_row_per_order(spark, tables_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = plan_text(sales_jobs.revenue_by_state(spark, tables_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Lines once by order key, orders once by order key, then the small final grouping.
-    assert len(re.findall(r"Exchange \(\d+\)", plan)) == 3
+    # Whole lines once (copy removal), per-order partial sums, current orders, the small final grouping.
+    assert len(re.findall(r"Exchange \(\d+\)", plan)) == 4
+    join = plan[plan.index("SortMergeJoin") :]
+    assert join.count("HashAggregate") >= 2 or "SortAggregate" in join
     assert "SortMergeJoin" in plan
 
 
