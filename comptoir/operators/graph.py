@@ -8,12 +8,17 @@ single record link nothing and are dropped first, so the rounds below only
 touch records that have at least one partner; every other record is its own
 component.
 
+A key carried by very many records (a placeholder coordinate, say) would put
+all of them in one task of every key-side join. Such a key is salted: its
+records are spread over several sub-keys by a hash of the record id, and a
+relay node, linked to every sub-key, keeps them connected. Relay nodes carry
+no label of their own and are not returned.
+
 Components are found by min-label propagation that alternates between the
 two sides:
 
 1. every key takes the smallest label of its records (a grouped min with
-   map-side partial aggregation, so a key shared by millions of records is
-   reduced before the shuffle);
+   map-side partial aggregation);
 2. every record takes the smallest label of its keys;
 3. every record jumps to the label of its label (pointer jumping), which
    roughly halves the remaining distance on each round.
@@ -28,14 +33,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comptoir.operators.joins import checked_broadcast
 from comptoir.session import work_path
 
+# Most records a link key may carry before it is split into sub-keys.
+DEFAULT_MAX_KEY_MEMBERS = 100_000
+# Prefix of relay node ids; record ids never start with a NUL character.
+RELAY_PREFIX = "\u0000relay\u0000"
+
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def salted_edges(edges: DataFrame, max_key_members: int) -> DataFrame:
+    """(node, key) edges where no key has more than ``max_key_members`` nodes.
+
+    Keys with fewer than two nodes are dropped (they link nothing). Larger
+    keys -- few, at most edges / max_key_members of them -- are found with
+    map-side partial counts and reach their edges through a size-checked
+    broadcast, so they never go through a shuffle by key; each is split into
+    ceil(size / max_key_members) sub-keys, and a relay node per split key is
+    linked to all of its sub-keys.
+    """
+    sizes = edges.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+    hot = sizes.filter(F.col("members") > max_key_members)
+    shared = sizes.filter((F.col("members") > 1) & (F.col("members") <= max_key_members)).select("key")
+    tagged = edges.join(checked_broadcast(hot), "key", "left")
+    parts = F.ceil(F.col("members") / F.lit(max_key_members)).cast("int")
+    sub_key = F.concat(F.col("key"), F.lit("\u0000"), F.pmod(F.xxhash64("node"), parts).cast("string"))
+    hot_edges = tagged.filter(F.col("members").isNotNull()).select("node", sub_key.alias("key"))
+    other_edges = tagged.filter(F.col("members").isNull()).select("node", "key").join(shared, "key")
+    relay_edges = hot.select(
+        F.concat(F.lit(RELAY_PREFIX), F.col("key")).alias("node"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        "key",
+    ).select("node", F.concat(F.col("key"), F.lit("\u0000"), F.col("part").cast("string")).alias("key"))
+    return other_edges.select("node", "key").unionByName(hot_edges).unionByName(relay_edges)
+
+
 def connected_components(
     nodes: DataFrame,
     memberships: DataFrame,
@@ -43,6 +80,7 @@ def connected_components(
     key_col: str = "key",
     max_rounds: int = 200,
     work_dir: str | None = None,
+    max_key_members: int = DEFAULT_MAX_KEY_MEMBERS,
 ) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared keys.
 
@@ -53,26 +91,25 @@ def connected_components(
     spark = nodes.sparkSession
     base = work_dir or work_path(spark, "components")
     edges = memberships.select(F.col(node_col).alias("node"), F.col(key_col).alias("key")).distinct()
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") > 1)
-    edges = _materialize(edges.join(shared.select("key"), "key", "left_semi"), f"{base}/edges")
+    edges = _materialize(salted_edges(edges, max_key_members), f"{base}/edges")
 
-    labels = _materialize(edges.select("node").distinct().withColumn("label", F.col("node")), f"{base}/round=0")
+    start = edges.select("node").distinct()
+    labels = _materialize(
+        start.withColumn("label", F.when(~F.col("node").startswith(RELAY_PREFIX), F.col("node"))),
+        f"{base}/round=0",
+    )
     for round_no in range(1, max_rounds + 1):
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
         stepped = labels.join(offered, "node", "left").select(
-            "node",
-            F.col("label").alias("previous"),
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
+            "node", F.col("label").alias("previous"), F.least("label", "offered").alias("label")
         )
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
         jumped = stepped.join(parent, "label", "left").select(
-            "node",
-            F.least("label", F.coalesce("parent_label", "label")).alias("label"),
-            "previous",
+            "node", F.least("label", "parent_label").alias("label"), "previous"
         )
         written = _materialize(
-            jumped.select("node", "label", (F.col("label") != F.col("previous")).alias("changed")),
+            jumped.select("node", "label", (~F.col("label").eqNullSafe(F.col("previous"))).alias("changed")),
             f"{base}/round={round_no}",
         )
         labels = written.select("node", "label")
@@ -82,13 +119,29 @@ def connected_components(
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
     all_nodes = nodes.select(F.col(node_col).alias("node")).distinct()
-    resolved = all_nodes.join(labels, "node", "left").select(
+    return all_nodes.join(labels, "node", "left").select(
         F.col("node").alias(node_col), F.coalesce("label", "node").alias("component")
     )
-    return resolved
 
 
-def component_sizes(components: DataFrame, component_col: str = "component", name: str = "size") -> DataFrame:
-    """Attach to every node the number of nodes in its component."""
+def component_sizes(
+    components: DataFrame,
+    component_col: str = "component",
+    name: str = "size",
+    max_group_rows: int = DEFAULT_MAX_KEY_MEMBERS,
+) -> DataFrame:
+    """Attach to every node the number of nodes in its component.
+
+    Sizes are counted with map-side partial aggregation. Components larger
+    than ``max_group_rows`` are few (at most total / max_group_rows of them)
+    and reach their nodes through a size-checked broadcast; the others are
+    joined by a shuffle in which no component has more than
+    ``max_group_rows`` rows.
+    """
     sizes = components.groupBy(component_col).agg(F.count(F.lit(1)).alias(name))
-    return components.join(sizes, component_col)
+    large = sizes.filter(F.col(name) > max_group_rows)
+    regular = sizes.filter(F.col(name) <= max_group_rows)
+    tagged = components.join(checked_broadcast(large), component_col, "left")
+    in_large = tagged.filter(F.col(name).isNotNull())
+    in_regular = tagged.filter(F.col(name).isNull()).drop(name).join(regular, component_col)
+    return in_large.unionByName(in_regular)

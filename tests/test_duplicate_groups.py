@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from comptoir.jobs.addresses import address_duplicate_groups
-from comptoir.operators.graph import connected_components
+from comptoir.operators.graph import component_sizes, connected_components
 
 PLAIN = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 
@@ -79,3 +79,21 @@ def test_components_follow_long_chains(spark):
     )
     result = {r.node: r.component for r in connected_components(nodes, links).collect()}
     assert set(result.values()) == {"a00"}
+
+
+def test_hot_keys_are_split_without_changing_components(spark):
+    # Made-up graph: a key shared by 40 nodes, a chain through a second key, and loners.
+    memberships = [(f"n{i:02d}", "hot") for i in range(40)]
+    memberships += [("n39", "bridge"), ("m1", "bridge"), ("m1", "tail"), ("m2", "tail")]
+    memberships += [("solo", "own")]
+    names = sorted({n for n, _ in memberships} | {"alone"})
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    links = spark.createDataFrame(memberships, "node string, key string")
+    split = connected_components(nodes, links, max_key_members=3)
+    whole = connected_components(nodes, links)
+    got = {r.node: r.component for r in split.collect()}
+    assert got == {r.node: r.component for r in whole.collect()}
+    assert {got[f"n{i:02d}"] for i in range(40)} == {"m1"} and got["m2"] == "m1"
+    assert got["solo"] == "solo" and got["alone"] == "alone"
+    sizes = {r.node: r.size for r in component_sizes(split, max_group_rows=5).collect()}
+    assert sizes["n00"] == 42 and sizes["solo"] == 1 and len(sizes) == len(names)
