@@ -249,12 +249,21 @@ FROM ranked WHERE rank <= 10
 def product_group_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines and revenue per product group; a line counts once in each distinct group of its product id.
 
-    Lines whose product is missing count under a NULL group.
+    Lines whose product is missing count under a NULL group. Distinct lines
+    are summed per product id first (map-side partial aggregation, so a best
+    seller is one row per task), then joined to the product groups.
     """
+    per_product = (
+        lines.select("orderlineid", "productid", line_amount().alias("amount_m"))
+        .distinct()
+        .groupBy("productid")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount_m").alias("amount_m"))
+    )
     groups = checked_broadcast(products.select("productid", "productgroupname").distinct())
-    line_side = lines.select("orderlineid", "productid", line_amount().alias("amount_m")).distinct()
-    joined = line_side.join(groups, "productid", "left")
-    return joined.groupBy("productgroupname").agg(F.count(F.lit(1)).alias("lines"), revenue().alias("revenue"))
+    joined = per_product.join(groups, "productid", "left")
+    return joined.groupBy("productgroupname").agg(
+        F.sum("lines").cast("bigint").alias("lines"), revenue().alias("revenue")
+    )
 
 
 PRODUCT_GROUP_REVENUE_SQL = f"""
@@ -266,10 +275,17 @@ GROUP BY g.productgroupname
 
 
 def lines_without_product(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct lines whose product id text matches no product, compared exactly."""
-    known = checked_broadcast(products.select("productid").distinct())
-    missing = lines.select("orderlineid", "productid").join(known, "productid", "left_anti")
-    return missing.distinct().select("orderlineid", "productid")
+    """Distinct lines whose product id text matches no product, compared exactly.
+
+    Missing product ids are found on distinct ids first, so a best-selling
+    product is one row on each side of the anti join; lines are then matched
+    to the (usually small) set of missing ids, broadcast when proven small.
+    """
+    per_line = lines.select("orderlineid", "productid").distinct()
+    missing_ids = per_line.select("productid").distinct().join(
+        products.select("productid").distinct(), "productid", "left_anti"
+    )
+    return per_line.join(checked_broadcast(missing_ids), "productid", "left_semi").select("orderlineid", "productid")
 
 
 LINES_WITHOUT_PRODUCT_SQL = """
