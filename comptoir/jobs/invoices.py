@@ -103,3 +103,7 @@ def file_and_folder_counts(spark: SparkSession, folder: str, file_name: str) ->
 
 def invoice_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoices.invoice_file_lateness(_lines(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoices.customer_cohorts(_lines(spark, tables_dir))

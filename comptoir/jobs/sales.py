@@ -179,3 +179,7 @@ def load_orders(
 
 def campaign_redemption(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.campaign_redemption(_orders(spark, tables_dir), read_table(spark, tables_dir, "campaigns"))
+
+
+def order_fulfilment_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.order_fulfilment_delay(_lines(spark, tables_dir), _orders(spark, tables_dir))

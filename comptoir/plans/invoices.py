@@ -329,3 +329,37 @@ SELECT source_file, count(*) AS lines,
        CAST(max(date_diff('day', CAST(invoice_date AS DATE), CAST(regexp_extract(source_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE))) AS INTEGER) AS max_delay_days
 FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY source_file
 """
+
+
+def customer_cohorts(lines: DataFrame) -> DataFrame:
+    """Buyer retention: per month of first purchase (cohort) and later month, the buyers active in it.
+
+    A buyer is active in a month when a non-cancelled invoice line of theirs
+    is dated in it; the cohort is the first such month. Activity is reduced
+    to one row per (buyer, month) with map-side partial aggregation before the
+    cohort of each buyer is attached.
+    """
+    active = (
+        lines.filter(F.col("customer_id").isNotNull() & ~cancelled())
+        .select("customer_id", month_start("invoice_date").alias("activity_month"))
+        .distinct()
+    )
+    cohorts = active.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
+    joined = active.join(cohorts, "customer_id")
+    counts = joined.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("buyers"))
+    return counts.select(
+        "cohort_month",
+        "activity_month",
+        F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
+        "buyers",
+    )
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS activity_month
+           FROM invoice_lines WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C')),
+c AS (SELECT customer_id, min(activity_month) AS cohort_month FROM a GROUP BY customer_id)
+SELECT c.cohort_month, a.activity_month, CAST(date_diff('month', c.cohort_month, a.activity_month) AS INTEGER) AS months_since,
+       count(*) AS buyers
+FROM a JOIN c USING (customer_id) GROUP BY 1, 2
+"""

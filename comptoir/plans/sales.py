@@ -648,3 +648,46 @@ SELECT o.campaignid, c.campaignname, c.channel, count(*) AS orders,
 FROM {_CURRENT_ORDERS} o JOIN campaigns c ON o.campaignid = c.campaignid
 GROUP BY 1, 2, 3
 """
+
+
+def order_fulfilment_delay(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of order date and state: shipped current orders and days from order to last shipment.
+
+    Distinct lines with a readable ship date (yyyy-MM-dd) are reduced to the
+    last ship date per order (map-side partial aggregation) before joining the
+    current orders; orders without a known order date or shipped line are
+    left out.
+    """
+    ship = F.trim("shipdate")
+    ship_date = F.when(ship.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(ship, F.lit("yyyy-MM-dd"))).cast(
+        "date"
+    )
+    shipped = (
+        lines.select("orderlineid", lenient_bigint("orderid").alias("orderid"), ship_date.alias("ship_date"))
+        .filter(F.col("orderid").isNotNull() & F.col("ship_date").isNotNull())
+        .distinct()
+        .groupBy("orderid")
+        .agg(F.max("ship_date").alias("last_ship"))
+    )
+    current = current_orders(orders, ["state", "orderdate"]).filter(F.col("orderdate").isNotNull())
+    joined = shipped.join(current, "orderid").select(
+        month_start("orderdate").alias("month"),
+        "state",
+        F.datediff("last_ship", F.to_date("orderdate")).alias("days"),
+    )
+    return joined.groupBy("month", "state").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg("days").alias("avg_days"), F.max("days").alias("max_days")
+    )
+
+
+ORDER_FULFILMENT_DELAY_SQL = f"""
+WITH l AS (SELECT DISTINCT orderlineid, {_LENIENT_OID} AS oid,
+                  CASE WHEN regexp_matches(trim(shipdate), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST(trim(shipdate) AS DATE) END AS ship_date
+           FROM order_lines),
+s AS (SELECT oid, max(ship_date) AS last_ship FROM l WHERE oid IS NOT NULL AND ship_date IS NOT NULL GROUP BY oid),
+c AS {_CURRENT_ORDERS}
+SELECT CAST(date_trunc('month', c.orderdate) AS DATE) AS month, c.state, count(*) AS orders,
+       avg(date_diff('day', CAST(c.orderdate AS DATE), s.last_ship)) AS avg_days,
+       CAST(max(date_diff('day', CAST(c.orderdate AS DATE), s.last_ship)) AS INTEGER) AS max_days
+FROM s JOIN c ON s.oid = c.orderid WHERE c.orderdate IS NOT NULL GROUP BY 1, 2
+"""
