@@ -66,7 +66,6 @@ def land_dataset(
     dest: str,
     fmt: str = "parquet",
     mode: str = "overwrite",
-    schema: T.StructType | None = None,
 ) -> None:
     """Copy a dataset to ``dest`` in ``fmt`` ('parquet', 'orc', 'json' or 'csv'), row for row.
 
