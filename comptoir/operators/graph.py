@@ -91,6 +91,8 @@ def connected_components(
     spark = nodes.sparkSession
     base = work_dir or work_path(spark, "components")
     edges = memberships.select(F.col(node_col).alias("node"), F.col(key_col).alias("key")).distinct()
+    # Written once, so that sizing the keys and salting them read the table instead of recomputing it.
+    edges = _materialize(edges, f"{base}/memberships")
     edges = _materialize(salted_edges(edges, max_key_members), f"{base}/edges")
 
     start = edges.select("node").distinct()

@@ -279,13 +279,14 @@ def lines_without_product(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Missing product ids are found on distinct ids first, so a best-selling
     product is one row on each side of the anti join; lines are then matched
-    to the (usually small) set of missing ids, broadcast when proven small.
+    to the set of missing ids, which adaptive execution broadcasts when its
+    measured size is small.
     """
     per_line = lines.select("orderlineid", "productid").distinct()
     missing_ids = per_line.select("productid").distinct().join(
         products.select("productid").distinct(), "productid", "left_anti"
     )
-    return per_line.join(checked_broadcast(missing_ids), "productid", "left_semi").select("orderlineid", "productid")
+    return per_line.join(missing_ids, "productid", "left_semi").select("orderlineid", "productid")
 
 
 LINES_WITHOUT_PRODUCT_SQL = """
@@ -311,9 +312,10 @@ def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Distinct lines tied to no order: 'unreadable' order id text, or 'unknown_order'.
 
     Unknown order ids are found on distinct ids first (one row per id on both
-    sides of the anti join), then the lines are matched to that set, which is
-    broadcast when proven small; a frequent order id never piles up in one
-    task because it is reduced to one row before the anti join.
+    sides of the anti join), so a frequent order id is one row there. The
+    lines are then matched to that set of ids; adaptive execution broadcasts
+    it when its measured size is small, which is the usual case, instead of
+    computing it twice for an up-front count.
     """
     keyed = lines.select(
         "orderlineid", F.col("orderid").alias("orderid_text"), lenient_bigint("orderid").alias("orderid")
@@ -323,7 +325,7 @@ def orphan_order_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
     line_ids = keyed.select("orderid").filter(F.col("orderid").isNotNull()).distinct()
     unknown_ids = line_ids.join(orders.select("orderid").distinct(), "orderid", "left_anti")
-    unknown = keyed.join(checked_broadcast(unknown_ids), "orderid", "left_semi").select(
+    unknown = keyed.join(unknown_ids, "orderid", "left_semi").select(
         "orderlineid", "orderid_text", F.lit("unknown_order").alias("reason")
     )
     return unreadable.unionByName(unknown)
