@@ -11,7 +11,7 @@ from comptoir.operators.relational import counts_side_by_side
 from comptoir.plans import invoices
 from comptoir.session import work_path
 from comptoir.sources.files import csv_scan_inferred, lossless_csv_read, read_delimited, schema_report
-from comptoir.sources.files import lossless_read_options
+from comptoir.sources.files import decoded_uri, lossless_read_options
 from comptoir.sources.sinks import csv_sink
 from comptoir.sources.tables import read_table
 
@@ -90,7 +90,8 @@ def daily_file_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per file of a folder of daily exports read as one table (header lines excluded, repeats kept)."""
     options = lossless_read_options()
     scan = read_delimited(spark, folder, header=True, **{k: v for k, v in options.items() if k not in ("sep", "header")})
-    return scan.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+    name = decoded_uri(F.col("_metadata.file_name"))
+    return scan.groupBy(name.alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def file_and_folder_counts(spark: SparkSession, folder: str, file_name: str) -> DataFrame:

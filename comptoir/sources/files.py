@@ -9,7 +9,9 @@ with microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,23 +101,29 @@ def lossless_csv_read(
     return spark.read.schema(schema).options(**lossless_read_options(sep, header)).csv(path)
 
 
+def decoded_uri(c: Column) -> Column:
+    """A file URI as plain text: percent-escapes decoded, a literal '+' kept."""
+    return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
+
+
 def text_scan(spark: SparkSession, path: str, root: str | None = None, recursive: bool = True) -> DataFrame:
     """One row per line of every text file under ``path``: (file_name, value).
 
     Lines end at a line feed only, so tabs, carriage returns inside a line and
     characters beyond U+FFFF are kept. ``file_name`` is the file's path
-    relative to ``root`` (default ``path``).
+    relative to ``root`` (default ``path``), with spaces and other escaped
+    characters decoded.
     """
     lines = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", str(recursive).lower())
         .text(path)
     )
-    base = (root or path).rstrip("/") + "/"
-    file_path = F.col("_metadata.file_path")
-    # Paths come back as URIs ('file:/...'); strip everything up to the folder itself.
-    relative = F.substring_index(file_path, base.split(":", 1)[-1].lstrip("/"), -1)
-    return lines.select(relative.alias("file_name"), F.col("value"))
+    base = urlparse(root or path).path.rstrip("/") + "/"
+    file_path = decoded_uri(F.col("_metadata.file_path"))
+    start = F.locate(base, file_path) + F.lit(len(base))
+    relative = F.expr("substring(_p, _s)").alias("file_name")
+    return lines.select(file_path.alias("_p"), start.alias("_s"), "value").select(relative, "value")
 
 
 def file_inventory(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:

@@ -101,10 +101,15 @@ def test_text_scan_keeps_file_names_and_odd_lines(spark):
         out.write("".join(v + "\n" for v in lines))
     with open(f"{root}/b.txt", "w", encoding="utf-8", newline="") as out:
         out.write("seul\n")
+    os.makedirs(f"{root}/sous dossier")
+    with open(f"{root}/sous dossier/café +50%.txt", "w", encoding="utf-8", newline="") as out:
+        out.write("nom\n")
     got = Counter(tuple(r) for r in text_scan(spark, root).collect())
-    assert got == Counter([("notes/a.txt", v) for v in lines] + [("b.txt", "seul")])
+    assert got == Counter(
+        [("notes/a.txt", v) for v in lines] + [("b.txt", "seul"), ("sous dossier/café +50%.txt", "nom")]
+    )
     counts = {r.word: r.n for r in text_jobs.word_count_of_files(spark, root).collect()}
-    assert counts["lune"] == 1 and counts[""] == 3
+    assert counts["lune"] == 1 and counts[""] == 3 and counts["nom"] == 1
 
 
 def test_file_inventory_lists_data_files_only(spark):
@@ -192,12 +197,12 @@ def test_inferred_schema_names_blank_header(spark):
 def test_daily_counts_of_a_folder(spark):
     root = fresh(spark, "daily").replace("file:", "")
     os.makedirs(root)
-    for name, n in (("invoices_2022-01-01.csv", 3), ("invoices_2022-01-02.csv", 1)):
+    for name, n in (("invoices_2022-01-01.csv", 3), ("invoices 2022-01-02.csv", 1)):
         with open(f"{root}/{name}", "w") as out:
             out.write("a,b\n" + "".join(f'1,"x\n{i}"\n' for i in range(n)))
     got = {r.file_name: r.rows for r in invoice_jobs.daily_file_counts(spark, root).collect()}
-    assert got == {"invoices_2022-01-01.csv": 3, "invoices_2022-01-02.csv": 1}
-    pair = invoice_jobs.file_and_folder_counts(spark, root, "invoices_2022-01-02.csv").first()
+    assert got == {"invoices_2022-01-01.csv": 3, "invoices 2022-01-02.csv": 1}
+    pair = invoice_jobs.file_and_folder_counts(spark, root, "invoices 2022-01-02.csv").first()
     assert (pair.file_rows, pair.folder_rows) == (1, 4)
 
 
