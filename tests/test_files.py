@@ -209,3 +209,17 @@ def test_daily_counts_of_a_folder(spark):
 def test_unique_work_paths(spark):
     assert work_path(spark, "x") != work_path(spark, "x")
     assert uuid  # paths are unique per call
+
+
+def test_header_mismatch_is_an_error_when_headers_are_enforced(spark):
+    path = fresh(spark, "header_check").replace("file:", "")
+    os.makedirs(path)
+    with open(f"{path}/one.csv", "w") as out:
+        out.write("x,y\n1,2\n")
+    with open(f"{path}/two.csv", "w") as out:
+        out.write("y,x\n3,4\n")
+    lenient = csv_scan_typed(spark, path, "x int, y int")
+    assert sorted(tuple(r) for r in lenient.collect()) == [(1, 2), (3, 4)]
+    strict = csv_scan_typed(spark, path, "x int, y int", enforceSchema="false")
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        strict.collect()
