@@ -108,3 +108,7 @@ def invoice_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoices.customer_cohorts(_lines(spark, tables_dir))
+
+
+def stock_code_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoices.stock_code_prices(_lines(spark, tables_dir))

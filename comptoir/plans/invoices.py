@@ -363,3 +363,25 @@ SELECT c.cohort_month, a.activity_month, CAST(date_diff('month', c.cohort_month,
        count(*) AS buyers
 FROM a JOIN c USING (customer_id) GROUP BY 1, 2
 """
+
+
+def stock_code_prices(lines: DataFrame) -> DataFrame:
+    """Per stock code and unit price, outside cancelled invoices: distinct lines and first and last invoice time.
+
+    Shows at which prices each code was sold and when a price appeared or
+    stopped, to check price consistency across the daily files. Grouping by
+    (code, price) keeps a frequent code spread over its prices and reduced
+    map-side.
+    """
+    kept = distinct_lines(lines).filter(~cancelled())
+    return kept.groupBy("stock_code", "unit_price").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("invoice_date").alias("first_seen"),
+        F.max("invoice_date").alias("last_seen"),
+    )
+
+
+STOCK_CODE_PRICES_SQL = """
+SELECT stock_code, unit_price, count(*) AS lines, min(invoice_date) AS first_seen, max(invoice_date) AS last_seen
+FROM (SELECT DISTINCT * FROM invoice_lines) WHERE NOT starts_with(invoice_no, 'C') GROUP BY 1, 2
+"""
