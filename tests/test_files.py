@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from collections import Counter
 
 import pytest
@@ -207,8 +206,8 @@ def test_daily_counts_of_a_folder(spark):
 
 
 def test_unique_work_paths(spark):
-    assert work_path(spark, "x") != work_path(spark, "x")
-    assert uuid  # paths are unique per call
+    first, second = work_path(spark, "x"), work_path(spark, "x")
+    assert first != second and first.rsplit("/", 1)[0] == second.rsplit("/", 1)[0]
 
 
 def test_header_mismatch_is_an_error_when_headers_are_enforced(spark):
