@@ -34,6 +34,11 @@ def text_as_decimal(c: Column | str) -> Column:
     return plain_decimal(c, MONEY_TEXT_TYPE)
 
 
+def round_half_up(c: Column | str, scale: int) -> Column:
+    """A numeric column rounded to ``scale`` places, half away from zero on its decimal value, as a double."""
+    return F.round(as_decimal(c), scale).cast("double")
+
+
 def rounded_product(a: Column, b: Column, scale: int) -> Column:
     """round(a x b, scale), half away from zero, as a decimal; NULL if either factor is NULL."""
     return F.round(a * b, scale)

@@ -14,7 +14,7 @@ from comptoir.sources.files import (
     tsv_scan,
     tsv_scan_typed,
 )
-from comptoir.sources.jdbc import jdbc_query, jdbc_read, jdbc_scan_mysql, jdbc_scan_postgres, jdbc_write
+from comptoir.sources.jdbc import jdbc_scan_query, jdbc_read, jdbc_scan_mysql, jdbc_scan_postgres, jdbc_write
 from comptoir.sources.sinks import csv_sink, land_dataset, parquet_sink, read_landed, text_sink
 from comptoir.sources.tables import read_table, table_path
 
@@ -26,7 +26,7 @@ __all__ = [
     "csv_sink",
     "file_inventory",
     "inline_table",
-    "jdbc_query",
+    "jdbc_scan_query",
     "jdbc_read",
     "jdbc_scan_mysql",
     "jdbc_scan_postgres",

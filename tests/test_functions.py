@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.casts import lenient_bigint, lenient_int, plain_decimal
 from comptoir.functions.codes import composite_key, department_code, provenance_label
-from comptoir.functions.money import line_amount, line_amount_from_text
+from comptoir.functions.money import line_amount, line_amount_from_text, round_half_up
 from comptoir.functions.text import normalize_name, split_tokens, tuple_text, utf16_length
 from comptoir.functions.time import time_bucket
 
@@ -66,6 +66,7 @@ def test_rounding_is_half_away_from_zero_on_the_decimal_value(spark):
     df = spark.createDataFrame([(1, 1.005), (1, 0.285), (1, -0.125), (3, 0.335)], "q int, p double")
     cents = [r[0] for r in df.select(line_amount("q", "p", 2)).collect()]
     assert cents == [101, 29, -13, 101]
+    assert [r[0] for r in df.select(round_half_up("p", 2)).collect()] == [1.01, 0.29, -0.13, 0.34]
 
 
 def test_composite_key_skips_nulls(spark):
