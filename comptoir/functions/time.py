@@ -38,3 +38,35 @@ def time_bucket(ts: Column | str, duration: str = "5 seconds") -> Column:
 def month_start(c: Column | str) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a timestamp without time zone (bigint).
+
+    Computed from the exact day-time interval between two zone-less
+    timestamps, so the session time zone (and its daylight-saving jumps) plays
+    no part, unlike casts to zone-aware timestamps.
+    """
+    interval = (F.col(c) if isinstance(c, str) else c) - _epoch_ntz()
+    seconds = (
+        F.extract(F.lit("DAY"), interval).cast("decimal(20,6)") * F.lit(86_400)
+        + F.extract(F.lit("HOUR"), interval) * F.lit(3_600)
+        + F.extract(F.lit("MINUTE"), interval) * F.lit(60)
+        + F.extract(F.lit("SECOND"), interval)
+    )
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
+def micros_to_ntz(micros: Column) -> Column:
+    """The timestamp without time zone that lies ``micros`` microseconds after 1970-01-01 00:00:00."""
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``, two timestamps without time zone."""
+    return ntz_micros(end) - ntz_micros(start)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.casts import lenient_bigint, lenient_int, plain_decimal
 from comptoir.functions.codes import department_code
 from comptoir.functions.money import as_decimal, line_amount_from_text, minor_units, sum_minor_units
-from comptoir.functions.time import format_date, month_start, read_date, read_timestamp, time_bucket
+from comptoir.functions.time import format_date, micros_between, month_start, read_date, read_timestamp, time_bucket
 from comptoir.operators.joins import checked_broadcast
 from comptoir.operators.quarantine import Checked, quarantine
 from comptoir.operators.relational import preview, rename_columns, top_k
@@ -543,7 +543,7 @@ GROUP BY 1, 2
 
 def late_order_arrivals(orders: DataFrame, days: float = 30.0) -> DataFrame:
     """Distinct order exports that left the source more than ``days`` after the order was placed."""
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("orderdate"), F.col("extracted_at"))
+    delay_us = micros_between("orderdate", "extracted_at")
     late = orders.select("orderid", "extracted_at", "orderdate", delay_us.alias("_delay_us")).filter(
         F.col("orderdate").isNotNull() & (F.col("_delay_us") > F.lit(int(days * 86_400_000_000)))
     )

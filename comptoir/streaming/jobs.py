@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.casts import lenient_bigint
+from comptoir.functions.time import micros_between, micros_to_ntz, ntz_micros
 from comptoir.operators.tokens import word_count
 from comptoir.operators.versions import latest_per_key
 from comptoir.plans.addresses import change_rows, latest_address_versions, present_addresses, versioned_addresses
@@ -106,7 +107,7 @@ def order_stream_window_counts(
     lets Spark forget windows that can no longer change.
     """
     orders = _parquet_stream(spark, source, ORDERS, files_per_trigger).filter(F.col("orderdate").isNotNull())
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("orderdate"), F.col("extracted_at"))
+    delay_us = micros_between("orderdate", "extracted_at")
     is_late = delay_us > F.lit(lateness_seconds * 1_000_000)
 
     late = orders.filter(is_late)
@@ -114,18 +115,19 @@ def order_stream_window_counts(
         late.writeStream.format("parquet").option("path", late_output).outputMode("append"), f"{checkpoint}/late"
     )
 
-    # Watermarks need a time-zone-aware event time; windows are epoch-aligned either way.
+    # Watermarks need a zone-aware event time. The order time is carried over through its
+    # microseconds since 1970-01-01, so windows are the same whatever the session time zone.
     on_time = (
         orders.filter(~is_late)
-        .withColumn("event_time", F.col("orderdate").cast("timestamp"))
+        .withColumn("event_time", F.timestamp_micros(ntz_micros("orderdate")))
         .withWatermark("event_time", f"{lateness_seconds + 3600} seconds")
     )
     counts = on_time.groupBy(F.window("event_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(order_total_units("totalprice")).alias("total_m")
     )
     flat = counts.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        micros_to_ntz(F.unix_micros(F.col("w.start"))).alias("window_start"),
+        micros_to_ntz(F.unix_micros(F.col("w.end"))).alias("window_end"),
         "orders",
         "total_m",
     )

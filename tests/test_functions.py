@@ -108,3 +108,20 @@ def test_time_bucket_drops_null_times(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 5),), (None,)], "t timestamp_ntz")
     rows = df.select(time_bucket("t", "5 seconds").alias("b")).collect()
     assert [(r.b.start, r.b.end) for r in rows] == [(dt.datetime(2024, 1, 1, 0, 0, 5), dt.datetime(2024, 1, 1, 0, 0, 10))]
+
+
+def test_zone_less_time_arithmetic_ignores_the_session_zone(spark):
+    from comptoir.functions.time import micros_between, micros_to_ntz, ntz_micros
+
+    rows = [(dt.datetime(2021, 3, 27, 12, 0, 0), dt.datetime(2021, 3, 28, 12, 0, 0, 250000)), (dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(1970, 1, 1))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        got = df.select(
+            micros_between("a", "b").alias("d"), ntz_micros("a").alias("m"), micros_to_ntz(ntz_micros("b")).alias("back")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.d for r in got] == [86_400_250_000, 1_000_000]
+    assert got[1].m == -1_000_000
+    assert [r.back for r in got] == [rows[0][1], rows[1][1]]
