@@ -128,3 +128,23 @@ def test_quarantine_counts_null_checks_as_failures(spark):
         (False, "not positive"),
         (True, "not positive"),
     ]
+
+
+def test_read_stamp_of_orders(spark, odd_dir):
+    from comptoir.jobs.sales import order_read_stamp
+
+    as_of = dt.datetime(2024, 2, 29, 23, 59, 58, 500000, tzinfo=dt.timezone.utc)
+    df = order_read_stamp(spark, odd_dir, as_of)
+    types = dict(df.dtypes)
+    assert types["totalprice_order"] == "double" and types["numunits_orders"] == "int"
+    assert "totalprice" not in types and "numunits" not in types
+    assert types["date_lecture_complete"] == "timestamp"
+    assert types["periode_seconde"] == "struct<start:timestamp,end:timestamp>"
+    stamps = df.select("date_lecture", "date_lecture_complete", "periode_seconde").distinct().collect()
+    assert len(stamps) == 1
+    stamp = stamps[0]
+    naive = as_of.replace(tzinfo=None)
+    assert stamp.date_lecture == "29/02/2024" and stamp.date_lecture_complete == naive
+    assert stamp.periode_seconde.start == dt.datetime(2024, 2, 29, 23, 59, 55)
+    assert stamp.periode_seconde.end == dt.datetime(2024, 3, 1, 0, 0, 0)
+    assert df.count() == spark.read.parquet(f"{odd_dir}/shop_orders.parquet").count()
