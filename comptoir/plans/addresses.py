@@ -210,8 +210,12 @@ def address_duplicate_groups(addresses: DataFrame) -> DataFrame:
 
 
 def versioned_addresses(addresses: DataFrame) -> DataFrame:
-    """Dump rows in change-feed shape, older than any change: no type, time or change id."""
-    return addresses.distinct().select(
+    """Dump rows in change-feed shape, older than any change: no type, time or change id.
+
+    Repeated dump rows are identical and tie on the (absent) version, so the
+    latest-version step keeps one of them; no separate de-duplication is needed.
+    """
+    return addresses.select(
         "id_bano",
         F.lit(None).cast("string").alias("change_type"),
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
@@ -221,8 +225,8 @@ def versioned_addresses(addresses: DataFrame) -> DataFrame:
 
 
 def change_rows(changes: DataFrame) -> DataFrame:
-    """Change-feed rows in the versioned shape (one row per change id)."""
-    return changes.select("id_bano", "change_type", "changed_at", "change_id", *ADDRESS_VALUES).distinct()
+    """Change-feed rows in the versioned shape; repeated rows of one change id are identical copies."""
+    return changes.select("id_bano", "change_type", "changed_at", "change_id", *ADDRESS_VALUES)
 
 
 def latest_address_versions(versions: DataFrame) -> DataFrame:
