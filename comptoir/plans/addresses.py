@@ -200,8 +200,8 @@ def address_links(addresses: DataFrame) -> DataFrame:
 
 def address_duplicate_groups(addresses: DataFrame) -> DataFrame:
     """Per address: the group of addresses linked to it transitively, its smallest id and its size."""
-    per_id = addresses.distinct()
-    components = connected_components(per_id.select("id_bano"), address_links(per_id), "id_bano", "key")
+    # Copies of an address give the same id and the same links, which the components step de-duplicates.
+    components = connected_components(addresses.select("id_bano"), address_links(addresses), "id_bano", "key")
     sized = component_sizes(components, "component", "group_size")
     return sized.select("id_bano", F.col("component").alias("group_id"), F.col("group_size").cast("bigint"))
 
