@@ -95,10 +95,11 @@ def connected_components(
     edges = _materialize(edges, f"{base}/memberships")
     edges = _materialize(salted_edges(edges, max_key_members), f"{base}/edges")
 
-    start = edges.select("node").distinct()
-    labels = _materialize(
-        start.withColumn("label", F.when(~F.col("node").startswith(RELAY_PREFIX), F.col("node"))),
-        f"{base}/round=0",
+    # Round 0: every record is its own label, relay nodes have none; derived from the written edges.
+    labels = (
+        edges.select("node")
+        .distinct()
+        .withColumn("label", F.when(~F.col("node").startswith(RELAY_PREFIX), F.col("node")))
     )
     for round_no in range(1, max_rounds + 1):
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
