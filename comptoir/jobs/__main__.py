@@ -26,13 +26,14 @@ import argparse
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comptoir.jobs import sales as sales_jobs
 from comptoir.jobs import text as text_jobs
 from comptoir.plans.addresses import enrich_addresses
 from comptoir.plans.invoices import enrich_invoices
 from comptoir.plans.sales import sales_revenue_by_city
-from comptoir.sources.files import csv_scan_inferred, csv_scan_typed, tsv_scan, tsv_scan_typed
+from comptoir.sources.files import csv_scan_inferred, csv_scan_typed, decoded_uri, tsv_scan, tsv_scan_typed
 from comptoir.sources.schemas import ADDRESSES, ORDERS
 from comptoir.sources.sinks import land_dataset, parquet_sink
 
@@ -62,6 +63,9 @@ def _invoices(spark: SparkSession, args) -> DataFrame:
             "Country": "country",
         }
     )
+    if "source_file" not in renamed.columns:
+        # A daily export names its day only in the file name.
+        renamed = renamed.withColumn("source_file", decoded_uri(F.col("_metadata.file_name")))
     as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else None
     return enrich_invoices(renamed, as_of)
 

@@ -53,3 +53,19 @@ def test_address_jobs(spark, odd_dir):
     main(["address-enrichment", "--input", raw, "--output", enriched])
     df = spark.read.parquet(enriched)
     assert df.columns[-2:] == ["code_departement", "libelle_source"] and df.count() == dump.count()
+
+
+def test_invoice_enrichment_job_over_a_daily_export(spark):
+    root = work_path(spark, "cli_invoices").replace("file:", "")
+    os.makedirs(root)
+    # A made-up daily export in the classic layout: blank first header cell, no source column.
+    with open(f"{root}/invoices_2022-12-01.csv", "w", encoding="utf-8") as out:
+        out.write(",InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
+        out.write('0,536365,85123A,"WHITE, HANGING",6,2022-12-01 08:26:00,2.55,17850,United Kingdom\n')
+        out.write("1,C536379,22633,HAND WARMER,3,2022-12-01 09:41:00,0.335,,France\n")
+    out = work_path(spark, "cli_invoices_out")
+    main(["invoice-enrichment", "--input", root, "--output", out, "--as-of", "2024-01-01T00:00:00+00:00"])
+    rows = {r.ID_client: r for r in spark.read.parquet(out).collect()}
+    assert rows[0].stock_code is None and rows[1].stock_code == 22633
+    assert rows[0].ID_commande == "536365|0" and rows[1].total_amount == 1.01
+    assert rows[1].source_file == "invoices_2022-12-01.csv" and rows[0].val_const == 56
