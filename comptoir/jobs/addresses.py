@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from comptoir.functions.codes import department_code
 from comptoir.operators.merge import commit_snapshot, last_snapshot, read_current
+from comptoir.operators.quarantine import write_checked
 from comptoir.plans import addresses
 from comptoir.session import work_path
 from comptoir.sources.files import lossless_csv_read
@@ -53,11 +54,17 @@ def address_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return addresses.address_quality_report(_dump(spark, tables_dir))
 
 
-def address_coordinates_parse(spark: SparkSession, tables_dir: str, quarantine_output: str | None = None) -> DataFrame:
-    """Usable coordinates; the unusable addresses are written, with their text, to ``quarantine_output``."""
-    checked = addresses.parse_coordinates(_dump(spark, tables_dir))
-    parquet_sink(checked.quarantined, quarantine_output or work_path(spark, "address_coordinates_quarantine"), mode="overwrite")
-    return checked.good
+def address_coordinates_parse(
+    spark: SparkSession, tables_dir: str, output: str | None = None, quarantine_output: str | None = None
+) -> DataFrame:
+    """Write usable coordinates to ``output`` and unusable addresses, with their text, to ``quarantine_output``.
+
+    Returns the usable coordinates read back.
+    """
+    output = output or work_path(spark, "address_coordinates")
+    quarantine_output = quarantine_output or f"{output}_quarantine"
+    write_checked(addresses.parse_coordinates(_dump(spark, tables_dir)), output, quarantine_output, mode="overwrite")
+    return spark.read.parquet(output)
 
 
 def address_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

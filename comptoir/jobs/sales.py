@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.operators.quarantine import quarantine
+from comptoir.operators.quarantine import quarantine, write_checked
 from comptoir.plans import sales
 from comptoir.sources.files import lossless_read_options, read_delimited
 from comptoir.sources.schemas import ORDERS
@@ -89,9 +89,7 @@ def order_lines_typed_load(
     """Write the typed lines and the quarantined ones; return the typed table read back."""
     output = output or work_path(spark, "order_lines_typed")
     quarantine_output = quarantine_output or f"{output}_quarantine"
-    checked = sales.typed_order_lines(_lines(spark, tables_dir))
-    parquet_sink(checked.good, output, mode="overwrite")
-    parquet_sink(checked.quarantined, quarantine_output, mode="overwrite")
+    write_checked(sales.typed_order_lines(_lines(spark, tables_dir)), output, quarantine_output, mode="overwrite")
     return spark.read.parquet(output)
 
 
@@ -172,8 +170,7 @@ def load_orders(
         options["timestampNTZFormat"] = timestamp_format
     raw = read_delimited(spark, path, schema=ORDERS, sep="\t", header=True, **options)
     checked = quarantine(raw, F.col("orderid").isNotNull() & F.col("customerid").isNotNull())
-    parquet_sink(checked.good, output, mode="overwrite")
-    parquet_sink(checked.quarantined, quarantine_output, mode="overwrite")
+    write_checked(checked, output, quarantine_output, mode="overwrite")
     return spark.read.parquet(output)
 
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 class Checked(NamedTuple):
-    """Rows that passed and rows quarantined, both lazily defined over the same input."""
+    """Rows that passed and rows quarantined, both lazily defined over ``rows``."""
 
     good: DataFrame
     quarantined: DataFrame
+    rows: DataFrame | None = None
 
 
 def quarantine(df: DataFrame, ok: Column, reason: Column | None = None) -> Checked:
@@ -24,4 +26,21 @@ def quarantine(df: DataFrame, ok: Column, reason: Column | None = None) -> Check
     bad = df.filter(~passed)
     if reason is not None:
         bad = bad.withColumn("reason", reason)
-    return Checked(df.filter(passed), bad)
+    return Checked(df.filter(passed), bad, df)
+
+
+def write_checked(checked: Checked, output: str, quarantine_output: str, mode: str = "errorifexists") -> None:
+    """Write the passing rows and the quarantined rows as Parquet, reading the input once.
+
+    The checked rows are kept (memory, then local disk) across the two
+    writes, so the source is scanned and prepared once; a lost executor's
+    share is recomputed from the lineage.
+    """
+    if checked.rows is not None:
+        checked.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.good.write.mode(mode).parquet(output)
+        checked.quarantined.write.mode(mode).parquet(quarantine_output)
+    finally:
+        if checked.rows is not None:
+            checked.rows.unpersist()

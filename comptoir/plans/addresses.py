@@ -164,6 +164,7 @@ def parse_coordinates(addresses: DataFrame) -> Checked:
     return Checked(
         checked.good.select("id_bano", "lat", "lon"),
         checked.quarantined.select("id_bano", "latitude", "longitude"),
+        checked.rows,
     )
 
 

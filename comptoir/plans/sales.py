@@ -400,7 +400,7 @@ def typed_order_lines(lines: DataFrame) -> Checked:
     )
     good = checked.good.select("orderlineid", "orderid_num", "productid", "ship_date", "unit_price", "units", "amount")
     bad = checked.quarantined.select(*lines.columns, "reason")
-    return Checked(good, bad)
+    return Checked(good, bad, checked.rows)
 
 
 ORDER_LINES_TYPED_LOAD_SQL = f"""
