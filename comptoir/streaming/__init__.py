@@ -10,9 +10,10 @@ from comptoir.streaming.jobs import (
     word_count_stream,
     write_current_orders,
 )
-from comptoir.streaming.sinks import SnapshotMerge, UpdateLog, run_until_caught_up
+from comptoir.streaming.sinks import PartialSums, SnapshotMerge, UpdateLog, run_until_caught_up
 
 __all__ = [
+    "PartialSums",
     "SnapshotMerge",
     "UpdateLog",
     "address_change_stream_merge",

@@ -26,7 +26,7 @@ from comptoir.plans.addresses import change_rows, latest_address_versions, prese
 from comptoir.plans.sales import LINE_SCALE, TOTAL_SCALE, current_orders, line_amount, order_total_units
 from comptoir.sources.files import lossless_read_options
 from comptoir.sources.schemas import ADDRESS_CHANGES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
-from comptoir.streaming.sinks import SnapshotMerge, UpdateLog, run_until_caught_up
+from comptoir.streaming.sinks import PartialSums, SnapshotMerge, UpdateLog, run_until_caught_up
 
 
 def _parquet_stream(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
@@ -65,20 +65,33 @@ def city_revenue_stream(
 ) -> DataFrame:
     """Running revenue and line count per order city as order lines stream in.
 
-    Lines count once per line id. ``current_orders_table`` is a Parquet table
-    of the current version of every order (see ``write_current_orders``),
-    joined to every micro-batch.
+    Lines count once per line id: that de-duplication is the only streaming
+    state. Each micro-batch of new lines is then handled as a batch: amounts
+    are summed per order first (map-side, so a large order is one row before
+    any shuffle), joined to ``current_orders_table`` (the current version of
+    every order, see ``write_current_orders``) and summed per city; these
+    per-batch partial sums are logged by batch id and added up.
     """
     lines = _parquet_stream(spark, source, ORDER_LINES, files_per_trigger)
-    keyed = lines.dropDuplicates(["orderlineid"]).select(
+    new_lines = lines.dropDuplicates(["orderlineid"]).select(
         lenient_bigint("orderid").alias("orderid"), line_amount().alias("amount_m")
     )
-    joined = keyed.join(spark.read.parquet(current_orders_table), "orderid")
-    per_city = joined.groupBy("city").agg(F.sum("amount_m").alias("amount_m"), F.count(F.lit(1)).alias("lines"))
-    log = UpdateLog(state, ["city"])
-    run_until_caught_up(per_city.writeStream.outputMode("update").foreachBatch(log), checkpoint)
-    return log.current(spark).select(
-        "city", (F.col("amount_m") / F.lit(float(10**LINE_SCALE))).alias("revenue"), "lines"
+
+    def per_city(batch: DataFrame) -> DataFrame:
+        per_order = (
+            batch.filter(F.col("orderid").isNotNull())
+            .groupBy("orderid")
+            .agg(F.sum("amount_m").alias("amount_m"), F.count(F.lit(1)).alias("lines"))
+        )
+        joined = per_order.join(batch.sparkSession.read.parquet(current_orders_table), "orderid")
+        return joined.groupBy("city").agg(F.sum("amount_m").alias("amount_m"), F.sum("lines").alias("lines"))
+
+    totals = PartialSums(state, ["city"], per_city)
+    run_until_caught_up(new_lines.writeStream.outputMode("append").foreachBatch(totals), checkpoint)
+    return totals.current(spark).select(
+        "city",
+        (F.col("amount_m") / F.lit(float(10**LINE_SCALE))).alias("revenue"),
+        F.col("lines").cast("bigint").alias("lines"),
     )
 
 

@@ -9,6 +9,8 @@ twice.
   micro-batch lands in ``<path>/log/batch_id=<n>``; the current value of a key
   is its row from the highest batch id. Writing a batch costs only its own
   rows; periodic compaction keeps reads bounded.
+- ``PartialSums`` keeps per-batch partial sums keyed by batch id; totals are
+  their sums, so a batch costs only its own rows and a replay rewrites them.
 - ``SnapshotMerge`` folds each micro-batch into a keyed table kept as Parquet
   snapshots (``comptoir.operators.merge``): snapshot n + 1 is always computed
   from snapshot n, so a replayed batch produces the very same snapshot.
@@ -87,6 +89,57 @@ class UpdateLog:
         return None if versions is None else self._latest(versions)
 
 
+class PartialSums:
+    """Per-micro-batch partial sums, combined by addition into running totals.
+
+    ``prepare`` turns a micro-batch into partial sums per key (ordinary batch
+    DataFrame code, so adaptive execution and pre-aggregation apply); the
+    partials land in ``<path>/log/batch_id=<n>`` and are replaced on replay.
+    The running total of a key is the sum of its partials; every
+    ``compact_every`` batches the totals so far are written as a compacted
+    snapshot so that reads stay bounded.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        prepare: Callable[[DataFrame], DataFrame],
+        compact_every: int = 50,
+    ):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.prepare = prepare
+        self.compact_every = compact_every
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.prepare(batch).write.mode("overwrite").parquet(f"{self.path}/log/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            totals = self._totals(batch.sparkSession, batch_id)
+            if totals is not None:
+                commit_snapshot(batch.sparkSession, totals, f"{self.path}/compacted", batch_id)
+
+    def _totals(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        try:
+            log = spark.read.parquet(f"{self.path}/log")
+        except AnalysisException:
+            return None
+        if upto is not None:
+            log = log.filter(F.col("batch_id") <= upto)
+        base_id = last_snapshot(spark, f"{self.path}/compacted")
+        if base_id is not None and (upto is None or base_id <= upto):
+            base = spark.read.parquet(f"{self.path}/compacted/snapshot={base_id}")
+            log = base.unionByName(log.filter(F.col("batch_id") > base_id).drop("batch_id"))
+        else:
+            log = log.drop("batch_id")
+        values = [c for c in log.columns if c not in self.keys]
+        return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in values])
+
+    def current(self, spark: SparkSession) -> DataFrame | None:
+        """Running totals per key over all written batches, or None before the first batch."""
+        return self._totals(spark)
+
+
 class SnapshotMerge:
     """Fold each micro-batch into a keyed snapshot table with ``merge(current, batch) -> table``.
 

@@ -194,3 +194,18 @@ def test_update_log_compaction_keeps_current_values(spark):
     want = sorted(map(tuple, plain.current(spark).collect()))
     assert want == [("a", 5), ("b", 4), ("c", 3)]
     assert sorted(map(tuple, log.current(spark).collect())) == want
+
+
+def test_partial_sums_replay_and_compaction(spark):
+    from comptoir.streaming.sinks import PartialSums
+
+    def per_key(batch):
+        return batch.groupBy("k").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("n"))
+
+    sink = PartialSums(work_path(spark, "partial_sums"), ["k"], per_key, compact_every=2)
+    batches = [[("a", 1), ("b", None)], [("a", 2)], [("b", 3), ("c", None)], [("a", 4)]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, "k string, v long"), i)
+    sink(spark.createDataFrame(batches[2], "k string, v long"), 2)
+    got = {r.k: (r.v, r.n) for r in sink.current(spark).collect()}
+    assert got == {"a": (7, 3), "b": (3, 2), "c": (None, 1)}
