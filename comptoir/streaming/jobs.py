@@ -29,6 +29,10 @@ from comptoir.sources.schemas import ADDRESS_CHANGES, INVOICE_LINES, ORDER_LINES
 from comptoir.streaming.sinks import PartialSums, SnapshotMerge, UpdateLog, run_until_caught_up
 
 
+# Extra delay of the order-time watermark beyond the lateness rule, for order and export clocks that disagree.
+WATERMARK_SLACK_SECONDS = 86_400
+
+
 def _parquet_stream(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
     """New Parquet files under ``source`` (sub-folders included), with exactly the declared columns."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
@@ -116,8 +120,9 @@ def order_stream_window_counts(
     An export is late when it left the source more than ``lateness_seconds``
     after the order was placed; late rows go to ``late_output`` and are not
     counted. Exports arrive in export-time order, so the watermark on order
-    time (the lateness plus one hour of slack) never drops an on-time row and
-    lets Spark forget windows that can no longer change.
+    time (the lateness plus a day of slack for clocks that disagree) never
+    drops an on-time row and lets Spark forget windows that can no longer
+    change.
     """
     orders = _parquet_stream(spark, source, ORDERS, files_per_trigger).filter(F.col("orderdate").isNotNull())
     delay_us = micros_between("orderdate", "extracted_at")
@@ -133,7 +138,7 @@ def order_stream_window_counts(
     on_time = (
         orders.filter(~is_late)
         .withColumn("event_time", F.timestamp_micros(ntz_micros("orderdate")))
-        .withWatermark("event_time", f"{lateness_seconds + 3600} seconds")
+        .withWatermark("event_time", f"{lateness_seconds + WATERMARK_SLACK_SECONDS} seconds")
     )
     counts = on_time.groupBy(F.window("event_time", window).alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(order_total_units("totalprice")).alias("total_m")
