@@ -1,5 +1,11 @@
 """Address jobs over a tables folder. Jobs that write take their destination as an argument;
-without one they use a fresh folder under the session's checkpoint root."""
+without one they use a fresh folder under the session's checkpoint root.
+
+Each job ``name(spark, tables_dir)`` reads the tables it needs from
+``tables_dir`` (one ``<table>.parquet`` dataset per table, read with its
+declared schema) and returns the report built by the function of the same
+name in ``comptoir.plans.addresses``, whose docstring says what it computes.
+"""
 
 from __future__ import annotations
 
@@ -23,6 +29,7 @@ def _dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump with department and provenance label (``comptoir.plans.addresses.enrich_addresses``)."""
     return addresses.enrich_addresses(_dump(spark, tables_dir))
 
 

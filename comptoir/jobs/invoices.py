@@ -1,4 +1,10 @@
-"""Invoice jobs over a tables folder, and the file-based invoice jobs over a folder of daily exports."""
+"""Invoice jobs over a tables folder, and the file-based invoice jobs over a folder of daily exports.
+
+Each job ``name(spark, tables_dir)`` reads the tables it needs from
+``tables_dir`` (one ``<table>.parquet`` dataset per table, read with its
+declared schema) and returns the report built by the function of the same
+name in ``comptoir.plans.invoices``, whose docstring says what it computes.
+"""
 
 from __future__ import annotations
 
@@ -52,6 +58,7 @@ def stock_code_lenient_int(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_enrichment(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+    """Invoice lines enriched by ``comptoir.plans.invoices.enrich_invoices``, stamped with ``as_of``."""
     return invoices.enrich_invoices(_lines(spark, tables_dir), as_of)
 
 

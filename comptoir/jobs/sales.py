@@ -3,6 +3,11 @@
 Loads that write a table take the destination as an argument; when it is
 omitted they write to a fresh folder under the session's checkpoint root and
 return what they wrote, read back.
+
+Each job ``name(spark, tables_dir)`` reads the tables it needs from
+``tables_dir`` (one ``<table>.parquet`` dataset per table, read with its
+declared schema) and returns the report built by the function of the same
+name in ``comptoir.plans.sales``, whose docstring says what it computes.
 """
 
 from __future__ import annotations

@@ -1,4 +1,10 @@
-"""Text jobs over a tables folder (lines as rows) or over a folder of plain text files."""
+"""Text jobs over a tables folder (lines as rows) or over a folder of plain text files.
+
+Each job ``name(spark, tables_dir)`` reads the tables it needs from
+``tables_dir`` (one ``<table>.parquet`` dataset per table, read with its
+declared schema) and returns the report built by the function of the same
+name in ``comptoir.plans.text``, whose docstring says what it computes.
+"""
 
 from __future__ import annotations
 
@@ -33,6 +39,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
 
 
 def token_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token with its line id and position (``comptoir.plans.text.token_positions``)."""
     return text.token_positions(_lines(spark, tables_dir))
 
 
