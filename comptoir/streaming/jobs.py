@@ -15,11 +15,12 @@ that state lives off-heap and is checkpointed incrementally.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.functions.casts import lenient_bigint
-from comptoir.functions.time import micros_between, micros_to_ntz, ntz_micros
+from comptoir.functions.time import micros_between, time_bucket
 from comptoir.operators.tokens import word_count
 from comptoir.operators.versions import latest_per_key
 from comptoir.plans.addresses import change_rows, latest_address_versions, present_addresses, versioned_addresses
@@ -29,10 +30,6 @@ from comptoir.sources.schemas import ADDRESS_CHANGES, INVOICE_LINES, ORDER_LINES
 from comptoir.streaming.sinks import PartialSums, SnapshotMerge, UpdateLog, run_until_caught_up
 
 
-# Extra delay of the order-time watermark beyond the lateness rule, for order and export clocks that disagree.
-WATERMARK_SLACK_SECONDS = 86_400
-
-
 def _parquet_stream(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
     """New Parquet files under ``source`` (sub-folders included), with exactly the declared columns."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
@@ -118,41 +115,42 @@ def order_stream_window_counts(
     """Orders and order value per window of order time as exports stream in; late exports set aside.
 
     An export is late when it left the source more than ``lateness_seconds``
-    after the order was placed; late rows go to ``late_output`` and are not
-    counted. Exports arrive in export-time order, so the watermark on order
-    time (the lateness plus a day of slack for clocks that disagree) never
-    drops an on-time row and lets Spark forget windows that can no longer
-    change.
+    after the order was placed; rows without an order time are dropped. Each
+    micro-batch is read once: its late rows go to ``late_output`` (one folder
+    per batch id) and its on-time rows are counted per epoch-aligned window
+    as partial sums, also logged by batch id. Window totals are the sums of
+    the partials, so no state store or watermark is needed and a late-arriving
+    on-time row is never dropped; a replayed batch rewrites its own folders.
     """
     orders = _parquet_stream(spark, source, ORDERS, files_per_trigger).filter(F.col("orderdate").isNotNull())
-    delay_us = micros_between("orderdate", "extracted_at")
-    is_late = delay_us > F.lit(lateness_seconds * 1_000_000)
+    tagged = orders.withColumn("late", micros_between("orderdate", "extracted_at") > F.lit(lateness_seconds * 1_000_000))
 
-    late = orders.filter(is_late)
-    run_until_caught_up(
-        late.writeStream.format("parquet").option("path", late_output).outputMode("append"), f"{checkpoint}/late"
-    )
+    def per_window(batch: DataFrame) -> DataFrame:
+        on_time = batch.filter(~F.col("late"))
+        counts = on_time.groupBy(time_bucket("orderdate", window).alias("w")).agg(
+            F.count(F.lit(1)).alias("orders"), F.sum(order_total_units("totalprice")).alias("total_m")
+        )
+        return counts.select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "total_m"
+        )
 
-    # Watermarks need a zone-aware event time. The order time is carried over through its
-    # microseconds since 1970-01-01, so windows are the same whatever the session time zone.
-    on_time = (
-        orders.filter(~is_late)
-        .withColumn("event_time", F.timestamp_micros(ntz_micros("orderdate")))
-        .withWatermark("event_time", f"{lateness_seconds + WATERMARK_SLACK_SECONDS} seconds")
-    )
-    counts = on_time.groupBy(F.window("event_time", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(order_total_units("totalprice")).alias("total_m")
-    )
-    flat = counts.select(
-        micros_to_ntz(F.unix_micros(F.col("w.start"))).alias("window_start"),
-        micros_to_ntz(F.unix_micros(F.col("w.end"))).alias("window_end"),
+    totals = PartialSums(state, ["window_start", "window_end"], per_window)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            late = batch.filter(F.col("late")).drop("late")
+            late.write.mode("overwrite").parquet(f"{late_output.rstrip('/')}/batch_id={batch_id}")
+            totals(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(tagged.writeStream.foreachBatch(each_batch), checkpoint)
+    return totals.current(spark).select(
+        "window_start",
+        "window_end",
         "orders",
-        "total_m",
-    )
-    log = UpdateLog(state, ["window_start"])
-    run_until_caught_up(flat.writeStream.outputMode("update").foreachBatch(log), f"{checkpoint}/counts")
-    return log.current(spark).select(
-        "window_start", "window_end", "orders", (F.col("total_m") / F.lit(float(10**TOTAL_SCALE))).alias("value")
+        (F.col("total_m") / F.lit(float(10**TOTAL_SCALE))).alias("value"),
     )
 
 
