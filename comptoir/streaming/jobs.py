@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from comptoir.functions.casts import lenient_bigint
 from comptoir.functions.time import micros_between, time_bucket
 from comptoir.operators.tokens import word_count
-from comptoir.operators.versions import latest_per_key
+from comptoir.operators.merge import merge_latest
 from comptoir.plans.addresses import change_rows, latest_address_versions, present_addresses, versioned_addresses
 from comptoir.plans.sales import LINE_SCALE, TOTAL_SCALE, current_orders, line_amount, order_total_units
 from comptoir.sources.files import lossless_read_options
-from comptoir.sources.schemas import ADDRESS_CHANGES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
+from comptoir.sources.schemas import ADDRESS_CHANGES, ADDRESS_VALUES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
 from comptoir.streaming.sinks import PartialSums, SnapshotMerge, UpdateLog, run_until_caught_up
 
 
@@ -190,10 +190,12 @@ def address_change_stream_merge(
     """
 
     def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        changes = change_rows(batch)
-        return latest_address_versions(changes if current is None else current.unionByName(changes))
+        return merge_latest(
+            current, change_rows(batch), ["id_bano"], ["changed_at", "change_id"], ["change_type", *ADDRESS_VALUES]
+        )
 
-    sink = SnapshotMerge(table, merge, initial=versioned_addresses(addresses))
+    # The table starts as one row per address id (copies in the dump collapse here, once).
+    sink = SnapshotMerge(table, merge, initial=latest_address_versions(versioned_addresses(addresses)))
     sink.prepare(spark)
     changes = _parquet_stream(spark, source, ADDRESS_CHANGES, files_per_trigger)
     run_until_caught_up(changes.writeStream.foreachBatch(sink), checkpoint)
@@ -206,9 +208,8 @@ def orders_upsert_stream(
     """Upsert order exports landing as files into a table keyed by order id, the latest export winning."""
 
     def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if current is None else current.unionByName(batch)
-        columns = [c for c in ORDERS.fieldNames() if c not in ("orderid", "extracted_at")]
-        return latest_per_key(rows, ["orderid"], ["extracted_at"], columns).select(*ORDERS.fieldNames())
+        columns = [c for c in ORDERS.fieldNames() if c != "orderid"]
+        return merge_latest(current, batch, ["orderid"], ["extracted_at"], columns).select(*ORDERS.fieldNames())
 
     sink = SnapshotMerge(table, merge)
     exports = _parquet_stream(spark, landing, ORDERS, files_per_trigger)
