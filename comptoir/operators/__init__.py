@@ -1,9 +1,10 @@
 """Reusable DataFrame operators. Every operator is a composition of built-in Spark operations,
 except the heavy-hitter summary, which folds Arrow batches with pandas inside each task."""
 
-from comptoir.operators.graph import component_sizes, connected_components
+from comptoir.operators.graph import component_sizes, connected_components, salted_edges
 from comptoir.operators.joins import checked_broadcast, join_dimension, row_count_at_most, star_join
-from comptoir.operators.quarantine import Checked, quarantine
+from comptoir.operators.merge import merge_latest, upsert_latest
+from comptoir.operators.quarantine import Checked, quarantine, write_checked
 from comptoir.operators.relational import (
     constant_column,
     counts_side_by_side,
@@ -46,6 +47,7 @@ __all__ = [
     "is_empty",
     "join_dimension",
     "latest_per_key",
+    "merge_latest",
     "name_columns",
     "one_per_key",
     "preview",
@@ -55,9 +57,12 @@ __all__ = [
     "rename_columns",
     "row_count",
     "row_count_at_most",
+    "salted_edges",
     "star_join",
     "text_features",
     "token_pairs",
     "top_k",
+    "upsert_latest",
     "word_count",
+    "write_checked",
 ]
