@@ -79,3 +79,24 @@ def test_heavy_hitters_use_arrow_batches_not_rows(spark, tables_dir):
 def test_department_filter_reads_one_column(spark, tables_dir):
     plan = plan_text(address_jobs.empty_selection_check(spark, tables_dir))
     assert read_schemas(plan) == ["struct<code_postal:string>"]
+
+
+def _table_jobs():
+    from comptoir.jobs import addresses, invoices, sales, tables, text
+
+    skip = {"write_sales_revenue_by_city", "load_orders", "word_count_of_files", "read_text_lines",
+            "export_enriched_invoices", "inferred_schema", "daily_file_counts", "file_and_folder_counts"}
+    jobs = []
+    for module in (sales, invoices, addresses, text, tables):
+        for name in sorted(vars(module)):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
+                if name not in skip:
+                    jobs.append(pytest.param(fn, id=f"{module.__name__.rsplit('.', 1)[1]}.{name}"))
+    return jobs
+
+
+@pytest.mark.parametrize("job", _table_jobs())
+def test_no_report_plans_a_cross_join(spark, tables_dir, job):
+    plan = plan_text(job(spark, tables_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
