@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.casts import plain_decimal
 from comptoir.functions.codes import PROVENANCE_LABELS, department_code, provenance_label
 from comptoir.functions.text import normalize_name, trim_upper
-from comptoir.operators.graph import component_sizes, connected_components
+from comptoir.operators.graph import DEFAULT_MAX_KEY_MEMBERS, component_sizes, connected_components
 from comptoir.operators.quarantine import Checked, quarantine
 from comptoir.operators.relational import distinct_list, is_empty
 from comptoir.operators.versions import latest_per_key
@@ -199,11 +199,17 @@ def address_links(addresses: DataFrame) -> DataFrame:
     return keys.filter(F.col("key").isNotNull())
 
 
-def address_duplicate_groups(addresses: DataFrame) -> DataFrame:
-    """Per address: the group of addresses linked to it transitively, its smallest id and its size."""
+def address_duplicate_groups(addresses: DataFrame, max_key_members: int = DEFAULT_MAX_KEY_MEMBERS) -> DataFrame:
+    """Per address: the group of addresses linked to it transitively, its smallest id and its size.
+
+    A link key shared by more than ``max_key_members`` addresses is split into
+    sub-keys joined by a relay node (same groups, bounded work per key).
+    """
     # Copies of an address give the same id and the same links, which the components step de-duplicates.
-    components = connected_components(addresses.select("id_bano"), address_links(addresses), "id_bano", "key")
-    sized = component_sizes(components, "component", "group_size")
+    components = connected_components(
+        addresses.select("id_bano"), address_links(addresses), "id_bano", "key", max_key_members=max_key_members
+    )
+    sized = component_sizes(components, "component", "group_size", max_group_rows=max_key_members)
     return sized.select("id_bano", F.col("component").alias("group_id"), F.col("group_size").cast("bigint"))
 
 

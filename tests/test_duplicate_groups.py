@@ -8,6 +8,8 @@ from collections import defaultdict
 import pytest
 
 from comptoir.jobs.addresses import address_duplicate_groups
+from comptoir.plans.addresses import address_duplicate_groups as duplicate_groups_of
+from comptoir.sources.schemas import ADDRESSES
 from comptoir.operators.graph import component_sizes, connected_components
 
 PLAIN = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
@@ -97,3 +99,16 @@ def test_hot_keys_are_split_without_changing_components(spark):
     assert got["solo"] == "solo" and got["alone"] == "alone"
     sizes = {r.node: r.size for r in component_sizes(split, max_group_rows=5).collect()}
     assert sizes["n00"] == 42 and sizes["solo"] == 1 and len(sizes) == len(names)
+
+
+def test_placeholder_coordinate_shared_by_many_addresses(spark):
+    # Made-up addresses: 30 share a placeholder coordinate, two pairs share a street, one is alone.
+    rows = [(f"P{i:02d}", str(i), f"Rue {i}", f"{10000 + i}", "X", "OSM", "46.0", "2.0") for i in range(30)]
+    rows += [("S1", "1", "Rue  du Lac", "01000", "X", "OD", None, None), ("S2", " 1", "RUE DU LAC", "01000", "X", "OD", "0", "0")]
+    rows += [("S3", "4", "Place", "02000", "Y", "CAD", "45.1", "1.1"), ("S4", "4", "place", "02000", "Y", "CAD", "45.1", "1.1")]
+    rows += [("P00", "0", "Rue 0", "10000", "X", "OSM", "46.0", "2.0"), ("Z9", "", "", None, "Z", None, "46,0", "2")]
+    df = spark.createDataFrame(rows, ADDRESSES)
+    want = brute_force(df.distinct().collect())
+    got = {r.id_bano: (r.group_id, r.group_size) for r in duplicate_groups_of(df, max_key_members=4).collect()}
+    assert got == want
+    assert got["P17"] == ("P00", 30) and got["S2"] == ("S1", 2) and got["Z9"] == ("Z9", 1)
