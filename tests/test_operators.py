@@ -148,3 +148,16 @@ def test_read_stamp_of_orders(spark, odd_dir):
     assert stamp.periode_seconde.start == dt.datetime(2024, 2, 29, 23, 59, 55)
     assert stamp.periode_seconde.end == dt.datetime(2024, 3, 1, 0, 0, 0)
     assert df.count() == spark.read.parquet(f"{odd_dir}/shop_orders.parquet").count()
+
+
+def test_row_counts_report_empty_tables(spark):
+    from comptoir.jobs.tables import table_row_counts
+    from comptoir.session import work_path
+    from comptoir.sources.schemas import CAMPAIGNS, STUDENT_MARKS
+
+    folder = work_path(spark, "row_counts")
+    spark.createDataFrame([], STUDENT_MARKS).write.parquet(f"{folder}/student_marks.parquet")
+    campaigns = spark.createDataFrame([(1, "A", None, None, "Y"), (1, "A", None, None, "Y")], CAMPAIGNS)
+    campaigns.write.parquet(f"{folder}/campaigns.parquet")
+    got = {r.table_name: r.rows for r in table_row_counts(spark, folder, ["campaigns", "student_marks"]).collect()}
+    assert got == {"campaigns": 2, "student_marks": 0}
