@@ -99,6 +99,9 @@ CASES = [
     (invoice_jobs.invoice_totals, invoice_plans.INVOICE_TOTALS_SQL),
     (invoice_jobs.stock_code_sales, invoice_plans.STOCK_CODE_SALES_SQL),
     (invoice_jobs.revenue_by_country, invoice_plans.REVENUE_BY_COUNTRY_SQL),
+    (invoice_jobs.customer_cohorts, invoice_plans.CUSTOMER_COHORTS_SQL),
+    (invoice_jobs.invoice_file_lateness, invoice_plans.INVOICE_FILE_LATENESS_SQL),
+    (invoice_jobs.stock_code_prices, invoice_plans.STOCK_CODE_PRICES_SQL),
 ]
 
 
