@@ -5,6 +5,8 @@ single vote rejects a document: expectation-maximisation estimates, from the
 votes of the whole corpus and without labels, how often each rule votes good
 on good and on bad documents, and the share of good documents. A document's
 posterior probability of being good follows from its votes and these rates.
+Documents that a plain test rejects anyway (too short, mostly repeats) get no
+verdict from the votes and take no part in the estimation.
 
 Votes repeat, so the estimation works on counts per vote pattern: with r rules
 there are at most 3^r of them, whatever the size of the corpus.
@@ -65,6 +67,7 @@ def text_traits(text: Column) -> Column:
             t["l"]["n"].cast("long").alias("n_lines"),
             count(r"\p{Lu}{2,}").alias("n_shouts"),
             count("!+").alias("n_exclaims"),
+            count(r"[\x20\x09-\x0D][^\p{L}\p{N}\x20\x09-\x0D]+(?=[\x20\x09-\x0D])").alias("n_lone_marks"),
             count(r"[.?](?=[\x20\x09-\x0D]|$)").alias("n_sentence_ends"),
         ),
     )
@@ -90,6 +93,7 @@ def votes(traits: Column) -> Column:
     per_sentence = words / F.greatest(traits["n_sentence_ends"], F.lit(1))
     return F.array(
         share("n_symbols", words, 0.02, 0.1),
+        share("n_lone_marks", words, 0.02, 0.2),
         share("n_repeat_words", words, 0.1, 0.3),
         share("n_dup_lines", lines, 0.1, 0.3),
         share("n_shouts", words, 0.1, 0.3),
@@ -102,8 +106,8 @@ def votes(traits: Column) -> Column:
 def _rates(patterns: list[tuple[list[int], int]], rounds: int) -> tuple[float, list[tuple[float, float]]]:
     """Log odds of a good document, and per rule the log odds that its bad and its good vote add."""
     rules = range(len(patterns[0][0]) if patterns else 0)
-    # Start from the majority of the votes, which ties good to the rules' own sense of it.
-    belief = [1 / (1 + math.exp(-sum(v))) if all(x >= 0 for x in v) else 0.5 / (1 + math.exp(-sum(v))) for v, _ in patterns]
+    # At first any bad vote makes a document bad, which ties good and bad to the rules' own sense of them.
+    belief = [0.05 if BAD in v else 0.95 for v, _ in patterns]
     prior, weights = 0.0, [(0.0, 0.0)] * len(rules)
     for _ in range(rounds):
         good = sum(b * n for b, (_, n) in zip(belief, patterns, strict=True))
@@ -124,7 +128,7 @@ def _rates(patterns: list[tuple[list[int], int]], rounds: int) -> tuple[float, l
     return prior, weights
 
 
-def fit_rates(voted: DataFrame, rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:
+def fit_rates(voted: DataFrame, rounds: int = 100) -> tuple[float, list[tuple[float, float]]]:
     """Estimated rates of the rules from column ``votes`` of all rows, by expectation-maximisation."""
     return _rates([(r["votes"], r["n"]) for r in voted.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()], rounds)
 
@@ -147,18 +151,14 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     traits = docs.select(F.col(id_col).alias("doc_id"), text_traits(F.col(text_col)).alias("traits"))
     voted = stored(traits, "quality-traits").withColumn("votes", votes(F.col("traits")))
-    p_good = posterior(F.col("votes"), fit_rates(voted))
     failed = base_failed(F.col("traits"))
+    p_good = posterior(F.col("votes"), fit_rates(voted.filter(~failed)))
     return voted.select("doc_id", "traits.*", failed.alias("base_failed"), p_good.alias("p_good"), (~failed & (p_good >= threshold)).alias("kept"))
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns, whose text ``judge_quality`` would keep."""
-    rates = fit_rates(docs.select(votes_of_text(F.col(text_col)).alias("votes")))
+    judged = let(text_traits(F.col(text_col)), lambda t: F.struct(votes(t).alias("votes"), base_failed(t).alias("failed")))
+    rates = fit_rates(stored(docs.select(judged.alias("judged")), "quality-votes").filter("not judged.failed").select("judged.votes"))
     verdict = let(text_traits(F.col(text_col)), lambda t: ~base_failed(t) & (let(votes(t), lambda v: posterior(v, rates)) >= threshold))
     return docs.filter(verdict)
-
-
-def votes_of_text(text: Column) -> Column:
-    """The votes on a text, its traits computed once."""
-    return let(text_traits(text), votes)
