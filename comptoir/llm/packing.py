@@ -16,19 +16,49 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.support import TokenTable
+from comptoir.llm.support import TokenTable, packed
 
 # Pieces of a class from which on no further cut is worth it: at most 1/17 of such a sequence is padding.
 FINEST_CLASS = 16
 PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+def word_parts(word: str) -> tuple[str, ...]:
+    """A word without its final punctuation mark, in lower case if that is plain ASCII, and the mark."""
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",", "!", "?", ";", ":") else (word, "")
+    if not stem.isalpha():
+        return (word,)
+    stem = stem.lower() if stem.isascii() else stem
+    return (stem, mark) if mark else (stem,)
+
+
+@lru_cache(maxsize=1)
+def word_table(tokenizer_file: str) -> TokenTable:
+    """Token ids by word; lives as long as the worker process, so that later tasks find most words in it.
+
+    Spellings that differ in capitals or a final mark share their stem's ids.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    parts = TokenTable(lambda new: [packed(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], 700_000)
+
+    def encode(words: list[str]) -> list[bytes]:
+        split = [word_parts(w) for w in words]
+        parts.learn(p for s in split for p in s)
+        return [b"".join(map(parts.__getitem__, s)) for s in split]
+
+    return TokenTable(encode, 500_000)
+
+
 def piece_lengths(tokens: int, capacity: int, finest: int = FINEST_CLASS) -> list[int]:
     """Lengths of the pieces that a document of ``tokens`` tokens is cut into, in order."""
     pieces = [capacity] * (tokens // capacity)
@@ -99,7 +129,8 @@ def pack_documents(
     """Pack every document, followed by ``end_id``, into sequences of at most ``capacity`` tokens.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file present on every
-    executor, whose tokens never span a space or a line feed. One row per
+    executor. It must ignore letter case, and its tokens must not span white
+    space or the border between a letter and a punctuation mark. One row per
     piece: the document's id (a 64-bit integer, NULL allowed), ``start`` and
     ``length`` of the piece in the document's tokens, ``doc_tokens``,
     ``sequence_id``, ``offset`` in the sequence and the token ``ids`` as
@@ -110,11 +141,7 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        table = TokenTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        table = word_table(tokenizer_file)
         schema = pa.schema([("doc_id", pa.int64())] + [(n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())])
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.support import TokenTable
+from comptoir.llm.support import TokenTable, packed
 
 MARKER = "▁"
 _MARKED_WORD = re.compile(" +[^ ]*")
@@ -36,6 +38,24 @@ def marked_words(text: str) -> list[str]:
     return text.split(" ")
 
 
+@lru_cache(maxsize=1)
+def load_model(model_file: str):
+    """The model's processor; lives as long as the worker process."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=model_file)
+
+
+@lru_cache(maxsize=1)
+def marked_word_table(model_file: str) -> TokenTable:
+    """Token ids by marked word; lives as long as the worker process."""
+    model = load_model(model_file)
+    if any(re.search(f"[^{MARKER}]{MARKER}", model.id_to_piece(i)) for i in range(model.get_piece_size())):
+        raise ValueError("pieces of this model span words; texts can't be encoded word by word")
+    marker = packed([model.piece_to_id(MARKER)])
+    return TokenTable(lambda words: [packed(i) if w else marker for w, i in zip(words, model.encode(words, num_threads=1), strict=True)], 800_000)
+
+
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, ids): the token ids of every text followed by the model's end id.
 
@@ -46,14 +66,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=model_file)
-        if any(re.search(f"[^{MARKER}]{MARKER}", model.id_to_piece(i)) for i in range(model.get_piece_size())):
-            raise ValueError("pieces of this model span words; texts can't be encoded word by word")
-        marker = [model.piece_to_id(MARKER)]
-        table = TokenTable(lambda words: [i if w else marker for w, i in zip(words, model.encode(words, num_threads=1), strict=True)])
-        end = np.array([model.eos_id()], dtype="<u4").tobytes()
+        table, end = marked_word_table(model_file), packed([load_model(model_file).eos_id()])
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
@@ -70,13 +83,12 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``: what the model's ``decode`` makes of the ids; NULL ids give ''."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=model_file)
+        model = load_model(model_file)
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                texts = [model.decode(i) if i else "" for i in batch.column(1).to_pylist()]
+                ids, ends = batch.column(1).flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0))
+                texts = [model.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip([0, *ends], ends, strict=False)]
                 yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

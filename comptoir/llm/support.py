@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,23 +45,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 class TokenTable(dict):
-    """Token ids of each distinct chunk of text, as little-endian 32-bit integers, segmented once and then looked up.
+    """Token ids of each distinct chunk of text, segmented once and then looked up.
 
-    ``encode`` takes a list of chunks and returns their id lists. The table
-    is emptied when it holds ``max_chunks`` entries, which bounds memory and
-    changes no result.
+    ``encode`` takes a list of chunks and returns the ids of each as
+    little-endian 32-bit integers (see ``packed``). The table is emptied when
+    it holds ``max_chunks`` entries, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_chunks: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_chunks: int):
         super().__init__()
         self.encode = encode
         self.max_chunks = max_chunks
 
-    def ids(self, chunks: list[str]) -> bytes:
-        new = [c for c in set(chunks) if c not in self]
+    def learn(self, chunks: Iterable[str]) -> None:
+        """Make sure that all ``chunks`` are in the table."""
+        chunks = set(chunks)
+        new = [c for c in chunks if c not in self]
         if len(self) + len(new) > self.max_chunks:
             self.clear()
-            new = list(set(chunks))
+            new = list(chunks)
         if new:
-            self.update(zip(new, (np.array(i, dtype="<u4").tobytes() for i in self.encode(new)), strict=True))
+            self.update(zip(new, self.encode(new), strict=True))
+
+    def ids(self, chunks: list[str]) -> bytes:
+        """Ids of the chunks, one after the other."""
+        self.learn(chunks)
         return b"".join(map(self.__getitem__, chunks))
+
+
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
