@@ -1,31 +1,25 @@
 """Connected components of records linked through shared keys.
 
 Records are linked when they share a *link key* (for addresses: the same
-postcode and street, or the same coordinates). Instead of emitting every pair
-of records that share a key -- quadratic in the size of a large group -- the
-graph is kept bipartite: each record points at its keys. Keys carried by a
-single record link nothing and are dropped first, so the rounds below only
-touch records that have at least one partner; every other record is its own
-component.
-
-A key carried by very many records (a placeholder coordinate, say) would put
-all of them in one task of every key-side join. Such a key is salted: its
-records are spread over several sub-keys by a hash of the record id, and a
-relay node, linked to every sub-key, keeps them connected. Relay nodes carry
-no label of their own and are not returned.
-
-Components are found by min-label propagation that alternates between the
-two sides:
-
-1. every key takes the smallest label of its records (a grouped min with
-   map-side partial aggregation);
-2. every record takes the smallest label of its keys;
-3. every record jumps to the label of its label (pointer jumping), which
-   roughly halves the remaining distance on each round.
-
-Labels only decrease, so the loop stops when a round changes no label. Each
-round's labels are written as a Parquet table under the session's checkpoint
-folder and read back, which cuts the lineage and computes the round once.
+postcode and street, or the same coordinates). No pairs are emitted: each
+record is linked to the smallest record of each of its keys, which connects the
+same records with at most one link per record and key. Keys of a single record
+link nothing and drop out at once.
+
+The links are then rewired until every record points straight at the smallest
+record of its component. A round has two steps:
+
+1. the larger end of each link moves on to the smallest neighbour of the
+   smaller end;
+2. all smaller neighbours of a record, and the record itself, are linked to the
+   smallest of them.
+
+Both keep records connected, and the number of rounds grows with the logarithm
+of the longest chain, whatever the order of its ids. Smallest neighbours are
+grouped minima with map-side partial aggregation, written as a table before
+they are joined back, so that adaptive execution can split a record with very
+many links between tasks. Each round's links are written under the session's
+checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -33,44 +27,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.joins import checked_broadcast
 from comptoir.session import work_path
 
-# Most records a link key may carry before it is split into sub-keys.
-DEFAULT_MAX_KEY_MEMBERS = 100_000
-# Prefix of relay node ids; record ids never start with a NUL character.
-RELAY_PREFIX = "\u0000relay\u0000"
-
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def salted_edges(edges: DataFrame, max_key_members: int) -> DataFrame:
-    """(node, key) edges where no key has more than ``max_key_members`` nodes.
+def _star_links(memberships: DataFrame, base: str) -> DataFrame:
+    """(high, low): every record of a shared key with the key's smallest record."""
+    memberships = _materialize(memberships, f"{base}/memberships")
+    keys = memberships.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("last"))
+    shared = _materialize(keys.filter(F.col("low") != F.col("last")).select("key", "low"), f"{base}/keys")
+    return memberships.join(shared, "key").filter(F.col("node") != F.col("low")).select(F.col("node").alias("high"), "low").distinct()
 
-    Keys with fewer than two nodes are dropped (they link nothing). Larger
-    keys -- few, at most edges / max_key_members of them -- are found with
-    map-side partial counts and reach their edges through a size-checked
-    broadcast, so they never go through a shuffle by key; each is split into
-    ceil(size / max_key_members) sub-keys, and a relay node per split key is
-    linked to all of its sub-keys.
-    """
-    sizes = edges.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
-    hot = sizes.filter(F.col("members") > max_key_members)
-    shared = sizes.filter((F.col("members") > 1) & (F.col("members") <= max_key_members)).select("key")
-    tagged = edges.join(checked_broadcast(hot), "key", "left")
-    parts = F.ceil(F.col("members") / F.lit(max_key_members)).cast("int")
-    sub_key = F.concat(F.col("key"), F.lit("\u0000"), F.pmod(F.xxhash64("node"), parts).cast("string"))
-    hot_edges = tagged.filter(F.col("members").isNotNull()).select("node", sub_key.alias("key"))
-    other_edges = tagged.filter(F.col("members").isNull()).select("node", "key").join(shared, "key")
-    relay_edges = hot.select(
-        F.concat(F.lit(RELAY_PREFIX), F.col("key")).alias("node"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-        "key",
-    ).select("node", F.concat(F.col("key"), F.lit("\u0000"), F.col("part").cast("string")).alias("key"))
-    return other_edges.select("node", "key").unionByName(hot_edges).unionByName(relay_edges)
+
+def _rewired(links: DataFrame, base: str) -> DataFrame:
+    """One round: the same components with links that lead further down."""
+    both = links.select(F.col("low").alias("node"), F.col("low").alias("near")).unionByName(
+        links.select(F.col("high").alias("node"), F.col("low").alias("near"))
+    )
+    nearest = _materialize(both.groupBy("node").agg(F.min("near").alias("least")), f"{base}/nearest")
+    moved = links.join(nearest, links["low"] == nearest["node"]).select("high", F.col("least").alias("low")).distinct()
+    moved = _materialize(moved, f"{base}/moved")
+    least = _materialize(moved.groupBy("high").agg(F.min("low").alias("least")), f"{base}/least")
+    joined = moved.join(least, "high")
+    ends = F.explode(F.array("high", "low")).alias("high")
+    return joined.select(ends, F.col("least").alias("low")).filter(F.col("high") != F.col("low")).distinct()
 
 
 def connected_components(
@@ -78,9 +62,7 @@ def connected_components(
     memberships: DataFrame,
     node_col: str = "node",
     key_col: str = "key",
-    max_rounds: int = 200,
     work_dir: str | None = None,
-    max_key_members: int = DEFAULT_MAX_KEY_MEMBERS,
 ) -> DataFrame:
     """Component of every node: the smallest node id reachable through shared keys.
 
@@ -88,63 +70,27 @@ def connected_components(
     (``node_col``, ``key_col``) rows, one per key a node carries. Returns
     (``node_col``, ``component``) with one row per node.
     """
-    spark = nodes.sparkSession
-    base = work_dir or work_path(spark, "components")
-    edges = memberships.select(F.col(node_col).alias("node"), F.col(key_col).alias("key")).distinct()
-    # Written once, so that sizing the keys and salting them read the table instead of recomputing it.
-    edges = _materialize(edges, f"{base}/memberships")
-    edges = _materialize(salted_edges(edges, max_key_members), f"{base}/edges")
-
-    # Round 0: every record is its own label, relay nodes have none; derived from the written edges.
-    labels = (
-        edges.select("node")
-        .distinct()
-        .withColumn("label", F.when(~F.col("node").startswith(RELAY_PREFIX), F.col("node")))
-    )
-    for round_no in range(1, max_rounds + 1):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
-        stepped = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("previous"), F.least("label", "offered").alias("label")
-        )
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", "parent_label").alias("label"), "previous"
-        )
-        written = _materialize(
-            jumped.select("node", "label", (~F.col("label").eqNullSafe(F.col("previous"))).alias("changed")),
-            f"{base}/round={round_no}",
-        )
-        labels = written.select("node", "label")
-        if written.filter("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
+    base = work_dir or work_path(nodes.sparkSession, "components")
+    links = _materialize(_star_links(memberships.select(F.col(node_col).alias("node"), F.col(key_col).alias("key")), base), f"{base}/links")
+    state, before, round_no = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first(), None, 0
+    while state != before:
+        round_no += 1
+        before = state
+        links = _materialize(_rewired(links, f"{base}/round={round_no}"), f"{base}/round={round_no}/links")
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first()
+    labels = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     all_nodes = nodes.select(F.col(node_col).alias("node")).distinct()
-    return all_nodes.join(labels, "node", "left").select(
-        F.col("node").alias(node_col), F.coalesce("label", "node").alias("component")
-    )
+    return all_nodes.join(labels, "node", "left").select(F.col("node").alias(node_col), F.coalesce("component", "node").alias("component"))
 
 
-def component_sizes(
-    components: DataFrame,
-    component_col: str = "component",
-    name: str = "size",
-    max_group_rows: int = DEFAULT_MAX_KEY_MEMBERS,
-) -> DataFrame:
+def component_sizes(components: DataFrame, component_col: str = "component", name: str = "size") -> DataFrame:
     """Attach to every node the number of nodes in its component.
 
-    Sizes are counted with map-side partial aggregation. Components larger
-    than ``max_group_rows`` are few (at most total / max_group_rows of them)
-    and reach their nodes through a size-checked broadcast; the others are
-    joined by a shuffle in which no component has more than
-    ``max_group_rows`` rows.
+    The components are written once; sizes are counted with map-side partial
+    aggregation and joined back from a table, so that the rows of a giant
+    component can be split between tasks.
     """
-    sizes = components.groupBy(component_col).agg(F.count(F.lit(1)).alias(name))
-    large = sizes.filter(F.col(name) > max_group_rows)
-    regular = sizes.filter(F.col(name) <= max_group_rows)
-    tagged = components.join(checked_broadcast(large), component_col, "left")
-    in_large = tagged.filter(F.col(name).isNotNull())
-    in_regular = tagged.filter(F.col(name).isNull()).drop(name).join(regular, component_col)
-    return in_large.unionByName(in_regular)
+    base = work_path(components.sparkSession, "component-sizes")
+    components = _materialize(components, f"{base}/components")
+    sizes = _materialize(components.groupBy(component_col).agg(F.count(F.lit(1)).alias(name)), f"{base}/sizes")
+    return components.join(sizes, component_col)

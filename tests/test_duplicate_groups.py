@@ -71,33 +71,30 @@ def test_groups_match_union_find(spark, request, folder):
     assert got == want
 
 
-def test_components_follow_long_chains(spark):
-    # A made-up chain a0 - a1 - ... - a39 where consecutive nodes share a key.
-    n = 40
-    nodes = spark.createDataFrame([(f"a{i:02d}",) for i in range(n)], "node string")
-    links = spark.createDataFrame(
-        [(f"a{i:02d}", f"k{i}") for i in range(n - 1)] + [(f"a{i + 1:02d}", f"k{i}") for i in range(n - 1)],
-        "node string, key string",
-    )
-    result = {r.node: r.component for r in connected_components(nodes, links).collect()}
-    assert set(result.values()) == {"a00"}
-
-
-def test_hot_keys_are_split_without_changing_components(spark):
+@pytest.mark.parametrize("falling", [False, True])
+def test_components_follow_long_chains_in_few_rounds(spark, tmp_path, falling):
+    # A made-up chain of 500 nodes where consecutive nodes share a key.
+    n = 500
+    name = lambda i: f"a{(n - 1 - i if falling else i):03d}"
+    nodes = spark.createDataFrame([(name(i),) for i in range(n)], "node string")
+    links = spark.createDataFrame([(name(i + side), f"k{i}") for i in range(n - 1) for side in (0, 1)], "node string, key string")
+    result = {r.node: r.component for r in connected_components(nodes, links, work_dir=str(tmp_path / "work")).collect()}
+    assert set(result.values()) == {"a000"} and len(result) == n
+    assert len(list((tmp_path / "work").glob("round=*"))) <= 20
+
+
+def test_hot_key_bridges_and_loners(spark):
     # Made-up graph: a key shared by 40 nodes, a chain through a second key, and loners.
     memberships = [(f"n{i:02d}", "hot") for i in range(40)]
     memberships += [("n39", "bridge"), ("m1", "bridge"), ("m1", "tail"), ("m2", "tail")]
     memberships += [("solo", "own")]
     names = sorted({n for n, _ in memberships} | {"alone"})
     nodes = spark.createDataFrame([(n,) for n in names], "node string")
-    links = spark.createDataFrame(memberships, "node string, key string")
-    split = connected_components(nodes, links, max_key_members=3)
-    whole = connected_components(nodes, links)
-    got = {r.node: r.component for r in split.collect()}
-    assert got == {r.node: r.component for r in whole.collect()}
+    components = connected_components(nodes, spark.createDataFrame(memberships, "node string, key string"))
+    got = {r.node: r.component for r in components.collect()}
     assert {got[f"n{i:02d}"] for i in range(40)} == {"m1"} and got["m2"] == "m1"
     assert got["solo"] == "solo" and got["alone"] == "alone"
-    sizes = {r.node: r.size for r in component_sizes(split, max_group_rows=5).collect()}
+    sizes = {r.node: r.size for r in component_sizes(components).collect()}
     assert sizes["n00"] == 42 and sizes["solo"] == 1 and len(sizes) == len(names)
 
 
@@ -109,6 +106,6 @@ def test_placeholder_coordinate_shared_by_many_addresses(spark):
     rows += [("P00", "0", "Rue 0", "10000", "X", "OSM", "46.0", "2.0"), ("Z9", "", "", None, "Z", None, "46,0", "2")]
     df = spark.createDataFrame(rows, ADDRESSES)
     want = brute_force(df.distinct().collect())
-    got = {r.id_bano: (r.group_id, r.group_size) for r in duplicate_groups_of(df, max_key_members=4).collect()}
+    got = {r.id_bano: (r.group_id, r.group_size) for r in duplicate_groups_of(df).collect()}
     assert got == want
     assert got["P17"] == ("P00", 30) and got["S2"] == ("S1", 2) and got["Z9"] == ("Z9", 1)
