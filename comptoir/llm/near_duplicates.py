@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.support import numbered_rows, stored, without_rows
 from comptoir.operators.graph import connected_components
+from comptoir.operators.joins import checked_broadcast
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -63,19 +64,19 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, sorted, and weights of the shingles in at least ``FREQUENT`` of all rows of column ``text``."""
+    """Hashes, sorted, and weights of the shingles in at least ``FREQUENT`` of all documents of (text, copies)."""
     spark = texts.sparkSession
-    total = texts.count()
+    total = texts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, _bucket(shingles(text.as_py())[0]), 1)
+            for text, copies in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                np.add.at(counts, _bucket(shingles(text.as_py())[0]), copies)
         used = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["key", "n"])
 
-    full = texts.select("text").mapInArrow(count_buckets, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    full = texts.select("text", "copies").mapInArrow(count_buckets, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     possible = np.zeros(BUCKETS, dtype=bool)
     possible[full.filter(F.col("n") >= FREQUENT * total).toArrow()["key"].to_numpy()] = True
     possible = spark.sparkContext.broadcast(possible)
@@ -83,10 +84,12 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [h[possible.value[_bucket(h)]] for h in (shingles(t.as_py())[0] for t in batch.column(0))]
-            keys, n = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *found]), return_counts=True)
+            copies = np.repeat(batch.column(1).to_numpy(), [len(h) for h in found])
+            keys, at = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *found]), return_inverse=True)
+            n = np.bincount(at, weights=copies, minlength=len(keys)).astype(np.int64)
             yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    counted = texts.select("text").mapInArrow(count_shingles, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = texts.select("text", "copies").mapInArrow(count_shingles, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     frequent = counted.filter(F.col("n") >= max(2, FREQUENT * total)).toArrow()
     keys, share = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy() / max(total, 1)
     order = np.argsort(keys)
@@ -131,10 +134,10 @@ def sample(hashes: np.ndarray, weight: np.ndarray, starts: np.ndarray, samples:
 
 
 def text_bands(texts: DataFrame, frequent) -> DataFrame:
-    """(text_key, bands): per text (text_key, text) one number per band; equal numbers make two texts candidates."""
+    """(text_key, copies, bands): per text one number per band; equal numbers make two texts candidates."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def signed(keys: list, sets: list) -> pa.RecordBatch:
+        def signed(keys: list, copies: list, sets: list) -> pa.RecordBatch:
             hashes, times = (np.concatenate(x) for x in zip(*sets, strict=True))
             starts = np.cumsum([0] + [len(h) for h, _ in sets[:-1]])
             drawn = sample(hashes, weights(hashes, times, frequent.value), starts, BANDS * BAND_SAMPLES)
@@ -143,28 +146,30 @@ def text_bands(texts: DataFrame, frequent) -> DataFrame:
                 bands = (bands ^ drawn[:, i::BAND_SAMPLES]) * MIX
                 bands ^= bands >> np.uint64(32)
             flat = pa.array(bands.view(np.int64).reshape(-1))
-            return pa.record_batch([pa.array(keys), pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), flat)], names=["text_key", "bands"])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), flat)
+            return pa.record_batch([pa.array(keys), pa.array(copies), lists], names=["text_key", "copies", "bands"])
 
-        keys, sets, size = [], [], 0
+        keys, copies, sets, size = [], [], [], 0
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for key, n, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
                 keys.append(key)
+                copies.append(n)
                 sets.append(shingles(text.as_py()))
                 size += len(sets[-1][0])
                 if size >= SAMPLED_AT_ONCE:
-                    yield signed(keys, sets)
-                    keys, sets, size = [], [], 0
+                    yield signed(keys, copies, sets)
+                    keys, copies, sets, size = [], [], [], 0
         if keys:
-            yield signed(keys, sets)
+            yield signed(keys, copies, sets)
 
-    return texts.select("text_key", "text").mapInArrow(sign, "text_key string, bands array<long>")
+    return texts.select("text_key", "copies", "text").mapInArrow(sign, "text_key string, copies long, bands array<long>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
     """The ``pairs`` (a, b) of text keys whose texts have a weighted Jaccard similarity of ``SIMILARITY`` or more."""
     pairs = stored(pairs, "candidate-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    whole = stored(texts.join(needed, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")), "candidate-texts")
+    needed = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
+    whole = stored(texts.select("text_key", "text").join(needed, "text_key", "left_semi"), "candidate-texts")
     sides = [whole.select(F.col("text_key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,10 +191,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
 
 
 def near_duplicate_links(texts: DataFrame, frequent) -> DataFrame:
-    """(a, b): links between near-duplicate texts of (text_key, text), enough to connect their classes."""
-    signed = stored(text_bands(texts, frequent), "text-bands")
-    distinct = signed.groupBy("text_key").agg(F.first("bands").alias("bands"), F.count(F.lit(1)).alias("copies"))
-    members = stored(distinct.select("text_key", "copies", F.posexplode("bands").alias("band", "bucket")), "band-members")
+    """(a, b): links between near-duplicate texts of (text_key, text, copies), enough to connect their classes."""
+    members = stored(text_bands(texts, frequent).select("text_key", "copies", F.posexplode("bands").alias("band", "bucket")), "band-members")
 
     def candidates(members: DataFrame, order) -> DataFrame:
         """Every member of a bucket with the bucket's first in ``order``, unless both are known to be in one class."""
@@ -221,18 +224,17 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.when(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.col(text_col)).otherwise("").alias("text"))
-    texts = rows.select(F.sha2("text", 256).alias("text_key"), "text")
+    keyed = rows.withColumn("text_key", F.sha2("text", 256))
+    copies = keyed.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first"))
+    texts = stored(copies, "distinct-texts")
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
     links = near_duplicate_links(texts, frequent)
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("key")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("key")))
-    classes = connected_components(ends.select("node"), ends)
-    keyed = stored(rows.select("doc_id", F.sha2("text", 256).alias("text_key")), "document-keys")
-    copies = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    component = F.coalesce("component", "text_key").alias("component")
-    named = stored(copies.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").select("text_key", "first", "n", component), "text-classes")
-    sizes = stored(named.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size")), "class-sizes")
-    of_text = stored(named.join(sizes, "component").select("text_key", "class_id", "class_size"), "text-classes")
-    return keyed.join(of_text, "text_key").select("doc_id", "class_id", "class_size")
+    classes = connected_components(texts.select("text_key"), ends.withColumnRenamed("node", "text_key"), "text_key")
+    named = stored(texts.select("text_key", "first", "copies").join(classes, "text_key"), "text-classes")
+    sizes = stored(named.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size")), "class-sizes")
+    of_text = stored(named.join(sizes, "component").select("text_key", "class_id", "class_size"), "class-of-text")
+    return keyed.select("doc_id", "text_key").join(of_text, "text_key").select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
