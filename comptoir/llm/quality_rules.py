@@ -23,6 +23,9 @@ from comptoir.llm.support import WORD_GAP, let, stored
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
 MIN_WORDS = 50
+# Rules are made to spare good documents. That expectation counts like this many times the good documents seen, so
+# that one bad vote is not outweighed by rules that look at other faults.
+SPARING = 10
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -116,6 +119,7 @@ def _rates(patterns: list[tuple[list[int], int]], rounds: int) -> tuple[float, l
         weights = []
         for r in rules:
             seen = {(v, y): 1.0 for v in (GOOD, BAD) for y in (0, 1)}
+            seen[GOOD, 1] += SPARING * good
             for b, (vote, n) in zip(belief, patterns, strict=True):
                 if vote[r] != ABSTAIN:
                     seen[vote[r], 1] += b * n

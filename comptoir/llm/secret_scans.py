@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.support import let
+from comptoir.llm.support import let, stored
 
 # Alternatives of literal text followed per expression; more are treated as unknown text.
 MAX_ALTERNATIVES = 64
@@ -124,7 +124,8 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text", rules: tuple[Secr
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("text_key", F.xxhash64("text"))
     # Texts with equal keys share their candidates, which can only add an expression to try.
-    candidates = rule_candidates(rows.select("text_key", "text"), rules)
+    # Written first, so that the join can split a text with very many copies between tasks.
+    candidates = stored(rule_candidates(rows.select("text_key", "text"), rules), "secret-candidates")
     checked = rows.join(candidates.hint("shuffle_hash"), "text_key", "left")
     indexed = {r.kind for r in rules if trigram_query(r.pattern)}
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
