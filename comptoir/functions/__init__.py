@@ -9,7 +9,7 @@ from comptoir.functions.codes import (
     prefix,
     provenance_label,
 )
-from comptoir.functions.money import line_amount, line_amount_from_text, round_half_up, rounded_product, sum_minor_units
+from comptoir.functions.money import line_amount, line_amount_from_text, round_half_up, rounded_product, sum_amounts
 from comptoir.functions.text import contains_text, lowercase, normalize_name, split_tokens, tuple_text, utf16_length
 from comptoir.functions.time import format_date, month_start, read_date, read_timestamp, time_bucket
 
@@ -36,7 +36,7 @@ __all__ = [
     "round_half_up",
     "rounded_product",
     "split_tokens",
-    "sum_minor_units",
+    "sum_amounts",
     "time_bucket",
     "to_text",
     "tuple_text",

@@ -18,11 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole text accepted by the lenient integer reading (sign, digits, optional fraction).
-LENIENT_INT_PATTERN = r"^[+-]?[0-9]*(\.[0-9]*)?$"
+LENIENT_INT_PATTERN = r"^[+-]?[0-9]*(\.[0-9]*)?\z"
 # The same text split into the parts kept by the lenient reading.
-LENIENT_INT_PARTS = r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?$"
+LENIENT_INT_PARTS = r"^(?<sign>[+-]?)(?<digits>[0-9]*)(\.[0-9]*)?\z"
 # Whole text accepted by the plain decimal reading; at least one digit is required.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -2,11 +2,14 @@
 
 Amounts are computed in decimal arithmetic so that rounding a product such as
 3 x 0.335 goes up, as on paper, instead of depending on the binary value of a
-double. Sums are carried as whole minor units (cents, thousandths) in a 64-bit
-integer: that keeps the aggregation buffer fixed-width, so Spark uses its fast
-hash aggregation with map-side partial sums, and the total is exact and
-independent of the order in which partitions are combined. The final value is
-returned as a double, the nearest one to the exact decimal total.
+double. Each product is rounded once, from all of its digits. Amounts and sums
+stay decimals, which Spark adds up in its fast hash aggregation with map-side
+partial sums, so totals are exact and independent of the order in which
+partitions are combined. The final value is returned as a double, the nearest
+one to the decimal total.
+
+Factors of ten or more integer digits are multiplied as doubles instead; they
+have too few digits left for cents to matter. Amounts up to 10^33 are kept.
 """
 
 from __future__ import annotations
@@ -16,54 +19,51 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.casts import plain_decimal
 
-# Decimal type used to read money and unit text before multiplying.
-MONEY_TEXT_TYPE = "decimal(24,6)"
+# Factors with at most ten integer digits: a product of two has 37 digits and needs no rounding.
+FACTOR_TYPE = "decimal(18,8)"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_decimal(c: Column | str) -> Column:
-    """A numeric column (int or double) as an exact decimal; a double keeps its shortest text form."""
-    return _col(c).cast(MONEY_TEXT_TYPE)
+def exact_amount(value: Column, scale: int) -> Column:
+    """A number rounded half away from zero to ``scale`` places, as a decimal that can be summed exactly."""
+    return F.round(value, scale).try_cast(f"decimal(38,{scale})")
 
 
-def text_as_decimal(c: Column | str) -> Column:
-    """Plain decimal text as an exact decimal, NULL when unreadable."""
-    return plain_decimal(c, MONEY_TEXT_TYPE)
+def as_decimal(c: Column | str) -> Column:
+    """A numeric column (int or double) as an exact decimal; a double keeps its shortest text form."""
+    return _col(c).try_cast("decimal(38,8)")
 
 
 def round_half_up(c: Column | str, scale: int) -> Column:
     """A numeric column rounded to ``scale`` places, half away from zero on its decimal value, as a double."""
-    return F.round(as_decimal(c), scale).cast("double")
+    return F.coalesce(F.round(as_decimal(c), scale).cast("double"), _col(c).cast("double"))
 
 
 def rounded_product(a: Column, b: Column, scale: int) -> Column:
-    """round(a x b, scale), half away from zero, as a decimal; NULL if either factor is NULL."""
-    return F.round(a * b, scale)
-
-
-def minor_units(amount: Column, scale: int) -> Column:
-    """A decimal amount already rounded to ``scale`` places as a whole number of minor units."""
-    return (amount * F.lit(10**scale)).cast("bigint")
+    """round(a x b, scale) of two numbers or plain-decimal texts, as a decimal; NULL if either factor is NULL."""
+    exact = a.try_cast(FACTOR_TYPE) * b.try_cast(FACTOR_TYPE)
+    large = a.cast("double") * b.cast("double")
+    return F.coalesce(exact_amount(exact, scale), F.round(large, scale).try_cast(f"decimal(38,{scale})"))
 
 
-def sum_minor_units(units: Column, scale: int) -> Column:
-    """Sum of minor units back as a double amount; NULL when every input is NULL."""
-    return F.sum(units) / F.lit(float(10**scale))
+def sum_amounts(amounts: Column) -> Column:
+    """Sum of exact amounts as a double; NULL when every input is NULL."""
+    return F.sum(amounts).cast("double")
 
 
-def minor_units_to_amount(units: Column, scale: int) -> Column:
-    """Minor units of one amount as a double."""
-    return units / F.lit(float(10**scale))
+def amount_as_double(amount: Column) -> Column:
+    """One exact amount as a double."""
+    return amount.cast("double")
 
 
 def line_amount_from_text(units_text: Column | str, price_text: Column | str, scale: int = 3) -> Column:
-    """round(units x price, scale) of two plain-decimal texts, in minor units (bigint)."""
-    return minor_units(rounded_product(text_as_decimal(units_text), text_as_decimal(price_text), scale), scale)
+    """round(units x price, scale) of two plain-decimal texts, as an exact amount."""
+    return rounded_product(plain_decimal(units_text, "string"), plain_decimal(price_text, "string"), scale)
 
 
 def line_amount(quantity: Column | str, unit_price: Column | str, scale: int = 2) -> Column:
-    """round(quantity x unit_price, scale) of numeric columns, in minor units (bigint)."""
-    return minor_units(rounded_product(as_decimal(quantity), as_decimal(unit_price), scale), scale)
+    """round(quantity x unit_price, scale) of numeric columns, as an exact amount."""
+    return rounded_product(_col(quantity), _col(unit_price), scale)

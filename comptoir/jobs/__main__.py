@@ -27,14 +27,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comptoir.jobs import sales as sales_jobs
 from comptoir.jobs import text as text_jobs
 from comptoir.plans.addresses import enrich_addresses
 from comptoir.plans.invoices import enrich_invoices
 from comptoir.plans.sales import sales_revenue_by_city
-from comptoir.sources.files import csv_scan_inferred, csv_scan_typed, decoded_uri, tsv_scan, tsv_scan_typed
-from comptoir.sources.schemas import ADDRESSES, ORDERS
+from comptoir.sources.files import decoded_uri, lossless_csv_read, tsv_scan, tsv_scan_typed
+from comptoir.sources.schemas import ADDRESSES, INVOICE_LINES, ORDERS
 from comptoir.sources.sinks import land_dataset, parquet_sink
 
 
@@ -49,29 +50,16 @@ def _revenue(spark: SparkSession, args) -> DataFrame:
 
 
 def _invoices(spark: SparkSession, args) -> DataFrame:
-    raw = csv_scan_inferred(spark, args.input, timestampFormat="yyyy-MM-dd HH:mm:ss")
-    renamed = raw.withColumnsRenamed(
-        {
-            "_c0": "row_index",
-            "InvoiceNo": "invoice_no",
-            "StockCode": "stock_code",
-            "Description": "description",
-            "Quantity": "quantity",
-            "InvoiceDate": "invoice_date",
-            "UnitPrice": "unit_price",
-            "CustomerID": "customer_id",
-            "Country": "country",
-        }
-    )
-    if "source_file" not in renamed.columns:
-        # A daily export names its day only in the file name.
-        renamed = renamed.withColumn("source_file", decoded_uri(F.col("_metadata.file_name")))
+    # A daily export has the table's columns in order, but names its day only in the file name.
+    exported = T.StructType([f for f in INVOICE_LINES.fields if f.name != "source_file"])
+    raw = lossless_csv_read(spark, args.input, exported, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
+    renamed = raw.withColumn("source_file", decoded_uri(F.col("_metadata.file_name")))
     as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else None
     return enrich_invoices(renamed, as_of)
 
 
 def _addresses(spark: SparkSession, args) -> DataFrame:
-    return enrich_addresses(csv_scan_typed(spark, args.input, ADDRESSES))
+    return enrich_addresses(lossless_csv_read(spark, args.input, ADDRESSES))
 
 
 def _words(spark: SparkSession, args) -> DataFrame:
@@ -98,7 +86,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"comptoir {args.job}").getOrCreate()
     if args.job == "land-addresses":
-        land_dataset(csv_scan_typed(spark, args.input, ADDRESSES), args.output, args.dest_format, mode="overwrite")
+        land_dataset(lossless_csv_read(spark, args.input, ADDRESSES), args.output, args.dest_format, mode="overwrite")
         return
     parquet_sink(JOBS[args.job](spark, args), args.output, mode="overwrite")
 

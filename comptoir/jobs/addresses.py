@@ -10,6 +10,7 @@ name in ``comptoir.plans.addresses``, whose docstring says what it computes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from comptoir.functions.codes import department_code
@@ -110,7 +111,9 @@ def addresses_partitioned_export(spark: SparkSession, tables_dir: str, output: s
     with_department = _dump(spark, tables_dir).withColumn("department", department_code("code_postal"))
     parquet_sink(with_department, output, mode="overwrite", partition_by=["department"])
     schema = T.StructType([*ADDRESSES.fields, T.StructField("department", T.StringType())])
-    return spark.read.schema(schema).parquet(output).select(*schema.fieldNames())
+    stored = spark.read.schema(schema).parquet(output)
+    # A folder name cannot tell an empty department from an unknown one; the postcode can.
+    return stored.withColumn("department", F.coalesce("department", department_code("code_postal"))).select(*schema.fieldNames())
 
 
 def address_change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

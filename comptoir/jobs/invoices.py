@@ -21,9 +21,6 @@ from comptoir.sources.files import decoded_uri, lossless_read_options
 from comptoir.sources.sinks import csv_sink
 from comptoir.sources.tables import read_table
 
-# Read time stamped on enriched lines by the registered export job, so that its output is reproducible.
-DEFAULT_AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
-
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "invoice_lines")
@@ -57,7 +54,7 @@ def stock_code_lenient_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoices.stock_code_lenient_int(_lines(spark, tables_dir))
 
 
-def invoice_enrichment(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+def invoice_enrichment(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Invoice lines enriched by ``comptoir.plans.invoices.enrich_invoices``, stamped with ``as_of``."""
     return invoices.enrich_invoices(_lines(spark, tables_dir), as_of)
 
@@ -77,7 +74,7 @@ def export_enriched_invoices(df: DataFrame, output: str) -> DataFrame:
 
 
 def invoice_csv_export(
-    spark: SparkSession, tables_dir: str, output: str | None = None, as_of: dt.datetime | None = DEFAULT_AS_OF
+    spark: SparkSession, tables_dir: str, output: str | None = None, as_of: dt.datetime | None = None
 ) -> DataFrame:
     """The enriched lines exported as headerless CSV and read back with the same names and types."""
     output = output or work_path(spark, "invoice_csv_export")

@@ -22,7 +22,7 @@ from comptoir.operators.relational import (
     row_count,
     top_k,
 )
-from comptoir.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from comptoir.operators.sketches import approx_distinct, approx_quantiles, frequent_items
 from comptoir.operators.tokens import explode_tokens, text_features, token_pairs, word_count
 from comptoir.operators.versions import copies_per_key, distinct_rows, latest_per_key, one_per_key
 
@@ -43,7 +43,7 @@ __all__ = [
     "explode_tokens",
     "filter_not_null",
     "group_sum",
-    "heavy_hitters",
+    "frequent_items",
     "is_empty",
     "join_dimension",
     "latest_per_key",

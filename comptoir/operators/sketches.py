@@ -1,28 +1,14 @@
 """Approximate summaries for whole-history reports: distinct counts, quantiles, heavy hitters.
 
-Distinct counts and quantiles use Spark's built-in HyperLogLog++ and
-Greenwald-Khanna aggregates, which merge partial sketches map-side.
-
-Heavy hitters use Misra-Gries summaries (Misra and Gries, 1982) and their
-merge rule from "Mergeable Summaries" (Agarwal et al., 2012): every Spark
-partition folds its values into a summary of at most ``capacity`` counters
-(pandas inside the task, one Arrow batch at a time), the summaries are summed
-per value by a shuffle aggregation, and the top rows are taken by a
-distributed top-k. Each estimate undercounts its value by at most
-N / (capacity + 1), N being the number of values, and no value is ever
-counted exactly in one place.
+All three are Spark's built-in aggregates, which merge partial sketches
+map-side: HyperLogLog++, Greenwald-Khanna and a frequent-items summary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.operators.relational import top_k
-
 
 def approx_distinct(col: str | Column, rsd: float = 0.01) -> Column:
     """HyperLogLog++ estimate of the number of distinct non-NULL values, as a double."""
@@ -43,40 +29,7 @@ def approx_quantiles(values: DataFrame, col: str, probabilities: list[float], ac
     )
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Shrink a counter set to at most ``capacity`` counters by the Misra-Gries rule."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _partition_summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            batch_counts = batch["item"].value_counts()
-            counts = _misra_gries(counts.add(batch_counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({"item": counts.index.astype(object), "n": counts.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def heavy_hitters(
-    values: DataFrame,
-    col: str,
-    k: int,
-    capacity: int = 2000,
-    item_name: str = "item",
-    estimate_name: str = "n_est",
-) -> DataFrame:
-    """Up to ``k`` most frequent non-NULL values of ``col`` with estimated counts, in one pass.
-
-    Estimates are lower bounds within N / (capacity + 1) of the true counts.
-    """
-    items = values.select(F.col(col).cast("string").alias("item")).filter(F.col("item").isNotNull())
-    summaries = items.mapInPandas(_partition_summaries(capacity), "item string, n long")
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
-    top = top_k(merged, k, [F.desc("n"), F.asc("item")])
-    return top.select(F.col("item").alias(item_name), F.col("n").cast("double").alias(estimate_name))
+def frequent_items(values: DataFrame, col: str, k: int, tracked: int, estimate_name: str = "n_est") -> DataFrame:
+    """Up to ``k`` frequent values of ``col`` with estimated counts, from summaries of ``tracked`` values per task."""
+    top = values.agg(F.expr(f"approx_top_k({col}, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("top")).select(F.col("top.item").alias(col), F.col("top.count").alias(estimate_name))

@@ -25,7 +25,7 @@ from comptoir.operators.versions import latest_per_key
 from comptoir.sources.schemas import ADDRESS_COLUMNS, ADDRESS_VALUES
 
 # Postcode shape: exactly five ASCII digits.
-POSTCODE_PATTERN = r"^[0-9]{5}$"
+POSTCODE_PATTERN = r"^[0-9]{5}\z"
 
 
 def enrich_addresses(addresses: DataFrame) -> DataFrame:
@@ -128,7 +128,8 @@ def _coordinates() -> tuple[Column, Column, Column]:
 
 def address_quality_report(addresses: DataFrame) -> DataFrame:
     """Per department: addresses, bad postcodes, unknown provenance codes and unusable coordinates."""
-    per_id = addresses.distinct()
+    # The id identifies an address; copies are identical rows.
+    per_id = addresses.select("id_bano", "code_postal", "code_source_bano", "latitude", "longitude").distinct()
     _, _, usable = _coordinates()
     bad_postcode = F.col("code_postal").isNull() | ~F.col("code_postal").rlike(POSTCODE_PATTERN)
     unknown = ~F.coalesce(F.col("code_source_bano").isin(*PROVENANCE_LABELS), F.lit(False))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from comptoir.functions.casts import lenient_int
 from comptoir.functions.codes import composite_key, starts_with
 from comptoir.functions.money import line_amount as money_line_amount
-from comptoir.functions.money import minor_units_to_amount, sum_minor_units
+from comptoir.functions.money import amount_as_double, sum_amounts
 from comptoir.functions.time import month_start, read_timestamp
 from comptoir.operators.relational import project
 
@@ -32,13 +32,13 @@ CONSTANT_VALUE = 56
 
 
 def amount_cents() -> Column:
-    """round(quantity x unit_price, 2) in cents (bigint)."""
+    """round(quantity x unit_price, 2) as an exact decimal."""
     return money_line_amount("quantity", "unit_price", AMOUNT_SCALE)
 
 
 def cents_total(col: str = "amount_c") -> Column:
     """Sum of cents as a double amount."""
-    return sum_minor_units(F.col(col), AMOUNT_SCALE)
+    return sum_amounts(F.col(col))
 
 
 def cancelled() -> Column:
@@ -46,9 +46,9 @@ def cancelled() -> Column:
     return starts_with("invoice_no", "C")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per invoice line (copies are identical rows)."""
-    return lines.distinct()
+def distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """One row per invoice line with ``columns`` and its key, the row number within its file; copies are identical rows."""
+    return lines.select(*dict.fromkeys(["source_file", "row_index", *columns])).distinct()
 
 
 # ---------------------------------------------------------------- per invoice
@@ -56,7 +56,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def invoice_totals(lines: DataFrame) -> DataFrame:
     """Per invoice: lines, units, amount, earliest date, smallest customer id and the cancellation flag."""
-    distinct = distinct_lines(lines).withColumn("amount_c", amount_cents())
+    distinct = distinct_lines(lines, "invoice_no", "quantity", "unit_price", "invoice_date", "customer_id").withColumn("amount_c", amount_cents())
     return distinct.groupBy("invoice_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("units"),
@@ -78,7 +78,7 @@ FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY invoice_no
 
 def _per_invoice(lines: DataFrame, *keys: Column) -> DataFrame:
     """Distinct lines reduced to one row per (keys, invoice_no) with amounts and dates."""
-    distinct = distinct_lines(lines)
+    distinct = distinct_lines(lines, "invoice_no", "quantity", "unit_price", "invoice_date", "customer_id")
     return distinct.groupBy(*keys, "invoice_no").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(amount_cents()).alias("amount_c"),
@@ -102,7 +102,7 @@ def invoice_cancellations(lines: DataFrame) -> DataFrame:
         "month",
         "invoices",
         "cancelled_invoices",
-        minor_units_to_amount(F.col("cancelled_c"), AMOUNT_SCALE).alias("cancelled_amount"),
+        amount_as_double(F.col("cancelled_c")).alias("cancelled_amount"),
         (F.col("cancelled_invoices") / F.col("invoices")).alias("cancel_rate"),
     )
 
@@ -142,7 +142,7 @@ def stock_code_sales(lines: DataFrame) -> DataFrame:
     counted per (stock code, description) first, so no code's descriptions
     are ever gathered in one place.
     """
-    kept = distinct_lines(lines).filter(~cancelled())
+    kept = distinct_lines(lines, "invoice_no", "stock_code", "description", "quantity", "unit_price").filter(~cancelled())
     votes = kept.groupBy("stock_code", F.rtrim("description").alias("description")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("quantity"),
@@ -199,7 +199,7 @@ def file_day() -> Column:
 
 def daily_invoice_revenue(lines: DataFrame) -> DataFrame:
     """Per invoice day: lines, invoices, net revenue and lines that arrived in a later daily file."""
-    distinct = distinct_lines(lines)
+    distinct = distinct_lines(lines, "invoice_no", "quantity", "unit_price", "invoice_date")
     day = F.to_date("invoice_date")
     per_invoice = distinct.groupBy(day.alias("day"), "invoice_no").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -260,7 +260,7 @@ def enrich_invoices(lines: DataFrame, as_of: dt.datetime | None = None) -> DataF
         "source_file",
         F.lit(CONSTANT_VALUE).alias("val_const"),
         composite_key("|", "invoice_no", "row_index").alias("ID_commande"),
-        minor_units_to_amount(amount_cents(), AMOUNT_SCALE).alias("total_amount"),
+        amount_as_double(amount_cents()).alias("total_amount"),
         read_timestamp(as_of).alias("Created_dt"),
     )
 
@@ -316,7 +316,7 @@ FROM invoice_lines
 def invoice_file_lateness(lines: DataFrame) -> DataFrame:
     """Per daily file: its distinct lines, those of earlier invoice days, and the largest delay in days."""
     delay = F.datediff(file_day(), F.to_date("invoice_date"))
-    return distinct_lines(lines).groupBy(F.col("source_file")).agg(
+    return distinct_lines(lines, "invoice_date").groupBy(F.col("source_file")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(delay > 0, 1)).alias("late_lines"),
         F.max(delay).alias("max_delay_days"),
@@ -373,7 +373,7 @@ def stock_code_prices(lines: DataFrame) -> DataFrame:
     (code, price) keeps a frequent code spread over its prices and reduced
     map-side.
     """
-    kept = distinct_lines(lines).filter(~cancelled())
+    kept = distinct_lines(lines, "invoice_no", "stock_code", "unit_price", "invoice_date").filter(~cancelled())
     return kept.groupBy("stock_code", "unit_price").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("invoice_date").alias("first_seen"),

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.casts import lenient_bigint, lenient_int, plain_decimal
 from comptoir.functions.codes import department_code
-from comptoir.functions.money import as_decimal, line_amount_from_text, minor_units, sum_minor_units
+from comptoir.functions.money import as_decimal, line_amount_from_text, rounded_product, sum_amounts
 from comptoir.functions.time import format_date, micros_between, month_start, read_date, read_timestamp, time_bucket
 from comptoir.operators.joins import checked_broadcast
 from comptoir.operators.quarantine import Checked, quarantine
@@ -40,9 +40,8 @@ from comptoir.operators.relational import preview, rename_columns, top_k
 from comptoir.operators.sketches import approx_distinct, approx_quantiles
 from comptoir.operators.versions import copies_per_key, latest_per_key
 
-# Scale of line amounts (thousandths) and of order totals summed exactly (ten-thousandths).
+# Places to which line amounts are rounded.
 LINE_SCALE = 3
-TOTAL_SCALE = 4
 # Percentiles reported by the order value quantiles.
 ORDER_VALUE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -56,28 +55,28 @@ def current_orders(orders: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def line_amount(units_text: str = "numunits", price_text: str = "totalprice") -> Column:
-    """Line amount in thousandths (bigint): round(units x price, 3) of two plain-decimal texts."""
+    """Line amount as an exact decimal: round(units x price, 3) of two plain-decimal texts."""
     return line_amount_from_text(units_text, price_text, LINE_SCALE)
 
 
 def revenue(amount_units: str | Column = "amount_m") -> Column:
-    """Sum of line amounts in thousandths, as a double; NULL when no amount is known."""
+    """Sum of line amounts, as a double; NULL when no amount is known."""
     col = F.col(amount_units) if isinstance(amount_units, str) else amount_units
-    return sum_minor_units(col, LINE_SCALE)
+    return sum_amounts(col)
 
 
 def order_total_units(col: str = "totalprice") -> Column:
-    """An order total (double) as exact ten-thousandths (bigint)."""
-    return minor_units(F.round(as_decimal(col), TOTAL_SCALE), TOTAL_SCALE)
+    """An order total (double) as an exact decimal."""
+    return as_decimal(col)
 
 
 def order_value(col: str = "total_m") -> Column:
-    """Sum of order totals kept in ten-thousandths, as a double; NULL when none is known."""
-    return sum_minor_units(F.col(col), TOTAL_SCALE)
+    """Sum of order totals, as a double; NULL when none is known."""
+    return sum_amounts(F.col(col))
 
 
 def distinct_line_totals_per_order(lines: DataFrame) -> DataFrame:
-    """Per order id: the amount (thousandths) and number of its distinct lines.
+    """Per order id: the amount and number of its distinct lines.
 
     Copies are removed by a distinct over (line id, order id, amount), which
     spreads rows by their whole content and collapses copies map-side; the
@@ -187,7 +186,7 @@ def order_line_amounts(lines: DataFrame) -> DataFrame:
         "orderlineid",
         plain_decimal("numunits").alias("units"),
         plain_decimal("totalprice").alias("price"),
-        (line_amount() / F.lit(float(10**LINE_SCALE))).alias("amount"),
+        line_amount().cast("double").alias("amount"),
     )
 
 
@@ -439,7 +438,7 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
 
 def order_value_of(col: str) -> Column:
     """Exact sum of a double money column, as a double; NULL when every value is NULL."""
-    return sum_minor_units(order_total_units(col), TOTAL_SCALE)
+    return sum_amounts(order_total_units(col))
 
 
 CUSTOMER_ORDER_SUMMARY_SQL = f"""
@@ -633,13 +632,11 @@ def campaign_redemption(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     current = current_orders(orders, ["campaignid", "totalprice"]).filter(F.col("campaignid").isNotNull())
     terms = checked_broadcast(campaigns.select("campaignid", "campaignname", "channel", "discount"))
     joined = current.join(terms, "campaignid")
-    discount_cents = minor_units(
-        F.round(as_decimal("totalprice") * as_decimal(F.coalesce(F.col("discount"), F.lit(0.0))), 2), 2
-    )
+    discount_cents = rounded_product(F.col("totalprice"), F.coalesce(F.col("discount"), F.lit(0.0)), 2)
     return joined.groupBy("campaignid", "campaignname", "channel").agg(
         F.count(F.lit(1)).alias("orders"),
         order_value_of("totalprice").alias("revenue"),
-        sum_minor_units(discount_cents, 2).alias("discount_given"),
+        sum_amounts(discount_cents).alias("discount_given"),
     )
 
 

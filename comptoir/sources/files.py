@@ -30,6 +30,8 @@ def lossless_read_options(sep: str = ",", header: bool = True) -> dict[str, str]
         "quote": '"',
         "escape": '"',
         "multiLine": "true",
+        # Else the reader takes the first line end that it meets, even one inside a value.
+        "lineSep": "\n",
         "nullValue": _NULL_MARKER,
         "emptyValue": "",
         "ignoreLeadingWhiteSpace": "false",
@@ -95,10 +97,10 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, **optio
 
 
 def lossless_csv_read(
-    spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = True, **options: str
 ) -> DataFrame:
     """Read delimited text written by ``comptoir.sources.sinks.csv_sink`` back without loss."""
-    return spark.read.schema(schema).options(**lossless_read_options(sep, header)).csv(path)
+    return spark.read.schema(schema).options(**lossless_read_options(sep, header) | options).csv(path)
 
 
 def decoded_uri(c: Column) -> Column:

@@ -24,7 +24,7 @@ from comptoir.functions.time import micros_between, time_bucket
 from comptoir.operators.tokens import word_count
 from comptoir.operators.merge import merge_latest
 from comptoir.plans.addresses import change_rows, latest_address_versions, present_addresses, versioned_addresses
-from comptoir.plans.sales import LINE_SCALE, TOTAL_SCALE, current_orders, line_amount, order_total_units
+from comptoir.plans.sales import current_orders, line_amount, order_total_units
 from comptoir.sources.files import lossless_read_options
 from comptoir.sources.schemas import ADDRESS_CHANGES, ADDRESS_VALUES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
 from comptoir.streaming.sinks import PartialSums, SnapshotMerge, UpdateLog, run_until_caught_up
@@ -91,7 +91,7 @@ def city_revenue_stream(
     run_until_caught_up(new_lines.writeStream.outputMode("append").foreachBatch(totals), checkpoint)
     return totals.current(spark).select(
         "city",
-        (F.col("amount_m") / F.lit(float(10**LINE_SCALE))).alias("revenue"),
+        F.col("amount_m").cast("double").alias("revenue"),
         F.col("lines").cast("bigint").alias("lines"),
     )
 
@@ -150,7 +150,7 @@ def order_stream_window_counts(
         "window_start",
         "window_end",
         "orders",
-        (F.col("total_m") / F.lit(float(10**TOTAL_SCALE))).alias("value"),
+        F.col("total_m").cast("double").alias("value"),
     )
 
 

@@ -28,6 +28,14 @@ from comptoir.operators.merge import commit_snapshot, last_snapshot
 from comptoir.operators.versions import latest_per_key
 
 
+def _compaction_due(spark: SparkSession, table_path: str, batch_id: int, every: int) -> bool:
+    """Whether batch ``batch_id`` ends a compaction period whose snapshot is not committed yet."""
+    if not every or (batch_id + 1) % every:
+        return False
+    committed = last_snapshot(spark, table_path)
+    return committed is None or committed < batch_id
+
+
 class UpdateLog:
     """Append-only log of updated rows per micro-batch; the latest row per key is the current value.
 
@@ -35,8 +43,8 @@ class UpdateLog:
     batches the current values are written as a compacted snapshot covering
     batches up to n (``<path>/compacted``), so that reading the current value
     scans one snapshot plus the batches after it (pruned by batch id) instead
-    of the whole history. Compaction at batch n is recomputed identically if
-    batch n is replayed.
+    of the whole history. A committed compaction is never written again: when
+    its batch is replayed, the snapshot already holds the batch's rows.
     """
 
     def __init__(self, path: str, keys: Sequence[str], compact_every: int = 50):
@@ -54,7 +62,7 @@ class UpdateLog:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self._log}/batch_id={batch_id}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        if _compaction_due(batch.sparkSession, self._compacted, batch_id, self.compact_every):
             self.compact(batch.sparkSession, batch_id)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +122,7 @@ class PartialSums:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.prepare(batch).write.mode("overwrite").parquet(f"{self.path}/log/batch_id={batch_id}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        if _compaction_due(batch.sparkSession, f"{self.path}/compacted", batch_id, self.compact_every):
             totals = self._totals(batch.sparkSession, batch_id)
             if totals is not None:
                 commit_snapshot(batch.sparkSession, totals, f"{self.path}/compacted", batch_id)

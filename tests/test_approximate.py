@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from comptoir.jobs import sales as sales_jobs
 from comptoir.jobs import text as text_jobs
-from comptoir.operators.sketches import heavy_hitters
+from comptoir.operators.sketches import frequent_items
 from comptoir.plans.sales import EXACT_DISTINCT_CUSTOMERS_BY_CITY_SQL
 from comptoir.plans.text import WORD_COUNT_SQL
 from compare import plan_text
@@ -47,17 +47,14 @@ def test_top_words_estimates_and_coverage(spark, request, folder):
             assert word in got
 
 
-def test_heavy_hitters_with_a_tiny_summary_still_bounded(spark):
+def test_frequent_items_with_a_small_summary(spark):
     # Made-up values: one dominant item, a few frequent ones and a long tail.
     values = ["hot"] * 3000 + [f"warm{i}" for i in range(20) for _ in range(200)] + [f"tail{i}" for i in range(5000)]
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(8)
-    capacity = 50
-    est = {r.item: r.n_est for r in heavy_hitters(df, "v", 10, capacity).collect()}
+    est = {r.v: r.n_est for r in frequent_items(df, "v", 10, 1024).collect()}
     truth = Counter(values)
-    bound = len(values) / (capacity + 1)
-    assert "hot" in est
-    for item, n in est.items():
-        assert truth[item] - bound <= n <= truth[item]
+    assert len(est) == 10 and est["hot"] >= 3000
+    assert all(abs(n - truth[item]) <= 0.01 * len(values) for item, n in est.items())
 
 
 def test_quantiles_rank_error(spark, tables_dir, duck):

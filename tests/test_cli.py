@@ -69,3 +69,32 @@ def test_invoice_enrichment_job_over_a_daily_export(spark):
     assert rows[0].stock_code is None and rows[1].stock_code == 22633
     assert rows[0].ID_commande == "536365|0" and rows[1].total_amount == 1.01
     assert rows[1].source_file == "invoices_2022-12-01.csv" and rows[0].val_const == 56
+
+
+def test_address_jobs_keep_every_value(spark):
+    # Made-up addresses with empty text, NULL, quotes, line ends and leading zeros.
+    rows = [
+        ("01", "", 'Rue "du Lac"', "01000", "A\nB", None, "46.0", "2.0"),
+        ("02", None, "a\rb", "", ' "x", y', "OSM", None, ""),
+        ("03", "7 bis", " spaced ", None, "Z", "OD", "0", "0"),
+    ]
+    dump = spark.createDataFrame(rows, ADDRESSES)
+    raw, landed, enriched = (work_path(spark, n) for n in ("cli_dirty", "cli_dirty_landed", "cli_dirty_enriched"))
+    csv_sink(dump.coalesce(1), raw, header=True)
+    main(["land-addresses", "--input", raw, "--output", landed])
+    main(["address-enrichment", "--input", raw, "--output", enriched])
+    assert sorted(map(tuple, spark.read.parquet(landed).collect())) == rows
+    assert sorted(tuple(r)[:8] for r in spark.read.parquet(enriched).collect()) == rows
+
+
+def test_invoice_job_keeps_leading_zeros_quotes_and_line_ends(spark):
+    root = work_path(spark, "cli_dirty_invoices").replace("file:", "")
+    os.makedirs(root)
+    # A made-up daily export.
+    with open(f"{root}/invoices_2022-12-02.csv", "w", encoding="utf-8", newline="") as out:
+        out.write(",InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
+        out.write('0,0536365,022,"6"" PLATE, RED\nSECOND LINE",6,2022-12-02 08:26:00,2.5,17850,France\n')
+    out = work_path(spark, "cli_dirty_invoices_out")
+    main(["invoice-enrichment", "--input", root, "--output", out])
+    (row,) = spark.read.parquet(out).collect()
+    assert (row.invoice_no, row.description, row.total_amount, row.stock_code) == ("0536365", '6" PLATE, RED\nSECOND LINE', 15.0, 22)

@@ -36,6 +36,9 @@ ODD_ADDRESSES = [
 ]
 
 
+LOAD_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def fresh(spark, name):
     return work_path(spark, name)
 
@@ -150,12 +153,12 @@ def test_address_jobs_write_and_read_back(spark, odd_dir):
 
 def test_invoice_export_round_trip(spark, odd_dir):
     out = fresh(spark, "invoice_export")
-    exported = invoice_jobs.invoice_csv_export(spark, odd_dir, out)
-    direct = invoice_jobs.invoice_enrichment(spark, odd_dir)
+    exported = invoice_jobs.invoice_csv_export(spark, odd_dir, out, LOAD_TIME)
+    direct = invoice_jobs.invoice_enrichment(spark, odd_dir, LOAD_TIME)
     assert [(f.name, f.dataType) for f in exported.schema] == [(f.name, f.dataType) for f in direct.schema]
     assert Counter(exported.collect()) == Counter(direct.collect())
     # Running again replaces the folder instead of adding to it.
-    assert invoice_jobs.invoice_csv_export(spark, odd_dir, out).count() == direct.count()
+    assert invoice_jobs.invoice_csv_export(spark, odd_dir, out, LOAD_TIME).count() == direct.count()
 
 
 def test_dedup_load_is_stable_on_rerun(spark, odd_dir):

@@ -58,14 +58,14 @@ def test_plain_decimal_and_text_product(spark):
     texts = ["3.5", " 2 ", "$3", "12,50", "one", "", None, "1e3", ".5", "-0.25"]
     assert values(spark, texts, plain_decimal) == [3.5, 2.0, None, None, None, None, None, None, 0.5, -0.25]
     df = spark.createDataFrame([("2", "3.5"), ("2", "$3"), ("3", "0.335"), ("-3", "0.335")], "u string, p string")
-    amounts = [r[0] for r in df.select(line_amount_from_text("u", "p", 3)).collect()]
-    assert amounts == [7000, None, 1005, -1005]
+    amounts = [r[0] and float(r[0]) for r in df.select(line_amount_from_text("u", "p", 3)).collect()]
+    assert amounts == [7.0, None, 1.005, -1.005]
 
 
 def test_rounding_is_half_away_from_zero_on_the_decimal_value(spark):
     df = spark.createDataFrame([(1, 1.005), (1, 0.285), (1, -0.125), (3, 0.335)], "q int, p double")
-    cents = [r[0] for r in df.select(line_amount("q", "p", 2)).collect()]
-    assert cents == [101, 29, -13, 101]
+    amounts = [float(r[0]) for r in df.select(line_amount("q", "p", 2)).collect()]
+    assert amounts == [1.01, 0.29, -0.13, 1.01]
     assert [r[0] for r in df.select(round_half_up("p", 2)).collect()] == [1.01, 0.29, -0.13, 0.34]
 
 
@@ -125,3 +125,20 @@ def test_zone_less_time_arithmetic_ignores_the_session_zone(spark):
     assert [r.d for r in got] == [86_400_250_000, 1_000_000]
     assert got[1].m == -1_000_000
     assert [r.back for r in got] == [rows[0][1], rows[1][1]]
+
+
+def test_amounts_of_any_size_are_kept_and_rounded_once(spark):
+    from comptoir.functions.money import line_amount_from_text, sum_amounts
+
+    # Made-up factors: a price of 19 digits, a product past 64-bit cents, and one that two roundings would raise.
+    rows = [("2", "1234567890123456789.5", 2469135780246913579.0), ("1000", "99999999999999999", 1e20), ("0.999999", "0.0005", 0.0), ("3", "0.3335", 1.001)]
+    df = spark.createDataFrame(rows, "units string, price string, want double")
+    for r in df.groupBy("units", "want").agg(sum_amounts(line_amount_from_text("units", "price")).alias("got")).collect():
+        assert r.got == pytest.approx(r.want, rel=1e-12), r
+
+
+def test_numbers_do_not_end_before_a_line_feed(spark):
+    from comptoir.functions.casts import lenient_double, lenient_int
+
+    df = spark.createDataFrame([("123\n",), ("123",)], "t string")
+    assert [tuple(r) for r in df.select(lenient_int("t"), lenient_double("t")).collect()] == [(None, None), (123, 123.0)]

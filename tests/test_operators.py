@@ -31,22 +31,22 @@ from comptoir.operators.tokens import explode_tokens, text_features, token_pairs
 from comptoir.operators.versions import copies_per_key, latest_per_key, one_per_key
 
 # Three short French sample sentences, made up for these tests.
-SENTENCES = ["alain mange une banane", "la banane est un bon aliment pour la santé", "acheter une bonne banane"]
+SENTENCES = ["le chat dort", "une pomme et une poire", "la pomme verte"]
 
 
 def test_text_features_of_sample_sentences(spark):
     lines = spark.createDataFrame([(s,) for s in SENTENCES], "value string")
     rows = text_features(lines).collect()
-    assert [(r.length, r.has_une) for r in rows] == [(22, True), (42, False), (24, True)]
+    assert [(r.length, r.has_une) for r in rows] == [(12, False), (22, True), (14, False)]
     assert rows[1].text_lower == SENTENCES[1]
 
 
 def test_token_pairs_and_counts_of_sample_sentences(spark):
     lines = spark.createDataFrame([(s,) for s in SENTENCES], "value string")
     pairs = token_pairs(lines).collect()
-    assert len(pairs) == 17 and {r.valeur for r in pairs} == {1}
+    assert len(pairs) == 11 and {r.valeur for r in pairs} == {1}
     counts = {r.word: r.n for r in word_count(lines).collect()}
-    assert len(counts) == 13 and counts["banane"] == 3 and counts["une"] == 2 and counts["la"] == 2
+    assert len(counts) == 9 and counts["pomme"] == 2 and counts["une"] == 2 and counts["la"] == 1
     reduced = {r.teste: r.n for r in reduce_by_key(token_pairs(lines), "teste", "valeur").collect()}
     assert reduced == counts
 

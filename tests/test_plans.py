@@ -70,10 +70,19 @@ def test_order_reports_join_one_row_per_order(spark, tables_dir):
     assert "SortMergeJoin" in plan
 
 
-def test_heavy_hitters_use_arrow_batches_not_rows(spark, tables_dir):
+def test_frequent_words_stay_in_the_jvm(spark, tables_dir):
     plan = plan_text(text_jobs.approx_top_words(spark, tables_dir))
-    assert "MapInPandas" in plan
-    assert "BatchEvalPython" not in plan
+    assert "approx_top_k" in plan.lower() and "Python" not in plan and "Pandas" not in plan
+
+
+@pytest.mark.parametrize(
+    "report",
+    ["invoice_totals", "invoice_cancellations", "customer_invoice_summary", "daily_invoice_revenue", "stock_code_sales", "invoice_file_lateness", "stock_code_prices"],
+)
+def test_invoice_reports_leave_unused_columns_on_disk(spark, tables_dir, report):
+    from comptoir.jobs import invoices
+
+    assert all("country" not in s for s in read_schemas(plan_text(getattr(invoices, report)(spark, tables_dir))))
 
 
 def test_department_filter_reads_one_column(spark, tables_dir):

@@ -209,3 +209,23 @@ def test_partial_sums_replay_and_compaction(spark):
     sink(spark.createDataFrame(batches[2], "k string, v long"), 2)
     got = {r.k: (r.v, r.n) for r in sink.current(spark).collect()}
     assert got == {"a": (7, 3), "b": (3, 2), "c": (None, 1)}
+
+
+def test_replayed_compaction_batch_changes_nothing(spark, tmp_path):
+    """A restart may hand over the batch that ended a compaction period once more."""
+    from comptoir.streaming.sinks import PartialSums, UpdateLog
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Stateful streams run their batches without adaptive execution.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for sink in (UpdateLog(str(tmp_path / "log"), ["k"], 2), PartialSums(str(tmp_path / "sums"), ["k"], lambda b: b, 2)):
+            batches = [spark.createDataFrame([("a", n), ("b", 10 * n)], "k string, v long") for n in (1, 2, 3, 4)]
+            for n, batch in enumerate(batches):
+                sink(batch, n)
+            before = sorted(map(tuple, sink.current(spark).collect()))
+            sink(batches[3], 3)
+            assert sorted(map(tuple, sink.current(spark).collect())) == before
+            assert before == ([("a", 4), ("b", 40)] if isinstance(sink, UpdateLog) else [("a", 10), ("b", 100)])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
