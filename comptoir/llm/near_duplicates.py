@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.support import numbered_rows, stored, without_rows
+from comptoir.llm.support import discard, numbered_rows, stored, without_rows
 from comptoir.operators.graph import connected_components
 from comptoir.operators.joins import checked_broadcast
 
@@ -187,7 +187,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
                 keep.append(shared >= SIMILARITY * (float(wa.sum()) + float(wb.sum()) - shared))
             yield pa.record_batch(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string")
+    similar = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string"), "links")
+    discard(whole)
+    return similar
 
 
 def near_duplicate_links(texts: DataFrame, frequent) -> DataFrame:
@@ -202,7 +204,7 @@ def near_duplicate_links(texts: DataFrame, frequent) -> DataFrame:
         apart = members.join(chosen, ["band", "bucket"]).filter(label != F.col("b_label"))
         return apart.select(F.col("text_key").alias("a"), "b").distinct()
 
-    links = stored(similar_pairs(candidates(members, F.struct("copies", F.xxhash64("text_key"))), texts, frequent), "links")
+    links = similar_pairs(candidates(members, F.struct("copies", F.xxhash64("text_key"))), texts, frequent)
     for number in range(1, MORE_ROUNDS + 1):
         # A text linked to a first member takes its key as label; texts with one label are in one class.
         labels = links.select(F.col("a").alias("text_key"), F.col("b").alias("label")).unionByName(links.select(F.col("b").alias("text_key"), F.col("b").alias("label")))
@@ -232,6 +234,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("key")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("key")))
     classes = connected_components(texts.select("text_key"), ends.withColumnRenamed("node", "text_key"), "text_key")
     named = stored(texts.select("text_key", "first", "copies").join(classes, "text_key"), "text-classes")
+    discard(texts)
     sizes = stored(named.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size")), "class-sizes")
     of_text = stored(named.join(sizes, "component").select("text_key", "class_id", "class_size"), "class-of-text")
     return keyed.select("doc_id", "text_key").join(of_text, "text_key").select("doc_id", "class_id", "class_size")
