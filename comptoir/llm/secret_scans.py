@@ -121,16 +121,18 @@ def with_secret_spans(docs: DataFrame, text_col: str = "text", rules: tuple[Secr
     of ``rules``. A NULL text has no secrets. Repeated rows are each reported;
     columns of ``docs`` may have any names.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    whole = F.coalesce(F.col(text_col), F.lit(""))
+    key = F.xxhash64(whole).alias("text_key")
     # Texts with equal keys share their candidates, which can only add an expression to try.
     # Written first, so that the join can split a text with very many copies between tasks.
-    candidates = stored(rule_candidates(rows.select("text_key", "text"), rules), "secret-candidates")
-    checked = rows.join(candidates.hint("shuffle_hash"), "text_key", "left")
+    candidates = stored(rule_candidates(docs.select(key, whole.alias("text")), rules), "secret-candidates")
+    # The text travels through the join once, within its row.
+    checked = docs.select(F.struct("*").alias("row"), key).join(candidates.hint("shuffle_hash"), "text_key", "left")
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
     indexed = {r.kind for r in rules if trigram_query(r.pattern)}
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     found = [
-        F.when(F.array_contains("kinds", r.kind), _spans(F.col("text"), r, n)).otherwise(none) if r.kind in indexed else _spans(F.col("text"), r, n)
+        F.when(F.array_contains("kinds", r.kind), _spans(text, r, n)).otherwise(none) if r.kind in indexed else _spans(text, r, n)
         for n, r in enumerate(rules)
     ]
     return checked.select("row", F.sort_array(F.concat(*found)).alias("spans"))
