@@ -17,6 +17,7 @@ from comptoir.functions.codes import department_code
 from comptoir.operators.merge import commit_snapshot, last_snapshot, read_current
 from comptoir.operators.quarantine import write_checked
 from comptoir.plans import addresses
+from comptoir.plans.sales import current_orders
 from comptoir.session import work_path
 from comptoir.sources.files import lossless_csv_read
 from comptoir.sources.schemas import ADDRESSES
@@ -118,3 +119,16 @@ def addresses_partitioned_export(spark: SparkSession, tables_dir: str, output: s
 
 def address_change_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return addresses.address_change_activity(read_table(spark, tables_dir, "address_changes"))
+
+
+def address_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """All versions of all addresses, written as a Parquet table and read back."""
+    output = output or work_path(spark, "address_history")
+    parquet_sink(addresses.address_history(_dump(spark, tables_dir), read_table(spark, tables_dir, "address_changes")), output)
+    return spark.read.parquet(output)
+
+
+def order_geocoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current orders placed on the map by ``comptoir.plans.addresses.order_geocoding``."""
+    orders = current_orders(read_table(spark, tables_dir, "shop_orders"), ["zipcode", "city"])
+    return addresses.order_geocoding(orders, _dump(spark, tables_dir))

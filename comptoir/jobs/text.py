@@ -38,6 +38,10 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return text.top_words(_lines(spark, tables_dir), k)
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return text.file_keywords(_lines(spark, tables_dir), k)
+
+
 def token_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per token with its line id and position (``comptoir.plans.text.token_positions``)."""
     return text.token_positions(_lines(spark, tables_dir))

@@ -12,13 +12,14 @@ its leading zero gives a wrong code, kept as is).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.casts import plain_decimal
 from comptoir.functions.codes import PROVENANCE_LABELS, department_code, provenance_label
 from comptoir.functions.text import normalize_name, trim_upper
 from comptoir.operators.graph import component_sizes, connected_components
+from comptoir.operators.joins import join_dimension
 from comptoir.operators.quarantine import Checked, quarantine
 from comptoir.operators.relational import distinct_list, is_empty
 from comptoir.operators.versions import latest_per_key
@@ -263,6 +264,70 @@ FROM r WHERE rn = 1 AND coalesce(change_type, '') <> 'D'
 """
 
 
+def address_history(addresses: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every address with the time from which and until which it was valid.
+
+    The dump's values hold from an unknown start (NULL). Of several changes to
+    an address at the same time the one with the highest id counts; a deletion
+    ends a version and begins none.
+    """
+    counting = latest_per_key(change_rows(changes), ["id_bano", "changed_at"], ["change_id"], ["change_type", *ADDRESS_VALUES])
+    versions = versioned_addresses(addresses).distinct().unionByName(counting)
+    following = F.lead("changed_at").over(Window.partitionBy("id_bano").orderBy(F.asc_nulls_first("changed_at")))
+    present = F.coalesce(F.col("change_type") != F.lit("D"), F.lit(True))
+    return versions.withColumn("valid_to", following).filter(present).select(*ADDRESS_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to")
+
+
+ADDRESS_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT id_bano, NULL AS change_type, NULL::TIMESTAMP AS changed_at, NULL::BIGINT AS change_id,
+         numero_voie, nom_voie, code_postal, nom_commune, code_source_bano, latitude, longitude FROM addresses
+  UNION ALL
+  SELECT DISTINCT id_bano, change_type, changed_at, change_id,
+         numero_voie, nom_voie, code_postal, nom_commune, code_source_bano, latitude, longitude FROM address_changes),
+c AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id_bano, changed_at ORDER BY change_id DESC) = 1),
+h AS (SELECT *, lead(changed_at) OVER (PARTITION BY id_bano ORDER BY changed_at NULLS FIRST) AS valid_to FROM c)
+SELECT id_bano, numero_voie, nom_voie, code_postal, nom_commune, code_source_bano, latitude, longitude, changed_at AS valid_from, valid_to
+FROM h WHERE coalesce(change_type, '') <> 'D'
+"""
+
+
+def _full_postcode(postcode: str) -> Column:
+    """A postcode with the leading zero that four-digit ones have lost."""
+    return F.when(F.col(postcode).rlike(r"^[0-9]{4}\z"), F.concat(F.lit("0"), F.col(postcode))).otherwise(F.col(postcode))
+
+
+def order_geocoding(orders: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every current order (orderid, zipcode, city) with the addresses of its department and commune and their mean position.
+
+    Addresses are reduced to one row per commune before the join, so a large
+    city multiplies no rows.
+    """
+    lat, lon, usable = _coordinates()
+    per_id = addresses.select("id_bano", "code_postal", "nom_commune", "latitude", "longitude").distinct()
+    place = [department_code(_full_postcode("code_postal")).alias("department"), trim_upper("nom_commune").alias("commune")]
+    # Summed as decimals, so that a mean does not depend on the order in which tasks end.
+    mean = lambda degrees: F.try_divide(F.sum(F.when(usable, degrees.cast("decimal(28,12)"))).cast("double"), F.count(F.when(usable, 1)))
+    communes = per_id.groupBy(*place).agg(F.count(F.lit(1)).alias("addresses"), mean(lat).alias("lat"), mean(lon).alias("lon"))
+    placed = orders.select("orderid", department_code(_full_postcode("zipcode")).alias("department"), trim_upper("city").alias("commune"))
+    found = join_dimension(placed, communes, ["department", "commune"], "left")
+    return found.select("orderid", "department", F.coalesce("addresses", F.lit(0)).cast("bigint").alias("addresses"), "lat", "lon")
+
+
+_MEAN_SQL = "CAST(sum(TRY_CAST(trim({c}) AS DECIMAL(28,12))) FILTER (WHERE " + _USABLE_SQL + ") AS DOUBLE) / count(*) FILTER (WHERE " + _USABLE_SQL + ")"
+_DEPARTMENT_SQL = "substr(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}') THEN '0' || {c} ELSE {c} END, 1, 2)"
+ORDER_GEOCODING_SQL = f"""
+WITH c AS (
+  SELECT {_DEPARTMENT_SQL.format(c='code_postal')} AS department, upper(trim(nom_commune)) AS commune, count(*) AS addresses,
+         {_MEAN_SQL.replace('{c}', 'latitude')} AS lat, {_MEAN_SQL.replace('{c}', 'longitude')} AS lon
+  FROM (SELECT DISTINCT * FROM addresses) GROUP BY 1, 2),
+o AS (SELECT orderid, {_DEPARTMENT_SQL.format(c='zipcode')} AS department, upper(trim(city)) AS commune FROM (
+        SELECT *, row_number() OVER (PARTITION BY orderid ORDER BY extracted_at DESC) AS rn FROM shop_orders) WHERE rn = 1)
+SELECT o.orderid, o.department, CAST(coalesce(c.addresses, 0) AS BIGINT) AS addresses, c.lat, c.lon
+FROM o LEFT JOIN c ON o.department = c.department AND o.commune = c.commune
+"""
+
+
 # Landing, CSV round trip and partitioned export return the dump unchanged (plus the department).
 ADDRESS_LANDING_SQL = "SELECT * FROM addresses"
 ADDRESS_CSV_ROUNDTRIP_SQL = "SELECT * FROM addresses"
