@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comptoir.llm import exact_duplicates, license_scans, near_duplicates, packing, ppm_scoring, quality_rules, secret_scans, sentencepiece_coding, url_filters, warc_archives
@@ -14,7 +14,11 @@ from comptoir.sources.tables import read_table
 
 # Hosts and sections to crawl and to leave out.
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
-HELD_OUT = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+
+
+def held_out() -> Column:
+    """True for the documents that scoring models are not trained on: one in seven, by a hash of the id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -57,8 +61,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of each document under models of those that are not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scores = ppm_scoring.score_texts(docs, docs.filter(~HELD_OUT))
-    return scores.select("doc_id", HELD_OUT.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    scores = ppm_scoring.score_texts(docs, docs.filter(~held_out()))
+    return scores.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
