@@ -13,10 +13,12 @@ duplicates when the weighted Jaccard similarity of these sets is 0.8 or more.
    texts draw the same one with a probability equal to their similarity.
    Samples are grouped into bands; texts that agree on a band are candidates.
 3. Verification. In each bucket of a band, all texts are compared with one of
-   them: the one with most exact copies, which edited copies usually stem from.
-   Texts that this leaves apart are compared with further members, another one
-   for every band and round. That takes a few comparisons per text, not one
-   per pair. Similarities are computed from the whole texts.
+   them: first the one with most exact copies, which edited copies usually stem
+   from, then the shortest, to which texts that share a long passage are closest,
+   then any other. A text that all have met leaves the bucket, and a bucket whose
+   texts are all in one class is done. Rounds go on until one links nothing new.
+   That takes a few comparisons per text, not one per pair. Similarities are
+   computed from the whole texts.
 4. Links join texts into classes. Copies of a text are one node throughout.
 """
 
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +41,6 @@ from comptoir.operators.joins import checked_broadcast
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 12, 4
-# Rounds in which texts still apart from their bucket are compared with another member.
-MORE_ROUNDS = 2
 # Share of all documents from which a shingle counts as frequent and weighs less.
 FREQUENT = 0.005
 BUCKETS = 2**19
@@ -134,7 +135,7 @@ def sample(hashes: np.ndarray, weight: np.ndarray, starts: np.ndarray, samples:
 
 
 def text_bands(texts: DataFrame, frequent) -> DataFrame:
-    """(text_key, copies, bands): per text one number per band; equal numbers make two texts candidates."""
+    """(text_key, copies, size, bands): per text its distinct shingles and one number per band; equal numbers make two texts candidates."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def signed(keys: list, copies: list, sets: list) -> pa.RecordBatch:
@@ -147,7 +148,8 @@ def text_bands(texts: DataFrame, frequent) -> DataFrame:
                 bands ^= bands >> np.uint64(32)
             flat = pa.array(bands.view(np.int64).reshape(-1))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), flat)
-            return pa.record_batch([pa.array(keys), pa.array(copies), lists], names=["text_key", "copies", "bands"])
+            sizes = pa.array([len(h) for h, _ in sets])
+            return pa.record_batch([pa.array(keys), pa.array(copies), sizes, lists], names=["text_key", "copies", "size", "bands"])
 
         keys, copies, sets, size = [], [], [], 0
         for batch in batches:
@@ -162,7 +164,7 @@ def text_bands(texts: DataFrame, frequent) -> DataFrame:
         if keys:
             yield signed(keys, copies, sets)
 
-    return texts.select("text_key", "copies", "text").mapInArrow(sign, "text_key string, copies long, bands array<long>")
+    return texts.select("text_key", "copies", "text").mapInArrow(sign, "text_key string, copies long, size long, bands array<long>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
@@ -192,27 +194,25 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
     return similar
 
 
-def near_duplicate_links(texts: DataFrame, frequent) -> DataFrame:
-    """(a, b): links between near-duplicate texts of (text_key, text, copies), enough to connect their classes."""
-    members = stored(text_bands(texts, frequent).select("text_key", "copies", F.posexplode("bands").alias("band", "bucket")), "band-members")
-
-    def candidates(members: DataFrame, order) -> DataFrame:
-        """Every member of a bucket with the bucket's first in ``order``, unless both are known to be in one class."""
-        label = F.col("label") if "label" in members.columns else F.col("text_key")
-        chosen = members.groupBy("band", "bucket").agg(F.max(F.struct(order.alias("order"), F.col("text_key").alias("b"), label.alias("b_label"))).alias("first"), F.count(F.lit(1)).alias("n"))
-        chosen = stored(chosen.filter("n > 1").select("band", "bucket", "first.b", "first.b_label"), "bucket-firsts")
-        apart = members.join(chosen, ["band", "bucket"]).filter(label != F.col("b_label"))
-        return apart.select(F.col("text_key").alias("a"), "b").distinct()
-
-    links = similar_pairs(candidates(members, F.struct("copies", F.xxhash64("text_key"))), texts, frequent)
-    for number in range(1, MORE_ROUNDS + 1):
-        # A text linked to a first member takes its key as label; texts with one label are in one class.
-        labels = links.select(F.col("a").alias("text_key"), F.col("b").alias("label")).unionByName(links.select(F.col("b").alias("text_key"), F.col("b").alias("label")))
-        labels = stored(labels.groupBy("text_key").agg(F.max("label").alias("label")), "labels")
-        labelled = members.join(labels, "text_key", "left").withColumn("label", F.coalesce("label", "text_key"))
-        more = similar_pairs(candidates(labelled, F.xxhash64("text_key", "band", F.lit(number))), texts, frequent)
-        links = stored(links.unionByName(more), "links")
-    return links
+def near_duplicate_classes(texts: DataFrame, frequent) -> DataFrame:
+    """(text_key, component): the class of each text of (text_key, text, copies) that has a near duplicate."""
+    members = stored(text_bands(texts, frequent).select("text_key", "copies", "size", F.posexplode("bands").alias("band", "bucket")), "band-members")
+    members = members.withColumn("label", F.col("text_key"))
+    links = classes = None
+    for number in count():
+        order = [F.struct("copies", F.xxhash64("text_key")), F.struct(-F.col("size"), F.xxhash64("text_key"))][number] if number < 2 else F.xxhash64("text_key", "band", F.lit(number))
+        first = F.max(F.struct(order.alias("order"), F.col("text_key").alias("b"), F.col("label").alias("b_label"))).alias("first")
+        buckets = members.groupBy("band", "bucket").agg(first, F.min("label").alias("low"), F.max("label").alias("high"))
+        buckets = stored(buckets.filter("low != high").select("band", "bucket", "first.b", "first.b_label"), "open-buckets")
+        met = members.join(buckets, ["band", "bucket"]).filter("text_key != b")
+        new = similar_pairs(met.filter("label != b_label").select(F.col("text_key").alias("a"), "b").distinct(), texts, frequent)
+        if number > 1 and new.isEmpty():
+            return classes
+        links = new if links is None else links.unionByName(new)
+        ends = links.select(F.explode(F.array("a", "b")).alias("text_key"), F.col("b").alias("key"))
+        classes = stored(connected_components(ends.select("text_key"), ends, "text_key"), "linked-texts")
+        labelled = met.drop("label", "b", "b_label").join(classes, "text_key", "left")
+        members = stored(labelled.withColumn("label", F.coalesce("component", "text_key")).drop("component"), "open-members")
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,10 +230,9 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = keyed.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first"))
     texts = stored(copies, "distinct-texts")
     frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
-    links = near_duplicate_links(texts, frequent)
-    ends = links.select(F.col("a").alias("node"), F.col("b").alias("key")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("key")))
-    classes = connected_components(texts.select("text_key"), ends.withColumnRenamed("node", "text_key"), "text_key")
-    named = stored(texts.select("text_key", "first", "copies").join(classes, "text_key"), "text-classes")
+    classes = near_duplicate_classes(texts, frequent)
+    named = texts.select("text_key", "first", "copies").join(classes, "text_key", "left")
+    named = stored(named.withColumn("component", F.coalesce("component", "text_key")), "text-classes")
     discard(texts)
     sizes = stored(named.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size")), "class-sizes")
     of_text = stored(named.join(sizes, "component").select("text_key", "class_id", "class_size"), "class-of-text")
