@@ -190,29 +190,31 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
             yield pa.record_batch(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     similar = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string"), "links")
-    discard(whole)
+    discard(whole, pairs)
     return similar
 
 
 def near_duplicate_classes(texts: DataFrame, frequent) -> DataFrame:
     """(text_key, component): the class of each text of (text_key, text, copies) that has a near duplicate."""
     members = stored(text_bands(texts, frequent).select("text_key", "copies", "size", F.posexplode("bands").alias("band", "bucket")), "band-members")
-    members = members.withColumn("label", F.col("text_key"))
     links = classes = None
     for number in count():
         order = [F.struct("copies", F.xxhash64("text_key")), F.struct(-F.col("size"), F.xxhash64("text_key"))][number] if number < 2 else F.xxhash64("text_key", "band", F.lit(number))
+        labelled = members if classes is not None else members.withColumn("label", F.col("text_key"))
         first = F.max(F.struct(order.alias("order"), F.col("text_key").alias("b"), F.col("label").alias("b_label"))).alias("first")
-        buckets = members.groupBy("band", "bucket").agg(first, F.min("label").alias("low"), F.max("label").alias("high"))
+        buckets = labelled.groupBy("band", "bucket").agg(first, F.min("label").alias("low"), F.max("label").alias("high"))
         buckets = stored(buckets.filter("low != high").select("band", "bucket", "first.b", "first.b_label"), "open-buckets")
-        met = members.join(buckets, ["band", "bucket"]).filter("text_key != b")
+        met = labelled.join(buckets, ["band", "bucket"]).filter("text_key != b")
         new = similar_pairs(met.filter("label != b_label").select(F.col("text_key").alias("a"), "b").distinct(), texts, frequent)
         if number > 1 and new.isEmpty():
             return classes
         links = new if links is None else links.unionByName(new)
         ends = links.select(F.explode(F.array("a", "b")).alias("text_key"), F.col("b").alias("key"))
         classes = stored(connected_components(ends.select("text_key"), ends, "text_key"), "linked-texts")
-        labelled = met.drop("label", "b", "b_label").join(classes, "text_key", "left")
-        members = stored(labelled.withColumn("label", F.coalesce("component", "text_key")).drop("component"), "open-members")
+        left = met.drop("label", "b", "b_label").join(classes, "text_key", "left")
+        left = stored(left.withColumn("label", F.coalesce("component", "text_key")).drop("component"), "open-members")
+        discard(members, buckets)
+        members = left
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
