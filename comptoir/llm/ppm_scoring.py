@@ -1,19 +1,18 @@
 """Log probability of texts under a byte model and a word model learned from the corpus.
 
-The byte model predicts by partial matching. A trie of byte contexts, up to
-``DEPTH`` bytes long, holds what followed each context in the training texts.
-The longest context in the trie predicts the next byte from its counts. For a
-byte that never followed there it charges an escape, as often as the context
-met new bytes, and asks the next shorter context, from whose prediction the
-bytes seen in the longer one are excluded; at the end all byte values are alike.
-
-Per length the trie holds the most frequent contexts, ``CONTEXTS`` at most, so
-its size (about 100 MB) does not depend on the corpus and every executor can
-hold it. It is learned level by level, each in one pass over all training texts.
+The byte model predicts by partial matching. It knows every context of up to
+``DEPTH`` bytes in the training texts and what followed it. The longest known
+context predicts the next byte from its counts. For a byte that never followed
+there it charges an escape, as often as the context met new bytes, and asks the
+next shorter context, from whose prediction the bytes seen in the longer one are
+excluded; at the end all byte values are alike.
 
 The word model is the plain one that scores are compared with: add-one
-smoothed word frequencies. Its vocabulary grows with the corpus. The most
-frequent words are looked up in memory, and all others are joined by a shuffle.
+smoothed word frequencies.
+
+Both models grow with the corpus and are kept as written tables. The most
+frequent words and runs of bytes are looked up in memory, and all others are
+joined by a shuffle, so memory limits change no score.
 """
 
 from __future__ import annotations
@@ -21,23 +20,26 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.llm.support import stored
 
-# Longest context in bytes, and most contexts of one length.
-DEPTH, CONTEXTS = 5, 20_000
+# Longest context in bytes. A run is a context and the byte after it, as a number whose last byte is the latest.
+DEPTH = 5
 # Ends every text and stands before it; no UTF-8 text holds this byte.
 END = 0xFF
 # Most frequent words that every task looks up in memory; the rest is joined.
 FREQUENT_WORDS = 200_000
+# Most frequent runs that every task looks up in memory, in a table of SLOTS entries (50 MB); the rest is joined.
+FREQUENT_RUNS, SLOTS, PROBES = 2_500_000, 2**22, 4
 # Distinct words that a counting task holds before it passes them on.
 HELD_WORDS = 500_000
+# Runs that a counting task holds before it adds them up, and distinct ones before it passes them on.
+HELD_RUNS = 3_000_000
 # Texts are read in slices of about this many bytes.
 SLICE_BYTES = 4_000_000
 
@@ -55,97 +57,124 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         yield first, part
 
 
-@dataclass
-class Trie:
-    """Contexts by length, numbered from 1; 0 stands for contexts that the trie lacks.
+def byte_runs(texts: list[bytes]) -> np.ndarray:
+    """The run that ends with each byte of the texts and with their ends; what lies before a text is all ``END``."""
+    data = np.frombuffer(b"\xff" + b"\xff".join(texts) + b"\xff", dtype=np.uint8)
+    before, runs = data[:-1], data[1:].astype(np.int64)
+    at = before
+    for distance in range(1, DEPTH + 1):
+        runs |= at.astype(np.int64) << (8 * distance)
+        earlier = np.full(len(before), END, dtype=np.uint8)
+        earlier[distance:] = before[:-distance]
+        at = np.where(at == END, at, earlier)
+    return runs
 
-    ``longer[n][c * 256 + b]`` is the context of n + 2 bytes made of context c
-    and byte b, ``chances[n][c * 256 + b]`` the log10 probability of b after c.
-    """
 
-    longer: list[np.ndarray] = field(default_factory=list)
-    chances: list[np.ndarray] = field(default_factory=list)
-
-    def paths(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Per context length, c * 256 + b of every byte b of the texts and their ends, c being its context."""
-        data = np.frombuffer(b"\xff" + b"\xff".join(texts) + b"\xff", dtype=np.uint8).astype(np.int64)
-        before, after = data[:-1], data[1:]
-        contexts = before + 1
-        paths = [contexts * 256 + after]
-        for longer in self.longer:
-            # The context before the last byte, lengthened by it; none reaches back beyond the text's start.
-            contexts = np.concatenate([[0], longer[paths[-1][:-1]]])
-            paths.append(contexts * 256 + after)
-        return paths
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        paths = self.paths(texts)
-        values = self.chances[0][paths[0]]
-        for chances, path in zip(self.chances[1:], paths[1:], strict=False):
-            values = np.where(path >= 256, chances[path], values)
-        return np.add.reduceat(values, np.cumsum([0] + [len(t) + 1 for t in texts[:-1]]), dtype=np.float64)
-
-
-def chances(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probability of every byte (column) in every context (row), given counts and the next shorter contexts' chances.
-
-    A context that saw n bytes, d of them different, escapes with d / (n + d).
-    """
-    seen = counts > 0
-    different, total = seen.sum(axis=1, keepdims=True), counts.sum(axis=1, keepdims=True)
-    rest = np.where(seen, 0, shorter)
-    escape = np.where(total > 0, different / np.maximum(total + different, 1), 1.0)
-    return np.where(seen, counts / np.maximum(total + different, 1), escape * rest / rest.sum(axis=1, keepdims=True))
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of all parts and the sums of their counts."""
+    runs, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(runs, kind="stable")
+    runs = runs[order]
+    first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+    return runs[first], np.add.reduceat(counts[order], first)
 
 
-def count_paths(texts: DataFrame, trie: Trie) -> np.ndarray:
-    """How often each byte followed each of the trie's longest contexts, over column ``text``."""
-    size = 257 * 256 if not trie.longer else (int(trie.longer[-1].max()) + 1) * 256
-    shared = texts.sparkSession.sparkContext.broadcast(trie.longer)
+def count_runs(texts: DataFrame) -> DataFrame:
+    """(run, n) of all runs in column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, contexts = np.zeros(size, dtype=np.int64), Trie(shared.value)
+        parts = []
         for batch in batches:
             for _, part in _slices(batch.column(0)):
-                counts += np.bincount(contexts.paths(part)[-1], minlength=size)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], names=["path", "n"])
-
-    # One row at most for each context and byte value.
-    found = texts.select("text").mapInArrow(count, "path long, n long").groupBy("path").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size, dtype=np.int64)
-    counts[found["path"].to_numpy()] = found["n"].to_numpy()
-    counts[:256] = 0
-    return counts
-
-
-def learn_trie(texts: DataFrame, depth: int = DEPTH, contexts: int = CONTEXTS) -> Trie:
-    """The byte model of column ``text``; without any text all bytes are alike."""
-    trie, least, suffixes, shorter = Trie(), 0, None, None
-    for length in range(1, depth + 1):
-        counts = count_paths(texts, trie).reshape(-1, 256)
-        if length == 1:
-            any_context = chances(counts.sum(axis=0, keepdims=True), np.full((1, 256), 1 / 256))
-            known = chances(counts, np.broadcast_to(any_context, counts.shape))
-        else:
-            known = chances(counts, shorter[suffixes])
-        trie.chances.append(np.log10(known).astype(np.float32).reshape(-1))
-        if length == depth:
+                parts.append(np.unique(byte_runs(part), return_counts=True))
+                if sum(len(runs) for runs, _ in parts) > HELD_RUNS:
+                    parts = [_added_up(parts)]
+                    if len(parts[0][0]) > HELD_RUNS // 2:
+                        yield pa.record_batch(list(map(pa.array, parts.pop())), names=["run", "n"])
+        if parts:
+            yield pa.record_batch(list(map(pa.array, _added_up(parts))), names=["run", "n"])
+
+    return texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def run_chances(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(run, log_chance): log10 probability of the last byte of each ``wanted`` run after the bytes before it.
+
+    ``counts`` has (run, n) of the training texts. A context that saw n bytes,
+    d of them different, escapes with d / (n + d). No context is followed by
+    more than 256 bytes, so no key of these joins is frequent.
+    """
+    listed = counts.select("run", "n", F.lit(False).alias("wanted")).unionByName(wanted.select("run", F.lit(0).cast("long").alias("n"), F.lit(True).alias("wanted")))
+    listed = stored(listed.groupBy("run").agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted")), "listed-runs")
+    known = None
+    for length in range(DEPTH + 1):
+        ending = lambda n: F.col("run").bitwiseAND(F.lit(256**n - 1))
+        runs = listed if length == DEPTH else listed.groupBy(ending(length + 1).alias("run")).agg(F.sum("n").alias("n"))
+        runs = runs.withColumn("shorter", F.lit(1 / 256)) if known is None else runs.withColumn("ending", ending(length)).join(known, "ending")
+        context = Window.partitionBy(F.shiftright("run", 8))
+        seen = F.col("n") > 0
+        runs = runs.select(
+            "*",
+            F.sum("n").over(context).alias("total"),
+            F.sum(seen.cast("long")).over(context).alias("different"),
+            F.sum(F.when(seen, F.col("shorter")).otherwise(0.0)).over(context).alias("excluded"),
+        )
+        both = F.col("total") + F.col("different")
+        # A context that reaches beyond the text's start says the same as the next shorter one, which then charges the escape.
+        beyond = F.shiftright("run", 8 * (length - 1)) == 256 * END + END if length > 1 else F.lit(False)
+        escaped = F.when((F.col("total") == 0) | beyond, F.col("shorter")).otherwise(F.col("different") / both * F.col("shorter") / (1 - F.col("excluded")))
+        chance = F.when(seen, F.col("n") / both).otherwise(escaped)
+        if length < DEPTH:
+            known = runs.select(F.col("run").alias("ending"), chance.alias("shorter"))
+    return runs.filter("wanted").select("run", F.log10(chance).alias("log_chance"))
+
+
+def _slots(runs: np.ndarray) -> np.ndarray:
+    return ((runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % SLOTS
+
+
+def run_table(runs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash table of runs, the first ones preferred where slots are short; -1 marks a free slot."""
+    keys, kept = np.full(SLOTS, -1, dtype=np.int64), np.zeros(SLOTS, dtype=np.float32)
+    for probe in range(PROBES):
+        slots = (_slots(runs) + probe) % SLOTS
+        free = np.flatnonzero(keys[slots] == -1)
+        placed = free[np.unique(slots[free], return_index=True)[1]]
+        keys[slots[placed]], kept[slots[placed]] = runs[placed], values[placed]
+        left = np.ones(len(runs), dtype=bool)
+        left[placed] = False
+        runs, values = runs[left], values[left]
+    return keys, kept
+
+
+def looked_up(table: tuple[np.ndarray, np.ndarray], runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each run, 0 for those that the table lacks, and the positions of these."""
+    keys, kept = table
+    slots = _slots(runs)
+    found = keys[slots] == runs
+    values, missing = np.where(found, kept[slots], np.float32(0)), np.flatnonzero(~found)
+    for probe in range(1, PROBES):
+        slots = (_slots(runs[missing]) + probe) % SLOTS
+        found = keys[slots] == runs[missing]
+        values[missing[found]] = kept[slots[found]]
+        missing = missing[~found]
+    return values, missing
+
+
+def frequent_runs(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """``run_table`` with the log10 probabilities of the most frequent runs of (run, n), ``FREQUENT_RUNS`` at most."""
+    rank = F.floor(8 * F.log2("n"))
+    bar, size = 0, 0
+    for r in sorted(counts.groupBy(rank.alias("rank")).count().collect(), reverse=True):
+        size += r["count"]
+        if size > FREQUENT_RUNS:
+            bar = r["rank"] + 1
             break
-        # Longer contexts are kept if frequent. The bar never falls with the length, so that all their parts are there too.
-        followed = counts.copy()
-        followed[:, END] = 0
-        ranked = np.sort(followed[followed > 0])[::-1]
-        least = max(least, int(ranked[contexts]) if len(ranked) > contexts else 0)
-        chosen = np.flatnonzero(followed.reshape(-1) > least)
-        longer = np.zeros(counts.size, dtype=np.uint16)
-        longer[chosen] = np.arange(1, len(chosen) + 1)
-        ends = chosen % 256
-        of_chosen = ends + 1 if length == 1 else trie.longer[-1][suffixes[chosen // 256] * 256 + ends]
-        suffixes, shorter = np.concatenate([[0], of_chosen.astype(np.int64)]), known
-        trie.longer.append(longer)
-    return trie
+    context = Window.partitionBy(F.shiftright("run", 8))
+    chance = F.col("n") / (F.sum("n").over(context) + F.count(F.lit(1)).over(context))
+    found = counts.select("run", "n", F.log10(chance).cast("float").alias("log_chance")).filter(rank >= bar).toArrow()
+    order = np.argsort(-found["n"].to_numpy(), kind="stable")
+    return run_table(found["run"].to_numpy()[order], found["log_chance"].to_numpy()[order])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -184,12 +213,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     n_words, train_tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     logs = dict(zip(frequent["word"].to_pylist(), np.log10(frequent["n"].to_numpy() + 1).tolist(), strict=True))
-    model = spark.sparkContext.broadcast((learn_trie(texts), logs))
+    runs = stored(count_runs(texts), "run-counts")
+    model = spark.sparkContext.broadcast((frequent_runs(runs), logs))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, logs = model.value
-        names = ["row_id", "doc_id", "n_tokens", "n_frequent", "sum_frequent", "rare", "score"]
+        table, logs = model.value
+        names = ["row_id", "doc_id", "n_tokens", "n_frequent", "sum_frequent", "rare", "score_frequent", "rare_runs"]
         for batch in batches:
             for first, texts in _slices(batch.column(2)):
                 tokens, known, sums, rare = [], [], [], []
@@ -201,20 +231,29 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                     known.append(len(found) - len(rare[-1]))
                     sums.append(math.fsum(filter(None, values)))
                 ids = [c.slice(first, len(texts)) for c in batch.columns[:2]]
-                yield pa.record_batch([*ids, pa.array(tokens), pa.array(known), pa.array(sums), pa.array(rare, pa.list_(pa.binary())), pa.array(trie.scores(texts))], names=names)
+                found = byte_runs(texts)
+                values, missing = looked_up(table, found)
+                starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+                scores = np.add.reduceat(values, starts[:-1], dtype=np.float64)
+                rare_runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(missing, starts).astype(np.int32)), pa.array(found[missing]))
+                yield pa.record_batch([*ids, pa.array(tokens), pa.array(known), pa.array(sums), pa.array(rare, pa.list_(pa.binary())), pa.array(scores), rare_runs], names=names)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = f"row_id long, doc_id {kind}, n_tokens long, n_frequent long, sum_frequent double, rare array<binary>, score double"
+    schema = f"row_id long, doc_id {kind}, n_tokens long, n_frequent long, sum_frequent double, rare array<binary>, score_frequent double, rare_runs array<long>"
     scored = stored(rows.mapInArrow(score, schema), "partial-scores")
     rare = scored.select("row_id", F.explode("rare").alias("word")).groupBy("row_id", "word").agg(F.count(F.lit(1)).alias("times"))
     sums = rare.join(words, "word").groupBy("row_id").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("sum_rare"))
+    rare_runs = scored.select("row_id", F.explode("rare_runs").alias("run")).groupBy("row_id", "run").agg(F.count(F.lit(1)).alias("times"))
+    rare_runs = stored(rare_runs, "rare-runs")
+    run_sums = rare_runs.join(stored(run_chances(runs, rare_runs.select("run").distinct()), "run-chances"), "run")
+    run_sums = run_sums.groupBy("row_id").agg(F.sum(F.col("times") * F.col("log_chance")).alias("score_rare"))
     smallest = math.log10(train_tokens + n_words + 1)
     none = F.lit(0)
-    return scored.join(sums, "row_id", "left").select(
+    return scored.join(sums, "row_id", "left").join(run_sums, "row_id", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", none)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("sum_frequent") + F.coalesce("sum_rare", none) - F.col("n_tokens") * smallest).alias("base_score"),
-        "score",
+        (F.col("score_frequent") + F.coalesce("score_rare", F.lit(0.0))).alias("score"),
     )
