@@ -23,9 +23,9 @@ from comptoir.llm.support import WORD_GAP, let, stored
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
 MIN_WORDS = 50
-# Rules are made to spare good documents. That expectation counts like this many times the good documents seen, so
-# that one bad vote is not outweighed by rules that look at other faults.
-SPARING = 10
+# Rules are made to spare good documents: each starts with this many good votes on good documents and one bad vote,
+# which the votes of a corpus soon outweigh.
+SPARING = 9
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -109,8 +109,8 @@ def votes(traits: Column) -> Column:
 def _rates(patterns: list[tuple[list[int], int]], rounds: int) -> tuple[float, list[tuple[float, float]]]:
     """Log odds of a good document, and per rule the log odds that its bad and its good vote add."""
     rules = range(len(patterns[0][0]) if patterns else 0)
-    # At first any bad vote makes a document bad, which ties good and bad to the rules' own sense of them.
-    belief = [0.05 if BAD in v else 0.95 for v, _ in patterns]
+    # At first the share of good votes counts, which ties good and bad to the rules' own sense of them.
+    belief = [(v.count(GOOD) + 1) / (v.count(GOOD) + v.count(BAD) + 2) for v, _ in patterns]
     prior, weights = 0.0, [(0.0, 0.0)] * len(rules)
     for _ in range(rounds):
         good = sum(b * n for b, (_, n) in zip(belief, patterns, strict=True))
@@ -119,7 +119,7 @@ def _rates(patterns: list[tuple[list[int], int]], rounds: int) -> tuple[float, l
         weights = []
         for r in rules:
             seen = {(v, y): 1.0 for v in (GOOD, BAD) for y in (0, 1)}
-            seen[GOOD, 1] += SPARING * good
+            seen[GOOD, 1] = SPARING
             for b, (vote, n) in zip(belief, patterns, strict=True):
                 if vote[r] != ABSTAIN:
                     seen[vote[r], 1] += b * n
