@@ -8,7 +8,21 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comptoir.llm import exact_duplicates, license_scans, near_duplicates, packing, ppm_scoring, quality_rules, secret_scans, sentencepiece_coding, url_filters, warc_archives
+from comptoir.llm import (
+    collocations,
+    exact_duplicates,
+    license_scans,
+    near_duplicates,
+    packing,
+    ppm_scoring,
+    quality_rules,
+    secret_scans,
+    sentencepiece_coding,
+    simhash,
+    url_filters,
+    warc_archives,
+    word_runs,
+)
 from comptoir.session import work_path
 from comptoir.sources.tables import read_table
 
@@ -91,3 +105,28 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traits and verdict of each document."""
     judged = quality_rules.judge_quality(read_table(spark, tables_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Per document its repeated stretches: how many, the one with most periods, and digests of all and of the text without them."""
+    found = word_runs.text_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, and the component of those that close fingerprints link."""
+    found = simhash.fingerprint_components(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collocations of each language."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
