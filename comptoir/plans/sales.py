@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptoir.functions.casts import lenient_bigint, lenient_int, plain_decimal
@@ -54,6 +54,25 @@ def current_orders(orders: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_key(orders, ["orderid"], ["extracted_at"], columns).select("orderid", *columns)
 
 
+def order_bookings(versions: DataFrame) -> DataFrame:
+    """(city, month, booked, taken_back) for order versions (orderid, extracted_at, city, totalprice), none of them twice.
+
+    Each version books its total to its city in the month it was exported, and
+    takes back, in that month, what the version before it had booked.
+    """
+    by_time = Window.partitionBy("orderid").orderBy("extracted_at")
+    amount = F.coalesce(as_decimal("totalprice"), F.lit(0).cast("decimal(38,8)"))
+    known = versions.select("orderid", "extracted_at", "city", amount.alias("amount"))
+    before = F.lag(F.struct("city", "amount")).over(by_time)
+    none = F.lit(0).cast("decimal(38,8)")
+    chained = known.select("city", "amount", F.trunc("extracted_at", "month").alias("month"), before.alias("before"))
+    entries = F.array(
+        F.struct(F.col("city"), F.col("amount").alias("booked"), none.alias("taken_back")),
+        F.when(F.col("before").isNotNull(), F.struct(F.col("before.city"), none.alias("booked"), F.col("before.amount").alias("taken_back"))),
+    )
+    return chained.select("month", F.explode(F.array_compact(entries)).alias("e")).select("e.city", "month", "e.booked", "e.taken_back")
+
+
 def line_amount(units_text: str = "numunits", price_text: str = "totalprice") -> Column:
     """Line amount as an exact decimal: round(units x price, 3) of two plain-decimal texts."""
     return line_amount_from_text(units_text, price_text, LINE_SCALE)

@@ -2,6 +2,7 @@
 
 from comptoir.streaming.jobs import (
     address_change_stream_merge,
+    city_revenue_corrections,
     city_revenue_stream,
     invoice_stream_ingest,
     order_line_stream_dedup,
@@ -10,13 +11,14 @@ from comptoir.streaming.jobs import (
     word_count_stream,
     write_current_orders,
 )
-from comptoir.streaming.sinks import PartialSums, SnapshotMerge, UpdateLog, run_until_caught_up
+from comptoir.streaming.sinks import BucketMerge, PartialSums, UpdateLog, run_until_caught_up
 
 __all__ = [
+    "BucketMerge",
     "PartialSums",
-    "SnapshotMerge",
     "UpdateLog",
     "address_change_stream_merge",
+    "city_revenue_corrections",
     "city_revenue_stream",
     "invoice_stream_ingest",
     "order_line_stream_dedup",

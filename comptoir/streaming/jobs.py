@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from comptoir.functions.casts import lenient_bigint
 from comptoir.functions.time import micros_between, time_bucket
-from comptoir.operators.tokens import word_count
+from comptoir.operators.buckets import DEFAULT_BUCKETS, BucketedTable
 from comptoir.operators.merge import merge_latest
+from comptoir.operators.tokens import word_count
 from comptoir.plans.addresses import change_rows, latest_address_versions, present_addresses, versioned_addresses
-from comptoir.plans.sales import current_orders, line_amount, order_total_units
+from comptoir.plans.sales import current_orders, line_amount, order_bookings, order_total_units
 from comptoir.sources.files import lossless_read_options
 from comptoir.sources.schemas import ADDRESS_CHANGES, ADDRESS_VALUES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
-from comptoir.streaming.sinks import PartialSums, SnapshotMerge, UpdateLog, run_until_caught_up
+from comptoir.streaming.sinks import BucketMerge, PartialSums, UpdateLog, run_until_caught_up
 
 
 def _parquet_stream(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
@@ -181,6 +182,7 @@ def address_change_stream_merge(
     table: str,
     checkpoint: str,
     files_per_trigger: int = 1,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Apply a streamed address change feed to the dump; returns the current address table.
 
@@ -195,7 +197,7 @@ def address_change_stream_merge(
         )
 
     # The table starts as one row per address id (copies in the dump collapse here, once).
-    sink = SnapshotMerge(table, merge, initial=latest_address_versions(versioned_addresses(addresses)))
+    sink = BucketMerge(BucketedTable(table, ["id_bano"], buckets), merge, initial=latest_address_versions(versioned_addresses(addresses)))
     sink.prepare(spark)
     changes = _parquet_stream(spark, source, ADDRESS_CHANGES, files_per_trigger)
     run_until_caught_up(changes.writeStream.foreachBatch(sink), checkpoint)
@@ -203,15 +205,68 @@ def address_change_stream_merge(
 
 
 def orders_upsert_stream(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Upsert order exports landing as files into a table keyed by order id, the latest export winning."""
+    """Upsert order exports landing as files into a table keyed by order id, the latest export winning.
+
+    Each micro-batch rewrites only the buckets of ``table`` that hold its orders.
+    """
 
     def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         columns = [c for c in ORDERS.fieldNames() if c != "orderid"]
         return merge_latest(current, batch, ["orderid"], ["extracted_at"], columns).select(*ORDERS.fieldNames())
 
-    sink = SnapshotMerge(table, merge)
+    sink = BucketMerge(BucketedTable(table, ["orderid"], buckets), merge)
     exports = _parquet_stream(spark, landing, ORDERS, files_per_trigger)
     run_until_caught_up(exports.writeStream.foreachBatch(sink), checkpoint)
     return sink.current(spark)
+
+
+def city_revenue_corrections(
+    spark: SparkSession,
+    source: str,
+    versions: str,
+    state: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Revenue booked and taken back per city and month while order exports stream in.
+
+    A corrected order takes its old amount back from its old city (see
+    ``order_bookings``). Exports may come late, twice and in any order, so a
+    new version can change what later ones take back. ``versions`` therefore
+    keeps every version seen. Each micro-batch adds its own, which rewrites
+    only the buckets of its orders, and logs the difference between the
+    bookings of these orders after and before. The sums of all differences are
+    the totals; months and cities whose bookings have all been undone drop out.
+    """
+    columns = ["orderid", "extracted_at", "city", "totalprice"]
+    table = BucketedTable(versions, ["orderid"], buckets)
+    totals = PartialSums(state, ["city", "month"], lambda differences: differences)
+
+    def with_new(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        rows = batch if current is None else current.select(*columns).unionByName(batch)
+        return rows.dropDuplicates(["orderid", "extracted_at"])
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = table.merge(batch, batch_id, with_new)
+            if not touched:
+                return
+            signed = []
+            for sign, before in ((1, batch_id + 1), (-1, batch_id)):
+                rows = table.read(spark, before, touched)
+                if rows is not None:
+                    booked = order_bookings(rows.join(batch.select("orderid").distinct(), "orderid", "left_semi"))
+                    signed.append(booked.select("city", "month", *(F.col(c) * sign for c in ("booked", "taken_back")), F.lit(sign)).toDF("city", "month", "booked", "taken_back", "entries"))
+            changes = signed[0] if len(signed) == 1 else signed[0].unionByName(signed[1])
+            sums = [F.sum(c).cast(kind).alias(c) for c, kind in (("booked", "decimal(38,8)"), ("taken_back", "decimal(38,8)"), ("entries", "long"))]
+            totals(changes.groupBy("city", "month").agg(*sums), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(_parquet_stream(spark, source, ORDERS, files_per_trigger).writeStream.foreachBatch(each_batch), checkpoint)
+    current = totals.current(spark).filter("entries > 0")
+    return current.select("city", "month", F.col("booked").cast("double").alias("booked"), F.col("taken_back").cast("double").alias("taken_back"))

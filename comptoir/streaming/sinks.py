@@ -1,6 +1,6 @@
 """Exactly-once sinks for streaming jobs, built on ``foreachBatch``.
 
-Structured Streaming may replay the last micro-batch after a restart. Both
+Structured Streaming may replay the last micro-batch after a restart. The
 sinks here write each micro-batch to a location derived from its batch id and
 replace it on replay, so a replay rewrites the same data instead of adding it
 twice.
@@ -11,9 +11,8 @@ twice.
   rows; periodic compaction keeps reads bounded.
 - ``PartialSums`` keeps per-batch partial sums keyed by batch id; totals are
   their sums, so a batch costs only its own rows and a replay rewrites them.
-- ``SnapshotMerge`` folds each micro-batch into a keyed table kept as Parquet
-  snapshots (``comptoir.operators.merge``): snapshot n + 1 is always computed
-  from snapshot n, so a replayed batch produces the very same snapshot.
+- ``BucketMerge`` folds each micro-batch into a keyed table split into hash
+  buckets (``comptoir.operators.buckets``) and rewrites only those it touches.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comptoir.operators.buckets import BucketedTable
 from comptoir.operators.merge import commit_snapshot, last_snapshot
 from comptoir.operators.versions import latest_per_key
 
@@ -148,39 +148,29 @@ class PartialSums:
         return self._totals(spark)
 
 
-class SnapshotMerge:
-    """Fold each micro-batch into a keyed snapshot table with ``merge(current, batch) -> table``.
+class BucketMerge:
+    """Fold each micro-batch into a keyed table, ``combine(current, batch) -> rows``, rewriting only the buckets it touches.
 
-    Snapshot 0 holds the table before the stream (``initial``); micro-batch n
-    reads snapshot n and writes snapshot n + 1.
+    ``current`` holds the rows of those buckets. Merge 0 is the table before
+    the stream (``initial``); micro-batch n is merge n + 1, so a replayed batch
+    starts from the same rows and writes the same buckets again.
     """
 
-    def __init__(
-        self,
-        path: str,
-        merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-        initial: DataFrame | None = None,
-    ):
-        self.path = path.rstrip("/")
-        self.merge = merge
+    def __init__(self, table: BucketedTable, combine: Callable[[DataFrame | None, DataFrame], DataFrame], initial: DataFrame | None = None):
+        self.table = table
+        self.combine = combine
         self.initial = initial
 
     def prepare(self, spark: SparkSession) -> None:
-        """Write snapshot 0 from ``initial`` unless the table already has a snapshot."""
-        if self.initial is not None and last_snapshot(spark, self.path) is None:
-            commit_snapshot(spark, self.initial, self.path, 0)
+        """Write the initial table unless there is one already."""
+        if self.initial is not None and 0 not in self.table.commits(spark):
+            self.table.merge(self.initial, 0, lambda current, rows: rows)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = batch_id if self.initial is not None else batch_id - 1
-        current = None
-        if base >= 0 and last_snapshot(spark, self.path) is not None:
-            current = spark.read.parquet(f"{self.path}/snapshot={base}")
-        commit_snapshot(spark, self.merge(current, batch), self.path, base + 1)
+        self.table.merge(batch, batch_id + 1, self.combine)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        number = last_snapshot(spark, self.path)
-        return None if number is None else spark.read.parquet(f"{self.path}/snapshot={number}")
+        return self.table.read(spark)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:

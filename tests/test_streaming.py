@@ -8,14 +8,15 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from comptoir.operators.merge import read_current, upsert_latest
+from comptoir.operators.buckets import BucketedTable
+from comptoir.operators.merge import merge_latest, read_current, upsert_latest
 from comptoir.plans.addresses import merge_address_changes
 from comptoir.plans.text import word_counts
 from comptoir.session import work_path
 from comptoir.sources.schemas import ADDRESS_CHANGES, ADDRESSES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
 from comptoir.sources.sinks import csv_sink
 from comptoir.streaming import jobs as stream_jobs
-from comptoir.streaming.sinks import SnapshotMerge, UpdateLog
+from comptoir.streaming.sinks import BucketMerge, UpdateLog
 
 T0 = dt.datetime(2022, 3, 1, 12, 0, 0)
 
@@ -119,19 +120,49 @@ def test_orders_upsert_stream_with_reapplied_batch(spark):
     assert sorted((r.orderid, r.totalprice) for r in got.collect()) == [(1, 2.0), (2, 5.0)]
 
 
-def test_snapshot_merge_replay_rewrites_the_same_snapshot(spark):
-    run = work_path(spark, "snapshot_replay")
-
-    def merge(current, batch):
-        return batch if current is None else current.unionByName(batch).distinct()
-
-    sink = SnapshotMerge(run, merge)
-    first = spark.createDataFrame([(1,)], "x int")
-    second = spark.createDataFrame([(2,)], "x int")
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
+    table = BucketedTable(work_path(spark, "bucketed"), ["id"], buckets=8)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "id long, n long")
+    combine = lambda current, batch: merge_latest(current, batch, ["id"], ["n"], []).select("id", "n")
+    assert len(table.merge(rows(*((i, 0) for i in range(100))), 0, combine)) == 8
+    assert len(table.merge(rows((3, 1), (3, 2)), 1, combine)) == 1
+    assert len(table.merge(rows((3, 1), (200, 5)), 2, combine)) <= 2
+    folder = table.path.removeprefix("file:")
+    assert len([f for f in os.listdir(f"{folder}/merge=1") if f.startswith("bucket=")]) == 1
+    want = {i: 0 for i in range(100)} | {3: 2, 200: 5}
+    for reader in (table, BucketedTable(table.path, ["id"], buckets=8)):
+        assert {r.id: r.n for r in reader.read(spark).collect()} == want and reader.read(spark).count() == 101
+    assert table.merge(rows(), 3, combine) == []
+
+
+def test_a_repeated_merge_starts_from_the_same_rows(spark):
+    path = work_path(spark, "repeated-merge")
+    add = lambda current, batch: batch if current is None else current.unionByName(batch)
+    first, second = spark.createDataFrame([(1,)], "x int"), spark.createDataFrame([(2,)], "x int")
+    sink = BucketMerge(BucketedTable(path, ["x"], buckets=1), add)
     sink(first, 0)
     sink(second, 1)
     sink(second, 1)
-    assert sorted(r.x for r in sink.current(spark).collect()) == [1, 2]
+    # After a restart the last batch may come once more.
+    again = BucketMerge(BucketedTable(path, ["x"], buckets=1), add)
+    again(second, 1)
+    assert sorted(r.x for r in again.current(spark).collect()) == [1, 2]
+    again(first, 2)
+    assert sorted(r.x for r in again.current(spark).collect()) == [1, 1, 2]
+
+
+def test_corrected_orders_take_their_old_amount_back(spark):
+    run = work_path(spark, "corrections")
+    version = lambda orderid, month, city, total: (orderid, 1, None, T0, city, "IF", "75001", "VI", total, 1, 1, dt.datetime(2022, month, 2))
+    v1, v2, v3 = version(1, 1, "Paris", 10.0), version(1, 2, "paris", 4.5), version(1, 3, None, None)
+    job = lambda: {(r.city, r.month.month): (r.booked, r.taken_back) for r in stream_jobs.city_revenue_corrections(spark, f"{run}/in", f"{run}/versions", f"{run}/state", f"{run}/ckpt").collect()}
+    # The third version comes before the second, so what it took back from the first has to be undone.
+    land(spark.createDataFrame([v1, v3, v3, version(2, 1, "Lille", 0.0)], ORDERS).coalesce(1), f"{run}/in", 0)
+    assert job() == {("Paris", 1): (10.0, 0.0), (None, 3): (0.0, 0.0), ("Paris", 3): (0.0, 10.0), ("Lille", 1): (0.0, 0.0)}
+    land(spark.createDataFrame([v2, v1], ORDERS).coalesce(1), f"{run}/in", 1)
+    assert job() == {("Paris", 1): (10.0, 0.0), ("paris", 2): (4.5, 0.0), ("Paris", 2): (0.0, 10.0), (None, 3): (0.0, 0.0), ("paris", 3): (0.0, 4.5), ("Lille", 1): (0.0, 0.0)}
+    land(spark.createDataFrame([], ORDERS), f"{run}/in", 2)
+    assert len(job()) == 6
 
 
 def test_window_counts_set_late_rows_aside(spark):
