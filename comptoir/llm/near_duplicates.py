@@ -14,36 +14,43 @@ duplicates when the weighted Jaccard similarity of these sets is 0.8 or more.
    Samples are grouped into bands; texts that agree on a band are candidates.
 3. Verification. In each bucket of a band, all texts are compared with one of
    them: first the one with most exact copies, which edited copies usually stem
-   from, then the shortest, to which texts that share a long passage are closest,
-   then any other. A text that all have met leaves the bucket, and a bucket whose
-   texts are all in one class is done. Rounds go on until one links nothing new.
-   That takes a few comparisons per text, not one per pair. Similarities are
+   from, then the shortest, to which texts that share a long passage are closest.
+   That finds nearly all links with a few comparisons per text. Similarities are
    computed from the whole texts.
-4. Links join texts into classes. Copies of a text are one node throughout.
+4. Rare shingles. Texts whose buckets still hold several classes may be similar
+   to each other only. Two texts of similarity 0.8 share one of their rarest
+   shingles, those that make up 0.2 of either text's weight; so each text is filed
+   under these alone, and all pairs of different classes that meet there are
+   compared. A text with more than 0.2 of its own drops out at once, however many
+   others have a passage in common with it.
+5. Links join texts into classes. Copies of a text are one node throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.support import discard, numbered_rows, stored, without_rows
+from comptoir.llm.support import MAX_BROADCAST_ROW_IDS, discard, numbered_rows, stored, without_rows
 from comptoir.operators.graph import connected_components
-from comptoir.operators.joins import checked_broadcast
+from comptoir.operators.joins import checked_broadcast, row_count_at_most
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 12, 4
 # Share of all documents from which a shingle counts as frequent and weighs less.
 FREQUENT = 0.005
-BUCKETS = 2**19
+# Bits of the hash buckets that count shingles: to find the frequent ones, and to order them by rarity.
+COUNT_BITS, ORDER_BITS = 19, 22
+# Texts that all others of a rare shingle are compared with in the first round; eight times as many in each that follows.
+FIRST_PIVOTS = 8
 # Shingles sampled at a time; keeps the arrays of one step in the processor's cache.
 SAMPLED_AT_ONCE = 60_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -60,25 +67,31 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(hashes, return_counts=True)
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - 19)).astype(np.int64)
+def _bucket(hashes: np.ndarray, bits: int = COUNT_BITS) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, sorted, and weights of the shingles in at least ``FREQUENT`` of all documents of (text, copies)."""
-    spark = texts.sparkSession
-    total = texts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+def bucket_counts(texts: DataFrame, bits: int) -> DataFrame:
+    """(key, n): how many of the texts (text, copies) have shingles in each hash bucket, counted once per shingle."""
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, dtype=np.int64)
+        counts = np.zeros(2**bits, dtype=np.int64)
         for batch in batches:
             for text, copies in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                np.add.at(counts, _bucket(shingles(text.as_py())[0]), copies)
+                np.add.at(counts, _bucket(shingles(text.as_py())[0], bits), copies)
         used = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["key", "n"])
 
-    full = texts.select("text", "copies").mapInArrow(count_buckets, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    possible = np.zeros(BUCKETS, dtype=bool)
+    return texts.select("text", "copies").mapInArrow(count_buckets, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, sorted, and weights of the shingles in at least ``FREQUENT`` of all documents of (text, copies)."""
+    spark = texts.sparkSession
+    total = texts.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+
+    full = bucket_counts(texts, COUNT_BITS)
+    possible = np.zeros(2**COUNT_BITS, dtype=bool)
     possible[full.filter(F.col("n") >= FREQUENT * total).toArrow()["key"].to_numpy()] = True
     possible = spark.sparkContext.broadcast(possible)
 
@@ -135,49 +148,65 @@ def sample(hashes: np.ndarray, weight: np.ndarray, starts: np.ndarray, samples:
 
 
 def text_bands(texts: DataFrame, frequent) -> DataFrame:
-    """(text_key, copies, size, bands): per text its distinct shingles and one number per band; equal numbers make two texts candidates."""
+    """(node, copies, weight, bands): per text its whole weight and one number per band; equal numbers make two texts candidates."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def signed(keys: list, copies: list, sets: list) -> pa.RecordBatch:
+        def signed(nodes: list, copies: list, sets: list) -> pa.RecordBatch:
             hashes, times = (np.concatenate(x) for x in zip(*sets, strict=True))
             starts = np.cumsum([0] + [len(h) for h, _ in sets[:-1]])
-            drawn = sample(hashes, weights(hashes, times, frequent.value), starts, BANDS * BAND_SAMPLES)
-            bands = np.zeros((len(keys), BANDS), dtype=np.uint64)
+            weight = weights(hashes, times, frequent.value)
+            drawn = sample(hashes, weight, starts, BANDS * BAND_SAMPLES)
+            bands = np.zeros((len(nodes), BANDS), dtype=np.uint64)
             for i in range(BAND_SAMPLES):
                 bands = (bands ^ drawn[:, i::BAND_SAMPLES]) * MIX
                 bands ^= bands >> np.uint64(32)
             flat = pa.array(bands.view(np.int64).reshape(-1))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), flat)
-            sizes = pa.array([len(h) for h, _ in sets])
-            return pa.record_batch([pa.array(keys), pa.array(copies), sizes, lists], names=["text_key", "copies", "size", "bands"])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1, dtype=np.int32) * BANDS), flat)
+            total = np.add.reduceat(weight.astype(np.float64), starts)
+            return pa.record_batch([pa.array(nodes), pa.array(copies), pa.array(total), lists], names=["node", "copies", "weight", "bands"])
 
-        keys, copies, sets, size = [], [], [], 0
+        nodes, copies, sets, size = [], [], [], 0
         for batch in batches:
-            for key, n, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                keys.append(key)
+            for node, n, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                nodes.append(node)
                 copies.append(n)
                 sets.append(shingles(text.as_py()))
                 size += len(sets[-1][0])
                 if size >= SAMPLED_AT_ONCE:
-                    yield signed(keys, copies, sets)
-                    keys, copies, sets, size = [], [], [], 0
-        if keys:
-            yield signed(keys, copies, sets)
+                    yield signed(nodes, copies, sets)
+                    nodes, copies, sets, size = [], [], [], 0
+        if nodes:
+            yield signed(nodes, copies, sets)
+
+    return texts.select("node", "copies", "text").mapInArrow(sign, "node long, copies long, weight double, bands array<long>")
 
-    return texts.select("text_key", "copies", "text").mapInArrow(sign, "text_key string, copies long, size long, bands array<long>")
+
+def some_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``node`` is in ``nodes``, which hold none twice."""
+    return texts.join(checked_broadcast(nodes, MAX_BROADCAST_ROW_IDS), "node", "left_semi")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
-    """The ``pairs`` (a, b) of text keys whose texts have a weighted Jaccard similarity of ``SIMILARITY`` or more."""
+    """The ``pairs`` (a, b) of nodes whose texts have a weighted Jaccard similarity of ``SIMILARITY`` or more.
+
+    Texts travel compressed.
+    """
     pairs = stored(pairs, "candidate-pairs")
-    needed = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
-    whole = stored(texts.select("text_key", "text").join(needed, "text_key", "left_semi"), "candidate-texts")
-    sides = [whole.select(F.col("text_key").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor()
+        for batch in batches:
+            packed = [compressor.compress((t.as_py() or "").encode()) for t in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["node", "packed"])
+
+    needed = some_texts(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    whole = stored(needed.select("node", "text").mapInArrow(compress, "node long, packed binary"), "candidate-texts")
+    sides = [whole.select(F.col("node").alias(k), F.col("packed").alias(f"text_{k}")) for k in "ab"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=64)
-        def weighted(text: str) -> tuple[np.ndarray, np.ndarray]:
-            hashes, times = shingles(text)
+        def weighted(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+            hashes, times = shingles(zstandard.decompress(packed).decode())
             return hashes, weights(hashes, times, frequent.value)
 
         for batch in batches:
@@ -189,32 +218,125 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
                 keep.append(shared >= SIMILARITY * (float(wa.sum()) + float(wb.sum()) - shared))
             yield pa.record_batch(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    similar = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a string, b string"), "links")
+    similar = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "links")
     discard(whole, pairs)
     return similar
 
 
+def rare_shingles(texts: DataFrame, frequent) -> DataFrame:
+    """(node, bucket): texts under their rarest shingles, so that any two of similarity ``SIMILARITY`` or more share a bucket.
+
+    All texts take shingles in one order, by how often those of the same hash
+    bucket occur in ``texts``, until no more than ``SIMILARITY`` of their weight is left.
+    """
+    counts = np.zeros(2**ORDER_BITS, dtype=np.int64)
+    found = bucket_counts(texts, ORDER_BITS).toArrow()
+    counts[found["key"].to_numpy()] = found["n"].to_numpy()
+    counts = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                hashes, times = shingles(text.as_py())
+                weight = weights(hashes, times, frequent.value).astype(np.float64)
+                order = np.lexsort([hashes, counts.value[_bucket(hashes, ORDER_BITS)]])
+                # A little more than needed, for rounding.
+                needed = np.searchsorted(np.cumsum(weight[order]), (1 - SIMILARITY + 1e-6) * weight.sum()) + 1
+                keys = hashes[order[:needed]].view(np.int64)
+                yield pa.record_batch([pa.array(np.full(len(keys), node)), pa.array(keys)], names=["node", "bucket"])
+
+    return texts.select("node", "text").mapInArrow(file, "node long, bucket long")
+
+
+class _Classes:
+    """Links found so far, and the class of each linked text."""
+
+    def __init__(self, texts: DataFrame, frequent):
+        self.texts, self.frequent = texts, frequent
+        self.links = self.classes = None
+
+    def compare(self, pairs: DataFrame) -> None:
+        """Add the links among candidate pairs (a, b, weight_a, weight_b); texts of too different weight can't be similar."""
+        close = F.least("weight_a", "weight_b") >= (SIMILARITY - 1e-6) * F.greatest("weight_a", "weight_b")
+        pairs = pairs.filter(close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        new = similar_pairs(pairs, self.texts, self.frequent)
+        if self.classes is None or not new.isEmpty():
+            self.links = new if self.links is None else self.links.unionByName(new)
+            ends = self.links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("key"))
+            self.classes = stored(connected_components(ends.select("node"), ends), "linked-texts")
+
+    def label(self, members: DataFrame) -> DataFrame:
+        """``members`` (node, ...) with the class of each, itself if it has no link."""
+        if self.classes is None:
+            return members.withColumn("label", F.col("node"))
+        return members.join(self.classes, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+
+
 def near_duplicate_classes(texts: DataFrame, frequent) -> DataFrame:
-    """(text_key, component): the class of each text of (text_key, text, copies) that has a near duplicate."""
-    members = stored(text_bands(texts, frequent).select("text_key", "copies", "size", F.posexplode("bands").alias("band", "bucket")), "band-members")
-    links = classes = None
-    for number in count():
-        order = [F.struct("copies", F.xxhash64("text_key")), F.struct(-F.col("size"), F.xxhash64("text_key"))][number] if number < 2 else F.xxhash64("text_key", "band", F.lit(number))
-        labelled = members if classes is not None else members.withColumn("label", F.col("text_key"))
-        first = F.max(F.struct(order.alias("order"), F.col("text_key").alias("b"), F.col("label").alias("b_label"))).alias("first")
-        buckets = labelled.groupBy("band", "bucket").agg(first, F.min("label").alias("low"), F.max("label").alias("high"))
-        buckets = stored(buckets.filter("low != high").select("band", "bucket", "first.b", "first.b_label"), "open-buckets")
-        met = labelled.join(buckets, ["band", "bucket"]).filter("text_key != b")
-        new = similar_pairs(met.filter("label != b_label").select(F.col("text_key").alias("a"), "b").distinct(), texts, frequent)
-        if number > 1 and new.isEmpty():
-            return classes
-        links = new if links is None else links.unionByName(new)
-        ends = links.select(F.explode(F.array("a", "b")).alias("text_key"), F.col("b").alias("key"))
-        classes = stored(connected_components(ends.select("text_key"), ends, "text_key"), "linked-texts")
-        left = met.drop("label", "b", "b_label").join(classes, "text_key", "left")
-        left = stored(left.withColumn("label", F.coalesce("component", "text_key")).drop("component"), "open-members")
+    """(node, component): the class of each text of (node, text, copies) that has a near duplicate."""
+    found = _Classes(texts, frequent)
+    members = stored(text_bands(texts, frequent).select("node", "copies", "weight", F.posexplode("bands").alias("band", "bucket")), "band-members")
+    keys = ["band", "bucket"]
+    for order in (F.struct("copies", F.xxhash64("node")), F.struct(-F.col("weight"), F.xxhash64("node"))):
+        labelled = found.label(members)
+        first = F.max(F.struct(order.alias("order"), F.col("node").alias("b"), F.col("weight").alias("weight_b"), F.col("label").alias("b_label"))).alias("first")
+        buckets = labelled.groupBy(*keys).agg(first, F.min("label").alias("low"), F.max("label").alias("high"))
+        buckets = stored(buckets.filter("low != high").select(*keys, "first.b", "first.weight_b", "first.b_label"), "open-buckets")
+        met = stored(labelled.join(buckets, keys).filter("node != b"), "open-members")
+        found.compare(met.filter("label != b_label").select(F.col("node").alias("a"), F.col("weight").alias("weight_a"), "b", "weight_b"))
         discard(members, buckets)
-        members = left
+        members = met.select("node", "copies", "weight", *keys)
+        members.stored_at = met.stored_at
+
+    several = found.label(members).groupBy(*keys).agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    left = stored(members.join(several.select(*keys), keys, "left_semi").select("node", "weight").distinct(), "open-texts")
+    if left.isEmpty():
+        return found.classes
+    filed = stored(rare_shingles(some_texts(texts, left.select("node")), frequent).join(left, "node"), "rare-shingles")
+    pivots = FIRST_PIVOTS
+    while True:
+        labelled = found.label(filed)
+        buckets = labelled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+        buckets = stored(buckets.filter("low != high").select("bucket", "n"), "open-buckets")
+        if buckets.isEmpty():
+            return found.classes
+        # About ``pivots`` texts of each bucket, or all of a smaller one, meet all others and leave it.
+        chosen = F.pmod(F.xxhash64("node", "bucket", F.lit(pivots)), F.lit(2**30)) * F.col("n") < F.lit(pivots * 2**30)
+        opened = stored(labelled.join(buckets, "bucket").withColumn("chosen", (F.col("n") <= pivots) | chosen), "open-members")
+        others = opened.filter("chosen").select("bucket", F.col("node").alias("b"), F.col("weight").alias("weight_b"), F.col("label").alias("b_label"))
+        found.compare(opened.join(others, "bucket").filter("label != b_label").select(F.col("node").alias("a"), F.col("weight").alias("weight_a"), "b", "weight_b"))
+        discard(filed, buckets)
+        filed = opened.filter("not chosen").select("node", "weight", "bucket")
+        filed.stored_at = opened.stored_at
+        pivots *= 8
+
+
+def near_duplicate_groups(rows: DataFrame) -> DataFrame:
+    """(row_id, doc_id, class_row, class_id, class_size) for rows (row_id, doc_id, text) that have been written.
+
+    ``class_row`` and ``class_id`` are the smallest row_id and doc_id of the class.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("text", F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("text")).otherwise(""))
+    keyed = stored(rows.select("row_id", "doc_id", F.unhex(F.sha2("text", 256)).alias("key")), "text-keys")
+    groups = keyed.groupBy("key").agg(F.min("row_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first"))
+    groups = stored(groups, "text-groups")
+    of_row = stored(keyed.join(groups.select("key", "node"), "key").select("row_id", "doc_id", "node"), "text-of-row")
+    discard(keyed)
+    repeated = of_row.filter("row_id != node").select("row_id")
+    several = groups.filter("copies > 1").select(F.col("node").alias("row_id"), "copies")
+    texts = rows.join(checked_broadcast(repeated, MAX_BROADCAST_ROW_IDS), "row_id", "left_anti")
+    texts = texts.join(checked_broadcast(several, MAX_BROADCAST_ROW_IDS), "row_id", "left")
+    texts = texts.select(F.col("row_id").alias("node"), "text", F.coalesce("copies", F.lit(1).cast("long")).alias("copies"))
+    if not row_count_at_most(repeated, MAX_BROADCAST_ROW_IDS):
+        # The joins deal out all texts; once is enough.
+        texts = stored(texts, "distinct-texts")
+    frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
+    classes = near_duplicate_classes(texts, frequent)
+    named = stored(groups.join(classes, "node", "left").select("node", "first", "copies", F.coalesce("component", "node").alias("component")), "text-classes")
+    sizes = named.groupBy("component").agg(F.min("node").alias("class_row"), F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))
+    of_text = stored(named.join(stored(sizes, "class-sizes"), "component").select("node", "class_row", "class_id", "class_size"), "class-of-text")
+    return of_row.join(of_text, "node").select("row_id", "doc_id", "class_row", "class_id", "class_size")
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,26 +345,18 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Classes are connected: two members may be less similar than 0.8 when
     others lie between them. Equal texts share a class, as do all texts without
     words, NULL included. Repeated rows count each time; rows with a NULL id
-    are in their text's class, which is NULL when it has no other id. Other
-    columns are not read.
+    are in their text's class, which is NULL when it has no other id. An empty
+    table gives no rows. Other columns are not read.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.when(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.col(text_col)).otherwise("").alias("text"))
-    keyed = rows.withColumn("text_key", F.sha2("text", 256))
-    copies = keyed.groupBy("text_key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first"))
-    texts = stored(copies, "distinct-texts")
-    frequent = spark.sparkContext.broadcast(frequent_shingles(texts))
-    classes = near_duplicate_classes(texts, frequent)
-    named = texts.select("text_key", "first", "copies").join(classes, "text_key", "left")
-    named = stored(named.withColumn("component", F.coalesce("component", "text_key")), "text-classes")
-    discard(texts)
-    sizes = stored(named.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size")), "class-sizes")
-    of_text = stored(named.join(sizes, "component").select("text_key", "class_id", "class_size"), "class-of-text")
-    return keyed.select("doc_id", "text_key").join(of_text, "text_key").select("doc_id", "class_id", "class_size")
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return near_duplicate_groups(stored(rows, "rows")).select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs``, all columns, with one row of each class of near duplicates: its first."""
+    """``docs``, all columns, with one row of each class of near duplicates: its first.
+
+    Of the texts without words, NULL included, one row stays; an empty table stays empty.
+    """
     numbered = numbered_rows(docs)
-    found = find_near_duplicates(numbered.select("row_id", F.col("row")[text_col].alias("text")), "row_id")
-    return without_rows(numbered, stored(found.filter("doc_id != class_id").select(F.col("doc_id").alias("row_id")), "near-duplicates"))
+    found = near_duplicate_groups(numbered.select("row_id", F.col("row_id").alias("doc_id"), F.col("row")[text_col].alias("text")))
+    return without_rows(numbered, stored(found.filter("row_id != class_row").select("row_id"), "near-duplicates"))

@@ -27,13 +27,19 @@ from comptoir.llm.support import TokenTable, packed
 
 # Pieces of a class from which on no further cut is worth it: at most 1/17 of such a sequence is padding.
 FINEST_CLASS = 16
+# Memory of each of the two word tables of a worker.
+TABLE_BYTES = 100_000_000
 PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def word_parts(word: str) -> tuple[str, ...]:
-    """A word without its final punctuation mark, in lower case if that is plain ASCII, and the mark."""
+    """A word without its final punctuation mark, in lower case if that is plain ASCII, and the mark.
+
+    A word that isn't all letters, or has a letter whose lower case isn't one
+    ("İ" leaves a dot that the tokenizer joins to the mark), stays whole.
+    """
     stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",", "!", "?", ";", ":") else (word, "")
-    if not stem.isalpha():
+    if not stem.isalpha() or not (stem.isascii() or stem.lower().isalpha()):
         return (word,)
     stem = stem.lower() if stem.isascii() else stem
     return (stem, mark) if mark else (stem,)
@@ -49,14 +55,14 @@ def word_table(tokenizer_file: str) -> TokenTable:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    parts = TokenTable(lambda new: [packed(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], 700_000)
+    parts = TokenTable(lambda new: [packed(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], TABLE_BYTES)
 
     def encode(words: list[str]) -> list[bytes]:
         split = [word_parts(w) for w in words]
         parts.learn(p for s in split for p in s)
         return [b"".join(map(parts.__getitem__, s)) for s in split]
 
-    return TokenTable(encode, 500_000)
+    return TokenTable(encode, TABLE_BYTES)
 
 
 def piece_lengths(tokens: int, capacity: int, finest: int = FINEST_CLASS) -> list[int]:

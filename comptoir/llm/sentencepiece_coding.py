@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from comptoir.llm.support import TokenTable, packed
 
 MARKER = "▁"
+# Memory of a worker's table of words.
+TABLE_BYTES = 160_000_000
 _MARKED_WORD = re.compile(" +[^ ]*")
 
 
@@ -53,7 +55,7 @@ def marked_word_table(model_file: str) -> TokenTable:
     if any(re.search(f"[^{MARKER}]{MARKER}", model.id_to_piece(i)) for i in range(model.get_piece_size())):
         raise ValueError("pieces of this model span words; texts can't be encoded word by word")
     marker = packed([model.piece_to_id(MARKER)])
-    return TokenTable(lambda words: [packed(i) if w else marker for w, i in zip(words, model.encode(words, num_threads=1), strict=True)], 800_000)
+    return TokenTable(lambda words: [packed(i) if w else marker for w, i in zip(words, model.encode(words, num_threads=1), strict=True)], TABLE_BYTES)
 
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from comptoir.session import remove, work_path
 WORD_GAP = r"[\x20\x09-\x0D]"
 # Rows of 64-bit row numbers that may be sent to every executor (16 MB); more go through a shuffle join.
 MAX_BROADCAST_ROW_IDS = 2_000_000
+_kept: list[DataFrame] | None = None
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -27,9 +29,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.stored_at = path
+    if _kept is not None:
+        _kept.append(table)
     return table
 
 
+@contextmanager
+def kept_tables() -> Iterator[list[DataFrame]]:
+    """The tables that ``stored`` writes meanwhile, for a caller that knows when nothing reads them any more."""
+    global _kept
+    outer, _kept = _kept, []
+    try:
+        yield _kept
+    finally:
+        _kept = outer
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove the files of tables that ``stored`` wrote and that nothing reads any more."""
     for table in tables:
@@ -57,28 +72,40 @@ class TokenTable(dict):
 
     ``encode`` takes a list of chunks and returns the ids of each as
     little-endian 32-bit integers (see ``packed``). The table is emptied when
-    it holds ``max_chunks`` entries, which bounds memory and changes no result.
+    its entries take more than about ``max_bytes``, which bounds memory and
+    changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_chunks: int):
+    # Bytes of a dictionary entry, its key and its value, besides their contents.
+    ENTRY_BYTES = 180
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_bytes: int):
         super().__init__()
         self.encode = encode
-        self.max_chunks = max_chunks
+        self.max_bytes = max_bytes
+        self.bytes = 0
 
     def learn(self, chunks: Iterable[str]) -> None:
         """Make sure that all ``chunks`` are in the table."""
         chunks = set(chunks)
         new = [c for c in chunks if c not in self]
-        if len(self) + len(new) > self.max_chunks:
+        # A chunk has at most as many ids as bytes; most have far fewer.
+        size = sum(map(len, new)) * 2 + self.ENTRY_BYTES * len(new)
+        if self.bytes + size > self.max_bytes:
             self.clear()
+            self.bytes = 0
             new = list(chunks)
         if new:
             self.update(zip(new, self.encode(new), strict=True))
+            self.bytes += size
 
     def ids(self, chunks: list[str]) -> bytes:
         """Ids of the chunks, one after the other."""
-        self.learn(chunks)
-        return b"".join(map(self.__getitem__, chunks))
+        try:
+            return b"".join(map(self.__getitem__, chunks))
+        except KeyError:
+            self.learn(chunks)
+            return b"".join(map(self.__getitem__, chunks))
 
 
 def packed(ids: list[int]) -> bytes:
