@@ -18,11 +18,12 @@ duplicates when the weighted Jaccard similarity of these sets is 0.8 or more.
    That finds nearly all links with a few comparisons per text. Similarities are
    computed from the whole texts.
 4. Rare shingles. Texts whose buckets still hold several classes may be similar
-   to each other only. Two texts of similarity 0.8 share one of their rarest
-   shingles, those that make up 0.2 of either text's weight; so each text is filed
-   under these alone, and all pairs of different classes that meet there are
-   compared. A text with more than 0.2 of its own drops out at once, however many
-   others have a passage in common with it.
+   to each other only. They share 8/9 of the lighter one's weight and 0.8 of the
+   heavier one's, so one of the rarest shingles that make up the other 1/9 of the
+   first is among those that make up 0.2 of the second. Texts are filed under these
+   alone, and pairs of different classes that meet so are compared. A text of
+   which 1/9 occurs nowhere else meets only lighter ones, however many others
+   have a passage in common with it.
 5. Links join texts into classes. Copies of a text are one node throughout.
 """
 
@@ -204,11 +205,14 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
     sides = [whole.select(F.col("node").alias(k), F.col("packed").alias(f"text_{k}")) for k in "ab"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=64)
-        def weighted(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+        def weigh(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
             hashes, times = shingles(zstandard.decompress(packed).decode())
             return hashes, weights(hashes, times, frequent.value)
 
+        # A text often meets many others; of long ones, few fit in memory.
+        short, long = lru_cache(maxsize=4096)(weigh), lru_cache(maxsize=64)(weigh)
+        weighted = lambda packed: (short if len(packed) < 4096 else long)(packed)
+
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
@@ -224,10 +228,12 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
 
 
 def rare_shingles(texts: DataFrame, frequent) -> DataFrame:
-    """(node, bucket): texts under their rarest shingles, so that any two of similarity ``SIMILARITY`` or more share a bucket.
+    """(node, bucket, first): texts under their rarest shingles, so that any two of similarity ``SIMILARITY`` or more share a bucket.
 
-    All texts take shingles in one order, by how often those of the same hash
-    bucket occur in ``texts``, until no more than ``SIMILARITY`` of their weight is left.
+    In that bucket the lighter text is among the ``first``. All texts take
+    shingles in one order, by how often those of the same hash bucket occur in
+    ``texts``, until no more than ``SIMILARITY`` of their weight is left; the
+    ``first`` are those before no more than 2 s / (1 + s) is left, for a similarity s.
     """
     counts = np.zeros(2**ORDER_BITS, dtype=np.int64)
     found = bucket_counts(texts, ORDER_BITS).toArrow()
@@ -241,11 +247,12 @@ def rare_shingles(texts: DataFrame, frequent) -> DataFrame:
                 weight = weights(hashes, times, frequent.value).astype(np.float64)
                 order = np.lexsort([hashes, counts.value[_bucket(hashes, ORDER_BITS)]])
                 # A little more than needed, for rounding.
-                needed = np.searchsorted(np.cumsum(weight[order]), (1 - SIMILARITY + 1e-6) * weight.sum()) + 1
+                left_out = [1 - 2 * SIMILARITY / (1 + SIMILARITY) + 1e-6, 1 - SIMILARITY + 1e-6]
+                first, needed = np.searchsorted(np.cumsum(weight[order]), np.array(left_out) * weight.sum()) + 1
                 keys = hashes[order[:needed]].view(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(keys), node)), pa.array(keys)], names=["node", "bucket"])
+                yield pa.record_batch([pa.array(np.full(len(keys), node)), pa.array(keys), pa.array(np.arange(len(keys)) < first)], names=["node", "bucket", "first"])
 
-    return texts.select("node", "text").mapInArrow(file, "node long, bucket long")
+    return texts.select("node", "text").mapInArrow(file, "node long, bucket long, first boolean")
 
 
 class _Classes:
@@ -296,17 +303,18 @@ def near_duplicate_classes(texts: DataFrame, frequent) -> DataFrame:
     pivots = FIRST_PIVOTS
     while True:
         labelled = found.label(filed)
-        buckets = labelled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-        buckets = stored(buckets.filter("low != high").select("bucket", "n"), "open-buckets")
+        buckets = labelled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.max("first").alias("first"))
+        buckets = stored(buckets.filter("low != high AND first").select("bucket", "n"), "open-buckets")
         if buckets.isEmpty():
             return found.classes
         # About ``pivots`` texts of each bucket, or all of a smaller one, meet all others and leave it.
         chosen = F.pmod(F.xxhash64("node", "bucket", F.lit(pivots)), F.lit(2**30)) * F.col("n") < F.lit(pivots * 2**30)
         opened = stored(labelled.join(buckets, "bucket").withColumn("chosen", (F.col("n") <= pivots) | chosen), "open-members")
-        others = opened.filter("chosen").select("bucket", F.col("node").alias("b"), F.col("weight").alias("weight_b"), F.col("label").alias("b_label"))
-        found.compare(opened.join(others, "bucket").filter("label != b_label").select(F.col("node").alias("a"), F.col("weight").alias("weight_a"), "b", "weight_b"))
+        others = opened.filter("chosen").select("bucket", F.col("node").alias("b"), F.col("weight").alias("weight_b"), F.col("first").alias("first_b"), F.col("label").alias("b_label"))
+        met = opened.join(others, "bucket").filter("label != b_label AND (first AND weight <= weight_b OR first_b AND weight_b <= weight)")
+        found.compare(met.select(F.col("node").alias("a"), F.col("weight").alias("weight_a"), "b", "weight_b"))
         discard(filed, buckets)
-        filed = opened.filter("not chosen").select("node", "weight", "bucket")
+        filed = opened.filter("not chosen").select("node", "weight", "bucket", "first")
         filed.stored_at = opened.stored_at
         pivots *= 8
 
