@@ -8,6 +8,9 @@ partial sums, so totals are exact and independent of the order in which
 partitions are combined. The final value is returned as a double, the nearest
 one to the decimal total.
 
+Factors with more than eight decimals keep up to 15 of them when the other is a
+whole number, and up to 12 otherwise.
+
 Factors of ten or more integer digits are multiplied as doubles instead; they
 have too few digits left for cents to matter. Amounts up to 10^33 are kept.
 """
@@ -39,14 +42,24 @@ def as_decimal(c: Column | str) -> Column:
 
 def round_half_up(c: Column | str, scale: int) -> Column:
     """A numeric column rounded to ``scale`` places, half away from zero on its decimal value, as a double."""
-    return F.coalesce(F.round(as_decimal(c), scale).cast("double"), _col(c).cast("double"))
+    return F.coalesce(F.round(_col(c).try_cast("decimal(38,18)"), scale).cast("double"), _col(c).cast("double"))
+
+
+def _fine_amount(a: Column, b: Column, scale: int) -> Column:
+    """round(a x b, scale) for factors with many decimals; NULL when they have too many digits."""
+    whole = lambda x: F.when(x.cast("double") % 1 == 0, x.try_cast("decimal(18,0)"))
+    fine = lambda x: x.try_cast("decimal(19,15)")
+    middle = lambda x: x.try_cast("decimal(18,12)")
+    return F.coalesce(*(exact_amount(product, scale) for product in (whole(a) * fine(b), fine(a) * whole(b), middle(a) * middle(b))))
 
 
 def rounded_product(a: Column, b: Column, scale: int) -> Column:
     """round(a x b, scale) of two numbers or plain-decimal texts, as a decimal; NULL if either factor is NULL."""
-    exact = a.try_cast(FACTOR_TYPE) * b.try_cast(FACTOR_TYPE)
+    short_a, short_b = a.try_cast(FACTOR_TYPE), b.try_cast(FACTOR_TYPE)
+    in_full = (short_a.cast("double") == a.cast("double")) & (short_b.cast("double") == b.cast("double"))
+    exact = F.when(in_full, exact_amount(short_a * short_b, scale)).otherwise(_fine_amount(a, b, scale))
     large = a.cast("double") * b.cast("double")
-    return F.coalesce(exact_amount(exact, scale), F.round(large, scale).try_cast(f"decimal(38,{scale})"))
+    return F.coalesce(exact, F.round(large, scale).try_cast(f"decimal(38,{scale})"))
 
 
 def sum_amounts(amounts: Column) -> Column:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from comptoir.functions import money
 from comptoir.functions.casts import lenient_bigint, lenient_int, plain_decimal
 from comptoir.functions.codes import composite_key, department_code, provenance_label
 from comptoir.functions.money import line_amount, line_amount_from_text, round_half_up
@@ -142,3 +143,14 @@ def test_numbers_do_not_end_before_a_line_feed(spark):
 
     df = spark.createDataFrame([("123\n",), ("123",)], "t string")
     assert [tuple(r) for r in df.select(lenient_int("t"), lenient_double("t")).collect()] == [(None, None), (123, 123.0)]
+
+
+def test_amounts_of_factors_with_many_decimals_are_rounded_once(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    cases = [("1", "0.0004999999999"), ("3", "0.335"), ("2", "0.00025"), ("80995", "1.0400000000001"), ("0.1234567891", "0.0040500001"), ("-1", "0.0005"), ("12", "1234.123456789"), ("5000000000", "2.5")]
+    df = spark.createDataFrame(cases, "a string, b string").selectExpr("*", "CAST(a AS DOUBLE) AS x", "CAST(b AS DOUBLE) AS y")
+    want = [(Decimal(a) * Decimal(b)).quantize(Decimal("0.001"), ROUND_HALF_UP) for a, b in cases]
+    assert [r[0] for r in df.select(money.rounded_product(F.col("a"), F.col("b"), 3)).collect()] == want
+    assert [r[0] for r in df.select(money.rounded_product(F.col("x"), F.col("y"), 3)).collect()] == want
+    assert [r[0] for r in df.select(money.round_half_up("y", 3)).collect()] == [float(Decimal(b).quantize(Decimal("0.001"), ROUND_HALF_UP)) for _, b in cases]
