@@ -86,7 +86,8 @@ def invoice_csv_export(
 
 def inferred_schema(spark: SparkSession, path: str) -> DataFrame:
     """Read one daily export with a header, inferring types from all rows; the inferred schema as rows."""
-    df = csv_scan_inferred(spark, path, timestampFormat="yyyy-MM-dd HH:mm:ss")
+    # A description may span lines and hold quotes, which the export doubles.
+    df = csv_scan_inferred(spark, path, timestampFormat="yyyy-MM-dd HH:mm:ss", multiLine="true", escape='"')
     return schema_report(spark, df)
 
 

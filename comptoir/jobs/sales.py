@@ -129,6 +129,10 @@ def revenue_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.revenue_by_city_month(_lines(spark, tables_dir), _orders(spark, tables_dir))
 
 
+def order_audit_sample(spark: SparkSession, tables_dir: str, k: int = 20, seed: str = "audit") -> DataFrame:
+    return sales.order_audit_sample(_orders(spark, tables_dir), k, seed)
+
+
 def late_order_arrivals(spark: SparkSession, tables_dir: str, days: float = 30.0) -> DataFrame:
     return sales.late_order_arrivals(_orders(spark, tables_dir), days)
 

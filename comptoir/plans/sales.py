@@ -559,6 +559,25 @@ GROUP BY 1, 2
 """
 
 
+def order_audit_sample(orders: DataFrame, k: int = 20, seed: str = "audit") -> DataFrame:
+    """``k`` random current orders per state, the same ones however the rows are dealt out; another seed draws others.
+
+    An order's lot is a digest of the seed and its number; the smallest lots
+    are drawn, so each task passes on ``k`` orders of a state at most.
+    """
+    lots = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("orderid").cast("string")), 256)
+    latest = current_orders(orders, [c for c in orders.columns if c != "orderid"]).withColumn("lot", lots)
+    drawn = F.row_number().over(Window.partitionBy("state").orderBy("lot"))
+    return latest.withColumn("drawn", drawn).filter(F.col("drawn") <= k).select(*orders.columns)
+
+
+ORDER_AUDIT_SAMPLE_SQL = f"""
+SELECT * EXCLUDE (rn, drawn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY sha256('audit:' || orderid)) AS drawn FROM {_CURRENT_ORDERS}
+) WHERE drawn <= 20
+"""
+
+
 def late_order_arrivals(orders: DataFrame, days: float = 30.0) -> DataFrame:
     """Distinct order exports that left the source more than ``days`` after the order was placed."""
     delay_us = micros_between("orderdate", "extracted_at")

@@ -2,6 +2,7 @@
 
 from comptoir.sources.files import (
     csv_scan,
+    csv_scan_by_header,
     csv_scan_folder,
     csv_scan_inferred,
     csv_scan_typed,
@@ -20,6 +21,7 @@ from comptoir.sources.tables import read_table, table_path
 
 __all__ = [
     "csv_scan",
+    "csv_scan_by_header",
     "csv_scan_folder",
     "csv_scan_inferred",
     "csv_scan_typed",

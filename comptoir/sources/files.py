@@ -9,6 +9,8 @@ with microseconds.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,6 +105,37 @@ def lossless_csv_read(
     return spark.read.schema(schema).options(**lossless_read_options(sep, header) | options).csv(path)
 
 
+def csv_layouts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The files of a folder by their first line.
+
+    Only the first part of each file is read, as plain lines.
+    """
+    lines = spark.read.option("lineSep", "\n").text(folder).filter("_metadata.file_block_start = 0")
+    at = lines.select(F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"), "value")
+    first = at.groupBy("path").agg(F.min_by("value", "at").alias("header"))
+    found = first.groupBy("header").agg(F.sort_array(F.collect_list(decoded_uri(F.col("path")))).alias("paths"))
+    return {r.header: r.paths for r in found.collect()}
+
+
+def csv_scan_by_header(spark: SparkSession, folder: str, schema: T.StructType, sep: str = ",", **options: str) -> DataFrame:
+    """Every delimited file of a folder as one table with the columns of ``schema``, whatever columns each file has.
+
+    Columns are found by the names in each file's header. Those that a file
+    lacks are NULL, those that ``schema`` lacks are left out. There is one scan
+    per layout, however many files have it. Text is read as ``lossless_csv_read`` does.
+    """
+    tables = []
+    for header, paths in sorted(csv_layouts(spark, folder).items()):
+        names = next(csv.reader([header.rstrip("\r")], delimiter=sep))
+        known = schema.fieldNames()
+        layout = T.StructType([schema[n] if n in known else T.StructField(f"_unknown_{i}", T.StringType()) for i, n in enumerate(names)])
+        rows = spark.read.schema(layout).options(**lossless_read_options(sep) | options).csv(paths)
+        tables.append(rows.select(*(F.col(n) if n in names else F.lit(None).cast(schema[n].dataType).alias(n) for n in known)))
+    if not tables:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, tables)
+
+
 def decoded_uri(c: Column) -> Column:
     """A file URI as plain text: percent-escapes decoded, a literal '+' kept."""
     return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))

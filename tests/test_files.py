@@ -10,12 +10,16 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
+from comptoir.jobs.invoices import inferred_schema
 from comptoir.jobs import addresses as address_jobs
 from comptoir.jobs import invoices as invoice_jobs
 from comptoir.jobs import sales as sales_jobs
 from comptoir.jobs import text as text_jobs
 from comptoir.session import work_path
 from comptoir.sources.files import (
+    csv_scan_by_header,
     csv_scan_folder,
     csv_scan_typed,
     file_inventory,
@@ -225,3 +229,19 @@ def test_header_mismatch_is_an_error_when_headers_are_enforced(spark):
     strict = csv_scan_typed(spark, path, "x int, y int", enforceSchema="false")
     with pytest.raises(Exception, match="(?i)header|schema"):
         strict.collect()
+
+
+def test_files_of_any_layout_are_read_by_their_headers(spark, tmp_path):
+    files = {"a.csv": 'id,name,price\n1,"one\nline, ""more""",2.5\n2,,\n', "b b.csv": 'price,id\n7,3\n', "c.csv": 'note,name,id\n?,"",4\n', "d.csv": "id,name,price\n5,five,5\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    schema = T.StructType.fromDDL("id long, name string, price double")
+    got = csv_scan_by_header(spark, f"file://{tmp_path}", schema)
+    assert got.schema.simpleString() == schema.simpleString()
+    assert sorted(map(tuple, got.collect())) == [(1, 'one\nline, "more"', 2.5), (2, None, None), (3, None, 7.0), (4, "", None), (5, "five", 5.0)]
+
+
+def test_types_are_inferred_past_line_breaks_and_quotes(spark, tmp_path):
+    (tmp_path / "x.csv").write_text(',description,quantity,at\n1,"two\n""lines""",3,2023-01-05 10:00:00\n', encoding="utf-8")
+    got = {r.name: r.type for r in inferred_schema(spark, f"file://{tmp_path}").collect()}
+    assert got == {"_c0": "int", "description": "string", "quantity": "int", "at": "timestamp"}
