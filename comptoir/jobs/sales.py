@@ -189,3 +189,17 @@ def campaign_redemption(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_fulfilment_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.order_fulfilment_delay(_lines(spark, tables_dir), _orders(spark, tables_dir))
+
+
+def active_buyers_by_day(spark: SparkSession, tables_dir: str, summaries: str | None = None) -> DataFrame:
+    """Different buyers of the week and the month up to each day, from daily summaries added to the table at ``summaries``.
+
+    Orders may be summarised again, or arrive later in another run: a buyer still counts once.
+    """
+    summaries = summaries or work_path(spark, "daily_buyers")
+    parquet_sink(sales.daily_buyers(_orders(spark, tables_dir)), summaries, mode="append")
+    return sales.active_buyers(spark.read.parquet(summaries))
+
+
+def orders_anonymous_extract(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return sales.orders_anonymous_extract(_orders(spark, tables_dir), k)

@@ -22,7 +22,7 @@ from comptoir.operators.graph import component_sizes, connected_components
 from comptoir.operators.joins import join_dimension
 from comptoir.operators.quarantine import Checked, quarantine
 from comptoir.operators.relational import distinct_list, is_empty
-from comptoir.operators.versions import latest_per_key
+from comptoir.operators.versions import latest_per_key, one_per_key
 from comptoir.sources.schemas import ADDRESS_COLUMNS, ADDRESS_VALUES
 
 # Postcode shape: exactly five ASCII digits.
@@ -292,6 +292,24 @@ FROM h WHERE coalesce(change_type, '') <> 'D'
 """
 
 
+def address_dump_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Addresses inserted, changed and deleted between two dumps; applying the rows to ``old`` gives ``new``.
+
+    Values are compared as stored, NULL being equal to NULL only. ``changed``
+    names the columns that differ. Repeated rows of a dump count once: removing
+    them already brings the rows of one id together, and the join needs no
+    further shuffle.
+    """
+    values = [c for c in new.columns if c != "id_bano"]
+    side = lambda dump, name: one_per_key(dump, ["id_bano"]).select("id_bano", F.struct(*values).alias(name))
+    both = side(old, "old").join(side(new, "new"), "id_bano", "full")
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]
+    change = F.when(F.col("old").isNull(), "I").when(F.col("new").isNull(), "D").otherwise("U")
+    found = both.select("id_bano", change.alias("change_type"), "new.*", F.concat_ws(",", *differs).alias("changed"))
+    found = found.filter("change_type <> 'U' OR changed <> ''")
+    return found.withColumn("changed", F.when(F.col("change_type") == "U", F.col("changed")))
+
+
 def _full_postcode(postcode: str) -> Column:
     """A postcode with the leading zero that four-digit ones have lost."""
     return F.when(F.col(postcode).rlike(r"^[0-9]{4}\z"), F.concat(F.lit("0"), F.col(postcode))).otherwise(F.col(postcode))

@@ -39,6 +39,7 @@ from comptoir.operators.quarantine import Checked, quarantine
 from comptoir.operators.relational import preview, rename_columns, top_k
 from comptoir.operators.sketches import approx_distinct, approx_quantiles
 from comptoir.operators.versions import copies_per_key, latest_per_key
+from comptoir.session import written
 
 # Places to which line amounts are rounded.
 LINE_SCALE = 3
@@ -728,3 +729,84 @@ SELECT CAST(date_trunc('month', c.orderdate) AS DATE) AS month, c.state, count(*
        CAST(max(date_diff('day', CAST(c.orderdate AS DATE), s.last_ship)) AS INTEGER) AS max_days
 FROM s JOIN c ON s.oid = c.orderid WHERE c.orderdate IS NOT NULL GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- buyers over time, extracts for others
+
+
+def daily_buyers(orders: DataFrame, log2_size: int = 14) -> DataFrame:
+    """(day, buyers): per day of order time a summary of its different buyers, of some kilobytes at most.
+
+    Summaries can be joined: that of two days counts a buyer of both once, and
+    adding a summary twice changes nothing. With 2^14 cells the counts taken
+    from them have a standard error below 1 %.
+    """
+    ordered = orders.filter(F.col("orderdate").isNotNull()).select(F.to_date("orderdate").alias("day"), "customerid")
+    return ordered.groupBy("day").agg(F.hll_sketch_agg("customerid", F.lit(log2_size)).alias("buyers"))
+
+
+def active_buyers(summaries: DataFrame, periods: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Per calendar day, the estimated number of different buyers of the last n days, for every n of ``periods``.
+
+    Reads nothing but the summaries of ``daily_buyers``, of which a day may have several.
+    """
+    span = summaries.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("age")
+    reached = summaries.select("day", "buyers", ahead).select(F.date_add("day", F.col("age")).alias("day"), "age", "buyers")
+    count = lambda n: F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("buyers"))))
+    counted = reached.groupBy("day").agg(*(count(n).alias(f"buyers_{n}") for n in periods))
+    estimates = [F.coalesce(F.col(f"buyers_{n}"), F.lit(0)).cast("double").alias(f"buyers_{n}") for n in periods]
+    return days.join(counted, "day", "left").select("day", *estimates)
+
+
+EXACT_ACTIVE_BUYERS_SQL = """
+WITH a AS (SELECT DISTINCT CAST(orderdate AS DATE) AS day, customerid FROM shop_orders WHERE orderdate IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series((SELECT min(day) FROM a), (SELECT max(day) FROM a), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT d.day, count(DISTINCT customerid) FILTER (WHERE a.day > d.day - 7) AS buyers_7, count(DISTINCT customerid) AS buyers_30
+FROM d LEFT JOIN a ON a.day BETWEEN d.day - 29 AND d.day GROUP BY 1
+"""
+
+
+def orders_anonymous_extract(orders: DataFrame, k: int = 5) -> DataFrame:
+    """Current orders by month and place, the place as coarse as it takes to have ``k`` buyers behind each.
+
+    Places go from postcode over department and state to none at all. At each
+    level, groups with at least ``k`` different buyers among the orders not yet
+    released are released. What is left at the end is withheld.
+
+    Whether an order is released depends on its month, postcode and state only,
+    so groups are counted over the different buyers of these, and the orders
+    themselves are read once more at the end.
+    """
+    current = current_orders(orders, ["customerid", "orderdate", "zipcode", "state", "paymenttype", "totalprice"])
+    current = written(current.withColumn("month", month_start("orderdate")).drop("orderid", "orderdate"), "orders-to-release")
+    places = {"zipcode": F.col("zipcode"), "department": F.substring("zipcode", 1, 2), "state": F.col("state"), "all": F.lit("")}
+    waiting = current.select("month", "zipcode", "state", "customerid").distinct()
+    marked = current
+    for level, place in places.items():
+        groups = waiting.filter(place.isNotNull()).groupBy(F.col("month").alias("group_month"), place.alias("group_place"))
+        groups = groups.agg(F.count_distinct("customerid").alias("buyers")).filter(F.col("buyers") >= k).drop("buyers")
+        groups = checked_broadcast(written(groups, f"groups-by-{level}"))
+        member = F.col("month").eqNullSafe(F.col("group_month")) & (place == F.col("group_place"))
+        waiting = waiting.join(groups, member, "left_anti")
+        found = F.when(F.col("group_place").isNotNull(), F.struct(F.lit(level).alias("level"), F.col("group_place").alias("place")))
+        marked = marked.join(groups, member, "left").withColumn(f"by_{level}", found).drop("group_month", "group_place")
+    released = marked.withColumn("release", F.coalesce(*(f"by_{level}" for level in places))).filter("release IS NOT NULL")
+    place = F.when(F.col("release.level") != "all", F.col("release.place"))
+    return released.select("month", "release.level", place.alias("place"), "paymenttype", "totalprice")
+
+
+ORDERS_ANONYMOUS_EXTRACT_SQL = """
+WITH o AS (
+  SELECT orderid, customerid, CAST(date_trunc('month', orderdate) AS DATE) AS month, zipcode, state, paymenttype, totalprice
+  FROM (SELECT *, row_number() OVER (PARTITION BY orderid ORDER BY extracted_at DESC) AS rn FROM shop_orders) WHERE rn = 1),
+a AS (SELECT *, zipcode IS NOT NULL AND list_unique(list(customerid) OVER (PARTITION BY month, zipcode)) >= 5 AS r FROM o),
+b AS (SELECT * REPLACE (zipcode IS NOT NULL AND list_unique(list(customerid) OVER (PARTITION BY month, zipcode[1:2])) >= 5 AS r) FROM a WHERE NOT r),
+c AS (SELECT * REPLACE (state IS NOT NULL AND list_unique(list(customerid) OVER (PARTITION BY month, state)) >= 5 AS r) FROM b WHERE NOT r),
+d AS (SELECT * REPLACE (list_unique(list(customerid) OVER (PARTITION BY month)) >= 5 AS r) FROM c WHERE NOT r)
+SELECT month, 'zipcode' AS level, zipcode AS place, paymenttype, totalprice FROM a WHERE r
+UNION ALL SELECT month, 'department', zipcode[1:2], paymenttype, totalprice FROM b WHERE r
+UNION ALL SELECT month, 'state', state, paymenttype, totalprice FROM c WHERE r
+UNION ALL SELECT month, 'all', NULL, paymenttype, totalprice FROM d WHERE r
+"""
