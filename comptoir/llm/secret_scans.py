@@ -20,6 +20,8 @@ from comptoir.llm.support import let, stored
 
 # Alternatives of literal text followed per expression; more are treated as unknown text.
 MAX_ALTERNATIVES = 64
+# Matches of one text that are gathered, or replaced, at a time.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -95,13 +97,23 @@ def rule_candidates(texts: DataFrame, rules: tuple[SecretRule, ...] = RULES) ->
     return met.groupBy("text_key").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _in_blocks(items: Column) -> Column:
+    """``items`` as an array of arrays of up to ``BLOCK``.
+
+    A result that grows by one item at a time is copied each time. Built per
+    block, it costs time in proportion to the items, not to their square.
+    """
+    block = lambda whole: F.transform(F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK)), lambda first: F.slice(whole, first, BLOCK))
+    return let(items, lambda whole: F.when(F.size(whole) > 0, block(whole)).otherwise(F.array_repeat(whole, 0)))
+
+
 def _spans(text: Column, rule: SecretRule, order: int) -> Column:
     """Array of (start, order, end, kind) of a rule's leftmost matches that don't overlap, in code points."""
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     parts = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else whole
     rows = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), whole.alias("whole"), parts.alias("part"))
     kind = "struct<start:int,rank:int,end:int,kind:string>"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("spans"))
+    none = F.array().cast(f"array<{kind}>")
 
     def step(seen: Column, row: Column) -> Column:
         start = seen["at"] + F.length(row["gap"])
@@ -110,8 +122,13 @@ def _spans(text: Column, rule: SecretRule, order: int) -> Column:
         secret = F.coalesce(F.length(row["part"]) >= rule.min_length, F.lit(False))
         return F.struct(end.alias("at"), F.when(secret, F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
 
-    found = F.aggregate(rows, empty, step, lambda seen: seen["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(f"array<{kind}>"))
+    def step_block(seen: Column, block: Column) -> Column:
+        found = F.aggregate(block, F.struct(seen["at"].alias("at"), none.alias("spans")), step)
+        return let(found, lambda f: F.struct(f["at"].alias("at"), F.array_append(seen["blocks"], f["spans"]).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("blocks"))
+    found = F.aggregate(_in_blocks(rows), start, step_block, lambda seen: F.flatten(seen["blocks"]))
+    return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
 def with_secret_spans(docs: DataFrame, text_col: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
@@ -150,16 +167,26 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str | No
     ``length_col`` is among the columns, it gets the new text's length for
     rows that changed.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    no_parts = F.array().cast("array<string>")
 
     def redacted(text: Column, spans: Column) -> Column:
-        def step(seen: Column, s: Column) -> Column:
-            kept = F.substring(text, seen["at"] + 1, s["start"] - seen["at"])
-            added = F.concat(seen["parts"], F.array(kept, F.concat(F.lit("["), s["kind"], F.lit("]"))))
-            return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), F.when(s["start"] >= seen["at"], added).otherwise(seen["parts"]).alias("parts"))
+        def step_block(seen: Column, block: Column) -> Column:
+            # Positions are counted from the start of the block's own passage, not of the whole text.
+            first = seen["at"]
+            passage = F.substring(text, first + 1, F.array_max(F.transform(block, lambda s: s["end"])) - first)
+
+            def step(inner: Column, s: Column, passage: Column) -> Column:
+                kept = F.substring(passage, inner["at"] - first + 1, s["start"] - inner["at"])
+                added = F.concat(inner["parts"], F.array(kept, F.concat(F.lit("["), s["kind"], F.lit("]"))))
+                parts = F.when(s["start"] >= inner["at"], added).otherwise(inner["parts"])
+                return F.struct(F.greatest(inner["at"], s["end"]).alias("at"), parts.alias("parts"))
+
+            begin = F.struct(first.alias("at"), no_parts.alias("parts"))
+            done = let(passage, lambda p: F.aggregate(block, begin, lambda inner, s: step(inner, s, p)))
+            return let(done, lambda d: F.struct(d["at"].alias("at"), F.array_append(seen["parts"], F.array_join(d["parts"], "")).alias("parts")))
 
         rest = lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.length(text)))
-        return F.aggregate(spans, start, step, rest)
+        return F.aggregate(_in_blocks(spans), F.struct(F.lit(0).alias("at"), no_parts.alias("parts")), step_block, rest)
 
     found = with_secret_spans(docs, text_col)
     text = F.when(F.size("spans") == 0, F.col("row")[text_col]).otherwise(redacted(F.col("row")[text_col], F.col("spans")))
