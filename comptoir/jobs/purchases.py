@@ -35,3 +35,7 @@ def stock_code_demand_forecast(spark: SparkSession, tables_dir: str, alpha: floa
 
 def stock_codes_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.stock_codes_bought_together(_lines(spark, tables_dir))
+
+
+def stock_code_recommendations(spark: SparkSession, tables_dir: str, neighbours: int = 20, k: int = 10) -> DataFrame:
+    return purchases.stock_code_recommendations(_lines(spark, tables_dir), neighbours, k)

@@ -175,3 +175,48 @@ SELECT code_a, code_b, invoices, a.n AS invoices_a, z.n AS invoices_b,
        invoices * (SELECT count(DISTINCT invoice_no) FROM b) / (a.n * z.n) AS lift
 FROM p JOIN c a ON a.stock_code = code_a JOIN c z ON z.stock_code = code_b
 """
+
+
+def stock_code_recommendations(lines: DataFrame, neighbours: int = 20, k: int = 10) -> DataFrame:
+    """The ``k`` stock codes that each buyer has not bought yet and that go best with what they have.
+
+    Two codes are as similar as their buyers overlap (cosine). Each bought code
+    speaks for its ``neighbours`` most similar codes with that similarity, and
+    a code's score is the sum. Similarities are added as decimals, so that
+    equal scores are equal and ranks do not depend on the order of adding.
+    A buyer adds one row per pair of their different codes, summed before the shuffle.
+    """
+    known = lines.filter(purchased() & F.col("customer_id").isNotNull())
+    bought = written(known.select("customer_id", "stock_code").distinct(), "bought-codes")
+    buyers = bought.groupBy("stock_code").agg(F.count(F.lit(1)).alias("buyers"))
+    side = lambda name: bought.select("customer_id", F.col("stock_code").alias(name))
+    both = side("code").join(side("other"), "customer_id").filter("code < other").groupBy("code", "other").agg(F.count(F.lit(1)).alias("both"))
+    for name in ("code", "other"):
+        both = join_dimension(both, buyers.select(F.col("stock_code").alias(name), F.col("buyers").alias(f"{name}_buyers")), name)
+    cosine = F.round(F.col("both") / F.sqrt(F.col("code_buyers").cast("double") * F.col("other_buyers")), 6).cast("decimal(7,6)")
+    pairs = both.select("code", "other", cosine.alias("similarity")).filter("similarity > 0")
+    pairs = pairs.select(F.explode(F.array(F.struct("code", "other", "similarity"), F.struct(F.col("other").alias("code"), F.col("code").alias("other"), "similarity"))).alias("p")).select("p.*")
+    nearest = Window.partitionBy("code").orderBy(F.desc("similarity"), "other")
+    near = pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= neighbours).drop("place")
+
+    offered = join_dimension(side("code"), near, "code").groupBy("customer_id", F.col("other").alias("stock_code")).agg(F.sum("similarity").alias("score"))
+    new = offered.join(bought, ["customer_id", "stock_code"], "left_anti")
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
+    ranked = new.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("customer_id", "rank", "stock_code", F.col("score").cast("double").alias("score"))
+
+
+STOCK_CODE_RECOMMENDATIONS_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, stock_code FROM invoice_lines WHERE {_PURCHASED_SQL} AND customer_id IS NOT NULL),
+c AS (SELECT stock_code, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.stock_code AS code, y.stock_code AS other, count(*) AS n
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.stock_code <> y.stock_code GROUP BY 1, 2),
+s AS (SELECT code, other, CAST(round(p.n / sqrt(CAST(a.n AS DOUBLE) * z.n), 6) AS DECIMAL(7,6)) AS similarity
+      FROM p JOIN c a ON a.stock_code = code JOIN c z ON z.stock_code = other),
+t AS (SELECT * FROM s WHERE similarity > 0 QUALIFY row_number() OVER (PARTITION BY code ORDER BY similarity DESC, other) <= 20),
+o AS (SELECT customer_id, other AS stock_code, sum(similarity) AS score FROM b JOIN t ON b.stock_code = t.code GROUP BY 1, 2)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code) AS INTEGER) AS rank,
+       stock_code, CAST(score AS DOUBLE) AS score
+FROM o ANTI JOIN b USING (customer_id, stock_code)
+QUALIFY rank <= 10
+"""

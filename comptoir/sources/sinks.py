@@ -54,6 +54,19 @@ def parquet_sink(df: DataFrame, path: str, mode: str = "errorifexists", partitio
     writer.parquet(path)
 
 
+def bucketed_sink(df: DataFrame, table: str, keys: Sequence[str], buckets: int, mode: str = "errorifexists") -> DataFrame:
+    """Save ``df`` as the catalogue table ``table``, dealt into ``buckets`` by ``keys``; returns the table.
+
+    Tables with equally many buckets are joined and grouped on these keys
+    without a shuffle. That pays for tables that are written once and joined
+    often. Each bucket is one file, so choose their number for a few hundred
+    megabytes each.
+    """
+    dealt = df.repartition(buckets, *keys)
+    dealt.write.mode(mode).format("parquet").bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def text_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-column text DataFrame as lines; by default fails if ``path`` exists."""
     if len(df.columns) != 1:

@@ -11,10 +11,11 @@ from comptoir.streaming.jobs import (
     word_count_stream,
     write_current_orders,
 )
-from comptoir.streaming.sinks import BucketMerge, PartialSums, UpdateLog, run_until_caught_up
+from comptoir.streaming.sinks import BucketMerge, DeliverOnce, PartialSums, UpdateLog, run_until_caught_up
 
 __all__ = [
     "BucketMerge",
+    "DeliverOnce",
     "PartialSums",
     "UpdateLog",
     "address_change_stream_merge",

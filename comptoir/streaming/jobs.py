@@ -7,7 +7,7 @@ without losing or repeating data. Each call processes what is available, in
 micro-batches of at most ``files_per_trigger`` files, then stops; scheduling
 the calls (or running with a processing-time trigger) is up to the caller.
 
-Stateful jobs (running counts, de-duplication by id) keep their state in the
+Running word counts keep their state in the
 checkpoint; on a large cluster set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
 that state lives off-heap and is checkpointed incrementally.
@@ -28,7 +28,7 @@ from comptoir.plans.addresses import change_rows, latest_address_versions, prese
 from comptoir.plans.sales import current_orders, line_amount, order_bookings, order_total_units
 from comptoir.sources.files import lossless_read_options
 from comptoir.sources.schemas import ADDRESS_CHANGES, ADDRESS_VALUES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
-from comptoir.streaming.sinks import BucketMerge, PartialSums, UpdateLog, run_until_caught_up
+from comptoir.streaming.sinks import BucketMerge, DeliverOnce, PartialSums, UpdateLog, run_until_caught_up
 
 
 def _parquet_stream(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
@@ -52,9 +52,13 @@ def order_line_stream_dedup(
 ) -> DataFrame:
     """Deliver every order line id once to a Parquet table, across restarts; returns the table."""
     lines = _parquet_stream(spark, source, ORDER_LINES, files_per_trigger)
-    deduped = lines.dropDuplicates(["orderlineid"])
-    run_until_caught_up(deduped.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
-    return spark.read.parquet(output)
+    deliver = DeliverOnce(output, "orderlineid")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        deliver(batch, batch_id)
+
+    run_until_caught_up(lines.writeStream.foreachBatch(each_batch), checkpoint)
+    return spark.read.schema(ORDER_LINES).parquet(output).select(*ORDER_LINES.fieldNames())
 
 
 def city_revenue_stream(
@@ -67,17 +71,16 @@ def city_revenue_stream(
 ) -> DataFrame:
     """Running revenue and line count per order city as order lines stream in.
 
-    Lines count once per line id: that de-duplication is the only streaming
-    state. Each micro-batch of new lines is then handled as a batch: amounts
+    Lines count once per line id; those counted are listed under ``state``, and
+    no streaming state is kept. Each micro-batch of new lines is handled as a batch: amounts
     are summed per order first (map-side, so a large order is one row before
     any shuffle), joined to ``current_orders_table`` (the current version of
     every order, see ``write_current_orders``) and summed per city; these
     per-batch partial sums are logged by batch id and added up.
     """
     lines = _parquet_stream(spark, source, ORDER_LINES, files_per_trigger)
-    new_lines = lines.dropDuplicates(["orderlineid"]).select(
-        lenient_bigint("orderid").alias("orderid"), line_amount().alias("amount_m")
-    )
+    lines = lines.select("orderlineid", lenient_bigint("orderid").alias("orderid"), line_amount().alias("amount_m"))
+    count_once = DeliverOnce(f"{state.rstrip('/')}/lines", "orderlineid")
 
     def per_city(batch: DataFrame) -> DataFrame:
         per_order = (
@@ -89,7 +92,11 @@ def city_revenue_stream(
         return joined.groupBy("city").agg(F.sum("amount_m").alias("amount_m"), F.sum("lines").alias("lines"))
 
     totals = PartialSums(state, ["city"], per_city)
-    run_until_caught_up(new_lines.writeStream.outputMode("append").foreachBatch(totals), checkpoint)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        totals(count_once(batch, batch_id), batch_id)
+
+    run_until_caught_up(lines.writeStream.foreachBatch(each_batch), checkpoint)
     return totals.current(spark).select(
         "city",
         F.col("amount_m").cast("double").alias("revenue"),

@@ -13,6 +13,7 @@ twice.
   their sums, so a batch costs only its own rows and a replay rewrites them.
 - ``BucketMerge`` folds each micro-batch into a keyed table split into hash
   buckets (``comptoir.operators.buckets``) and rewrites only those it touches.
+- ``DeliverOnce`` writes each key once and looks up earlier ones in its own output.
 """
 
 from __future__ import annotations
@@ -173,6 +174,41 @@ class BucketMerge:
         return self.table.read(spark)
 
 
+class DeliverOnce:
+    """Write each key of a stream once, to a table that is itself the record of what has been delivered.
+
+    A micro-batch lands in ``<path>/batch_id=<n>`` without the keys of earlier
+    batches. These are looked up in the key column of the table, between the
+    batch's smallest and greatest key; files are sorted by key, so that most
+    are skipped where keys grow with time. No streaming state is kept, however
+    many keys have passed.
+    """
+
+    def __init__(self, path: str, key: str):
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def _delivered(self, spark: SparkSession, kind: str, before: int) -> DataFrame | None:
+        try:
+            table = spark.read.schema(f"`{self.key}` {kind}, batch_id long").parquet(self.path)
+        except AnalysisException:
+            return None
+        return table.filter(F.col("batch_id") < before).select(self.key)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the new rows of ``batch``; returns them."""
+        spark, key = batch.sparkSession, F.col(self.key)
+        fresh = batch.dropDuplicates([self.key])
+        delivered = self._delivered(spark, batch.schema[self.key].dataType.simpleString(), batch_id)
+        if delivered is not None:
+            low, high = batch.agg(F.min(self.key), F.max(self.key)).first()
+            known = delivered.filter(key.between(low, high) | key.isNull()).select(key.alias("_delivered"))
+            fresh = fresh.join(known, key.eqNullSafe(F.col("_delivered")), "left_anti")
+        folder = f"{self.path}/batch_id={batch_id}"
+        fresh.sortWithinPartitions(self.key).write.mode("overwrite").parquet(folder)
+        return spark.read.schema(batch.schema).parquet(folder)
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Start a streaming write that processes everything available now, then stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

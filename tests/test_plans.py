@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pytest
 
@@ -10,6 +11,7 @@ from comptoir.jobs import addresses as address_jobs
 from comptoir.jobs import invoices as invoice_jobs
 from comptoir.jobs import sales as sales_jobs
 from comptoir.jobs import text as text_jobs
+from comptoir.sources.sinks import bucketed_sink
 from compare import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -109,3 +111,12 @@ def _table_jobs():
 def test_no_report_plans_a_cross_join(spark, tables_dir, job):
     plan = plan_text(job(spark, tables_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    orders = spark.range(1000).selectExpr("id AS orderid", "id % 7 AS city")
+    lines = spark.range(5000).selectExpr("id % 1200 AS orderid", "id AS line")
+    stored = [bucketed_sink(df, f"{name}_by_order_{uuid.uuid4().hex[:8]}", ["orderid"], 4) for name, df in (("orders", orders), ("lines", lines))]
+    joined = stored[1].hint("merge").join(stored[0], "orderid").groupBy("orderid").count()
+    assert "Exchange" not in plan_text(joined, "simple")
+    assert joined.agg({"count": "sum"}).first()[0] == lines.join(orders, "orderid").count()

@@ -60,3 +60,15 @@ def test_segments_of_equal_and_different_buyers(spark):
     found = {tuple(r) for r in purchases.buyer_segments(lines(spark, *rows)).collect()}
     assert found == {(n, n, 1, n) for n in range(1, 6)}
     assert purchases.buyer_segments(lines(spark)).count() == 0
+
+
+def test_recommended_codes_are_those_of_similar_buyers(spark):
+    baskets = {1: "AB", 2: "AB", 3: "AC", 4: "A", 5: "D", None: "AD"}
+    rows = [(str(n), code, 1, "2023-01-02", buyer) for n, (buyer, codes) in enumerate(baskets.items()) for code in codes]
+    table = lines(spark, *rows, ("C9", "D", 1, "2023-01-02", 1), ("10", "D", -1, "2023-01-02", 1))
+    found = {tuple(r) for r in purchases.stock_code_recommendations(table).collect()}
+    # A has four buyers, B two and C one: A and B are similar by 2 / sqrt(8), A and C by 1 / sqrt(4). Nobody shares D.
+    assert found == {(1, 1, "C", 0.5), (2, 1, "C", 0.5), (3, 1, "B", 0.707107), (4, 1, "B", 0.707107), (4, 2, "C", 0.5)}
+    only_best = purchases.stock_code_recommendations(table, neighbours=1, k=1).collect()
+    assert {tuple(r) for r in only_best} == {(3, 1, "B", 0.707107), (4, 1, "B", 0.707107)}
+    assert purchases.stock_code_recommendations(lines(spark)).count() == 0

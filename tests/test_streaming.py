@@ -16,7 +16,7 @@ from comptoir.session import work_path
 from comptoir.sources.schemas import ADDRESS_CHANGES, ADDRESSES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
 from comptoir.sources.sinks import csv_sink
 from comptoir.streaming import jobs as stream_jobs
-from comptoir.streaming.sinks import BucketMerge, UpdateLog
+from comptoir.streaming.sinks import BucketMerge, DeliverOnce, UpdateLog
 
 T0 = dt.datetime(2022, 3, 1, 12, 0, 0)
 
@@ -61,6 +61,28 @@ def test_order_line_dedup_across_waves(spark):
     assert sorted(r.orderlineid for r in out.collect()) == [1, 2]
 
 
+def test_keys_are_delivered_once_without_streaming_state(spark):
+    run = work_path(spark, "deliver_once")
+    deliver = DeliverOnce(f"{run}/out", "id")
+    batch = lambda *ids: spark.createDataFrame([(i, "x") for i in ids], "id long, note string")
+    delivered = lambda n, *ids: sorted((r.id for r in deliver(batch(*ids), n).collect()), key=str)
+    assert delivered(0, 1, 1, 5, None) == [1, 5, None]
+    assert delivered(1, 5, 3, None) == [3]
+    assert delivered(2, 1, 3, 9) == [9]
+    assert delivered(3) == []
+    # A replayed batch delivers the same rows again, in place of the first ones.
+    assert delivered(1, 5, 3, None) == [3]
+    assert sorted(r.id or 0 for r in spark.read.parquet(f"{run}/out").collect()) == [0, 1, 3, 5, 9]
+
+
+def test_order_line_stream_keeps_no_state(spark):
+    run = work_path(spark, "line_state")
+    lines = spark.createDataFrame([(1, "10", "p", None, "1.00", "1", "1.00")], ORDER_LINES)
+    land(lines, f"{run}/in", 0)
+    stream_jobs.order_line_stream_dedup(spark, f"{run}/in", f"{run}/out", f"{run}/ckpt")
+    assert not os.path.exists(f"{run.removeprefix('file:')}/ckpt/state")
+
+
 def test_address_change_stream_resolves_out_of_order_changes(spark):
     dump = spark.createDataFrame(
         [("A", "1", "Rue", "01000", "X", "OSM", "1", "1"), ("B", "2", "Rue", "02000", "Y", "OD", "2", "2")] * 2,
