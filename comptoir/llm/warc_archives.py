@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -30,8 +31,10 @@ from comptoir.llm.support import stored
 LINE_END = "\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD_ID = "urn:page:"
-# Records per archive; readers take one archive at a time into memory.
+# Records per archive; readers hold one compressed archive at a time.
 ARCHIVE_RECORDS = 2_000
+# Unpacked bytes that are read ahead.
+READ_BYTES = 1 << 18
 # Captures that one task merges in memory.
 RANGE_CAPTURES = 500_000
 CAPTURE = "url_key string, captured_at string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -96,16 +99,23 @@ def url_key(url: str | None) -> str:
 
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an archive, compressed or not."""
+    """Headers and block of each record of an archive, compressed or not.
+
+    A compressed archive is unpacked as it is read: besides its own bytes, only one record is in memory.
+    """
+    stream = io.BytesIO(archive)
     if archive[:2] == b"\x1f\x8b":
-        archive = gzip.decompress(archive)
-    at = 0
-    while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in archive[at:end].decode().split(LINE_END)[1:])
-        at = end + 4 + int(headers["Content-Length"])
-        yield headers, archive[end + 4 : at]
-        at += 4
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), READ_BYTES)
+    while stream.readline():
+        headers = {}
+        while line := stream.readline().decode().removesuffix(LINE_END):
+            name, _, value = line.partition(": ")
+            headers[name] = value
+        size = int(headers["Content-Length"])
+        block = stream.read(size)
+        if len(block) < size or stream.read(4) != b"\r\n\r\n":
+            raise ValueError(f"record {headers.get('WARC-Record-ID')} is cut off")
+        yield headers, block
 
 
 def _capture(headers: dict[str, str], block: bytes) -> tuple:
