@@ -4,7 +4,7 @@ without one they use a fresh folder under the session's checkpoint root.
 Each job ``name(spark, tables_dir)`` reads the tables it needs from
 ``tables_dir`` (one ``<table>.parquet`` dataset per table, read with its
 declared schema) and returns the report built by the function of the same
-name in ``comptoir.plans.addresses``, whose docstring says what it computes.
+name in ``comptoir.plans.addresses`` or ``comptoir.plans.places``, whose docstring says what it computes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from comptoir.functions.codes import department_code
 from comptoir.operators.merge import commit_snapshot, last_snapshot, read_current
 from comptoir.operators.quarantine import write_checked
-from comptoir.plans import addresses
+from comptoir.plans import addresses, places
 from comptoir.plans.sales import current_orders
 from comptoir.session import work_path
 from comptoir.sources.files import lossless_csv_read
@@ -132,3 +132,12 @@ def order_geocoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders placed on the map by ``comptoir.plans.addresses.order_geocoding``."""
     orders = current_orders(read_table(spark, tables_dir, "shop_orders"), ["zipcode", "city"])
     return addresses.order_geocoding(orders, _dump(spark, tables_dir))
+
+
+def inserted_address_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.inserted_address_neighbours(_dump(spark, tables_dir), read_table(spark, tables_dir, "address_changes"))
+
+
+def delivery_depots(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Depot sites for the current orders, as ``order_geocoding`` places them."""
+    return places.delivery_depots(order_geocoding(spark, tables_dir), k)

@@ -113,7 +113,7 @@ FROM (SELECT DISTINCT * FROM addresses) GROUP BY 1, 2
 # ---------------------------------------------------------------- quality and coordinates
 
 
-def _coordinates() -> tuple[Column, Column, Column]:
+def coordinates() -> tuple[Column, Column, Column]:
     """Parsed latitude, longitude and whether the pair is usable."""
     lat = plain_decimal("latitude")
     lon = plain_decimal("longitude")
@@ -131,7 +131,7 @@ def address_quality_report(addresses: DataFrame) -> DataFrame:
     """Per department: addresses, bad postcodes, unknown provenance codes and unusable coordinates."""
     # The id identifies an address; copies are identical rows.
     per_id = addresses.select("id_bano", "code_postal", "code_source_bano", "latitude", "longitude").distinct()
-    _, _, usable = _coordinates()
+    _, _, usable = coordinates()
     bad_postcode = F.col("code_postal").isNull() | ~F.col("code_postal").rlike(POSTCODE_PATTERN)
     unknown = ~F.coalesce(F.col("code_source_bano").isin(*PROVENANCE_LABELS), F.lit(False))
     return per_id.groupBy(department_code("code_postal").alias("department")).agg(
@@ -143,7 +143,7 @@ def address_quality_report(addresses: DataFrame) -> DataFrame:
 
 
 _PLAIN_SQL = "CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') THEN CAST(trim({c}) AS DOUBLE) END"
-_USABLE_SQL = (
+USABLE_SQL = (
     f"coalesce(({_PLAIN_SQL.format(c='latitude')} BETWEEN -90 AND 90) AND ({_PLAIN_SQL.format(c='longitude')} BETWEEN -180 AND 180)"
     f" AND NOT ({_PLAIN_SQL.format(c='latitude')} = 0 AND {_PLAIN_SQL.format(c='longitude')} = 0), false)"
 )
@@ -152,14 +152,14 @@ ADDRESS_QUALITY_REPORT_SQL = f"""
 SELECT substr(code_postal, 1, 2) AS department, count(*) AS addresses,
        count(*) FILTER (WHERE code_postal IS NULL OR NOT regexp_matches(code_postal, '^[0-9]{{5}}$')) AS bad_postcode,
        count(*) FILTER (WHERE code_source_bano IS NULL OR code_source_bano NOT IN ('OSM', 'OD', 'O+O', 'CAD', 'C+O')) AS unknown_source,
-       count(*) FILTER (WHERE NOT {_USABLE_SQL}) AS bad_coordinates
+       count(*) FILTER (WHERE NOT {USABLE_SQL}) AS bad_coordinates
 FROM (SELECT DISTINCT * FROM addresses) GROUP BY 1
 """
 
 
 def parse_coordinates(addresses: DataFrame) -> Checked:
     """Usable coordinates as numbers (id_bano, lat, lon); the other addresses quarantined with their text."""
-    lat, lon, usable = _coordinates()
+    lat, lon, usable = coordinates()
     per_id = addresses.select("id_bano", "latitude", "longitude").distinct()
     parsed = per_id.select("*", lat.alias("lat"), lon.alias("lon"), usable.alias("_usable"))
     checked = quarantine(parsed, F.col("_usable"))
@@ -172,7 +172,7 @@ def parse_coordinates(addresses: DataFrame) -> Checked:
 
 ADDRESS_COORDINATES_PARSE_SQL = f"""
 SELECT id_bano, {_PLAIN_SQL.format(c='latitude')} AS lat, {_PLAIN_SQL.format(c='longitude')} AS lon
-FROM (SELECT DISTINCT id_bano, latitude, longitude FROM addresses) WHERE {_USABLE_SQL}
+FROM (SELECT DISTINCT id_bano, latitude, longitude FROM addresses) WHERE {USABLE_SQL}
 """
 
 
@@ -321,7 +321,7 @@ def order_geocoding(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     Addresses are reduced to one row per commune before the join, so a large
     city multiplies no rows.
     """
-    lat, lon, usable = _coordinates()
+    lat, lon, usable = coordinates()
     per_id = addresses.select("id_bano", "code_postal", "nom_commune", "latitude", "longitude").distinct()
     place = [department_code(_full_postcode("code_postal")).alias("department"), trim_upper("nom_commune").alias("commune")]
     # Summed as decimals, so that a mean does not depend on the order in which tasks end.
@@ -332,7 +332,7 @@ def order_geocoding(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     return found.select("orderid", "department", F.coalesce("addresses", F.lit(0)).cast("bigint").alias("addresses"), "lat", "lon")
 
 
-_MEAN_SQL = "CAST(sum(TRY_CAST(trim({c}) AS DECIMAL(28,12))) FILTER (WHERE " + _USABLE_SQL + ") AS DOUBLE) / count(*) FILTER (WHERE " + _USABLE_SQL + ")"
+_MEAN_SQL = "CAST(sum(TRY_CAST(trim({c}) AS DECIMAL(28,12))) FILTER (WHERE " + USABLE_SQL + ") AS DOUBLE) / count(*) FILTER (WHERE " + USABLE_SQL + ")"
 _DEPARTMENT_SQL = "substr(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}') THEN '0' || {c} ELSE {c} END, 1, 2)"
 ORDER_GEOCODING_SQL = f"""
 WITH c AS (
