@@ -29,6 +29,7 @@ duplicates when the weighted Jaccard similarity of these sets is 0.8 or more.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -187,6 +188,13 @@ def some_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.join(checked_broadcast(nodes, MAX_BROADCAST_ROW_IDS), "node", "left_semi")
 
 
+def shared_weight(few: tuple[np.ndarray, np.ndarray], many: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weight that two texts have in common, each given as sorted shingles and their weights; quickest with the shorter one first."""
+    (hashes, weight), (others, other_weight) = few, many
+    at = np.minimum(others.searchsorted(hashes), len(others) - 1)
+    return float(np.minimum(weight, other_weight[at])[others[at] == hashes].sum())
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
     """The ``pairs`` (a, b) of nodes whose texts have a weighted Jaccard similarity of ``SIMILARITY`` or more.
 
@@ -205,21 +213,22 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
     sides = [whole.select(F.col("node").alias(k), F.col("packed").alias(f"text_{k}")) for k in "ab"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def weigh(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+        def weigh(packed: bytes) -> tuple[np.ndarray, np.ndarray, float]:
             hashes, times = shingles(zstandard.decompress(packed).decode())
-            return hashes, weights(hashes, times, frequent.value)
+            weight = weights(hashes, times, frequent.value)
+            return hashes, weight, float(weight.sum())
 
         # A text often meets many others; of long ones, few fit in memory.
-        short, long = lru_cache(maxsize=4096)(weigh), lru_cache(maxsize=64)(weigh)
-        weighted = lambda packed: (short if len(packed) < 4096 else long)(packed)
+        sizes = ((1024, 16_384), (4096, 2048), (math.inf, 64))
+        kept = [(below, lru_cache(maxsize=most)(weigh)) for below, most in sizes]
+        weighted = lambda packed: next(get for below, get in kept if len(packed) < below)(packed)
 
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                (ha, wa), (hb, wb) = weighted(a.as_py()), weighted(b.as_py())
-                _, ia, ib = np.intersect1d(ha, hb, assume_unique=True, return_indices=True)
-                shared = float(np.minimum(wa[ia], wb[ib]).sum())
-                keep.append(shared >= SIMILARITY * (float(wa.sum()) + float(wb.sum()) - shared))
+                one, other = weighted(a.as_py()), weighted(b.as_py())
+                shared = shared_weight(*sorted((one[:2], other[:2]), key=lambda text: len(text[0])))
+                keep.append(shared >= SIMILARITY * (one[2] + other[2] - shared))
             yield pa.record_batch(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     similar = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "links")
