@@ -37,8 +37,10 @@ MAX_WORDS = 5
 WORDS_IN_MEMORY = 1_000_000
 # Phrases counted at a time in a task, and about as many in each part that is merged.
 PHRASES_AT_ONCE = 3_000_000
-# Word numbers in one row of the written texts.
-ROW_NUMBERS = 500_000
+# Word numbers handled at a time in a task.
+NUMBERS_AT_ONCE = 500_000
+# Word numbers in one row of the written texts, about. Readers hold thousands of rows at a time, so rows are short.
+ROW_NUMBERS = 1000
 # Bits of the quotients by which longer phrases look up shorter ones.
 LOOKUP_BITS = 23
 NUMBER_BLOCKS = 256
@@ -92,8 +94,18 @@ def _without_gaps(numbers: np.ndarray) -> np.ndarray:
     return numbers[keep]
 
 
+def _short_rows(numbers: np.ndarray) -> pa.ListArray:
+    """Word numbers, of which the last is 0, in rows of about ``ROW_NUMBERS`` that end with a 0, so that no phrase is cut."""
+    breaks = np.flatnonzero(numbers == 0)
+    ends = breaks[np.diff(breaks // ROW_NUMBERS, append=-1) != 0] + 1
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(numbers))
+
+
 def number_texts(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """(numbers): the texts of rows (lang, text) as word numbers, 0 for words that ``known`` (lang, word, number) lacks and between phrases."""
+    """(numbers): the texts of rows (lang, text) as word numbers, 0 for words that ``known`` (lang, word, number) lacks and between phrases.
+
+    Each row ends with a 0.
+    """
     if not row_count_at_most(known, WORDS_IN_MEMORY):
         return _number_by_join(rows, known)
     table = known.select("lang", "word", "number").toArrow()
@@ -104,17 +116,18 @@ def number_texts(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def taken(found: list[int]) -> pa.RecordBatch:
-            return pa.record_batch([pa.array([_without_gaps(np.array(found, dtype=np.int64))], pa.list_(pa.int64()))], names=["numbers"])
+            return pa.record_batch([_short_rows(_without_gaps(np.array(found, dtype=np.int64)))], names=["numbers"])
 
         for batch in batches:
             found: list[int] = []
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found.extend(map(numbers.value.get(lang, {}).get, phrase_words(text.as_py()), repeat(0)))
                 found.append(0)
-                if len(found) >= ROW_NUMBERS:
+                if len(found) >= NUMBERS_AT_ONCE:
                     yield taken(found)
                     found = []
-            yield taken(found)
+            if found:
+                yield taken(found)
 
     return rows.mapInArrow(code, "numbers array<long>")
 
@@ -132,7 +145,8 @@ def _number_by_join(rows: DataFrame, known: DataFrame) -> DataFrame:
     words = rows.select(F.monotonically_increasing_id().alias("row"), "lang", "text").mapInArrow(spread, "row long, at long, lang string, word string")
     placed = words.join(known.select("lang", "word", "number"), ["lang", "word"]).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "number"))).alias("found"))
     after = lambda x, i: F.when(F.col("found")[i - 1]["at"] + 1 == x["at"], F.array(x["number"])).otherwise(F.array(F.lit(0).cast("long"), x["number"]))
-    return placed.select(F.flatten(F.transform("found", lambda x, i: F.when(i == 0, F.array(x["number"])).otherwise(after(x, i)))).alias("numbers"))
+    numbers = F.flatten(F.transform("found", lambda x, i: F.when(i == 0, F.array(x["number"])).otherwise(after(x, i))))
+    return placed.select(F.concat(numbers, F.array(F.lit(0).cast("long"))).alias("numbers"))
 
 
 class PhraseBits:
@@ -259,8 +273,10 @@ def count_phrases(texts: DataFrame, total: int, length: int, bits: int, min_coun
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for row in batch.column(0):
-                numbers = row.values.to_numpy()
+            # Rows end with a 0, so no phrase goes on from one to the next.
+            texts = batch.column(0).flatten().to_numpy()
+            for start in range(0, len(texts), NUMBERS_AT_ONCE):
+                numbers = texts[start : start + NUMBERS_AT_ONCE + length - 1]
                 if len(numbers) < length:
                     continue
                 here = numbers != 0

@@ -52,6 +52,7 @@ def made_up_rows(n: int) -> list[tuple]:
 def test_collocations_equal_plain_counting(spark, monkeypatch, in_memory, at_once, top):
     monkeypatch.setattr(collocations, "WORDS_IN_MEMORY", in_memory)
     monkeypatch.setattr(collocations, "PHRASES_AT_ONCE", at_once)
+    monkeypatch.setattr(collocations, "NUMBERS_AT_ONCE", at_once)
     rows = made_up_rows(300)
     df = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, n long")
     got = [tuple(r) for r in collocations.find_collocations(df, min_count=6, top=top).collect()]
@@ -59,6 +60,15 @@ def test_collocations_equal_plain_counting(spark, monkeypatch, in_memory, at_onc
     assert len(want) > 20 and len(got) == len(set(got)) and set(got) == want
 
 
+def test_written_texts_have_short_rows(spark):
+    """Readers hold thousands of rows at a time, so long rows would fill their memory."""
+    rows = spark.createDataFrame([("en", "one two three, " * 200)] * 100, "lang string, text string")
+    known = spark.createDataFrame([("en", "one", 1), ("en", "two", 2), ("en", "three", 3)], "lang string, word string, number long")
+    texts = [r.numbers for r in collocations.number_texts(rows, known).collect()]
+    assert max(map(len, texts)) <= 2 * collocations.ROW_NUMBERS and all(t[-1] == 0 for t in texts)
+    assert sum(t[i : i + 4] == [1, 2, 3, 0] for t in texts for i in range(len(t))) == 100 * 200
+
+
 def test_tables_without_phrases(spark):
     df = spark.createDataFrame([("en", "one two three"), (None, None)], "lang string, text string")
     assert collocations.find_collocations(df).count() == 0
