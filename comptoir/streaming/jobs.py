@@ -3,9 +3,13 @@
 Every job reads new files of a landing folder with a declared schema, keeps
 its progress in a checkpoint folder, and writes through an exactly-once sink,
 so it can be stopped at any point and started again with the same checkpoint
-without losing or repeating data. Each call processes what is available, in
-micro-batches of at most ``files_per_trigger`` files, then stops; scheduling
-the calls (or running with a processing-time trigger) is up to the caller.
+without losing or repeating data. Each call processes what is available, then
+stops; scheduling the calls (or running with a processing-time trigger) is up
+to the caller.
+
+All that has landed is one micro-batch, unless ``files_per_trigger`` sets a
+limit. Every micro-batch costs a pass over the state or the table that it
+changes, so that many small ones cost far more than a few large ones.
 
 Running word counts keep their state in the
 checkpoint; on a large cluster set
@@ -31,10 +35,12 @@ from comptoir.sources.schemas import ADDRESS_CHANGES, ADDRESS_VALUES, INVOICE_LI
 from comptoir.streaming.sinks import BucketMerge, DeliverOnce, PartialSums, UpdateLog, run_until_caught_up
 
 
-def _parquet_stream(spark: SparkSession, source: str, schema, files_per_trigger: int) -> DataFrame:
+def _parquet_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None) -> DataFrame:
     """New Parquet files under ``source`` (sub-folders included), with exactly the declared columns."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    return stream.select(*schema.fieldNames())
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source).select(*schema.fieldNames())
 
 
 def word_count_stream(
@@ -48,7 +54,7 @@ def word_count_stream(
 
 
 def order_line_stream_dedup(
-    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Deliver every order line id once to a Parquet table, across restarts; returns the table."""
     lines = _parquet_stream(spark, source, ORDER_LINES, files_per_trigger)
@@ -67,7 +73,7 @@ def city_revenue_stream(
     current_orders_table: str,
     state: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running revenue and line count per order city as order lines stream in.
 
@@ -118,7 +124,7 @@ def order_stream_window_counts(
     checkpoint: str,
     lateness_seconds: int = 7 * 86_400,
     window: str = "5 seconds",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Orders and order value per window of order time as exports stream in; late exports set aside.
 
@@ -188,7 +194,7 @@ def address_change_stream_merge(
     source: str,
     table: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Apply a streamed address change feed to the dump; returns the current address table.
@@ -212,7 +218,7 @@ def address_change_stream_merge(
 
 
 def orders_upsert_stream(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Upsert order exports landing as files into a table keyed by order id, the latest export winning.
 
@@ -235,7 +241,7 @@ def city_revenue_corrections(
     versions: str,
     state: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Revenue booked and taken back per city and month while order exports stream in.

@@ -109,6 +109,16 @@ def test_address_change_stream_resolves_out_of_order_changes(spark):
     assert {r.id_bano: r.nom_voie for r in got.collect()} == {"A": "Late", "C": "Same instant, higher id"}
 
 
+def test_changes_in_many_files_rewrite_the_table_once(spark):
+    dump = spark.createDataFrame([(str(i), "1", "Rue", "01000", "X", "OSM", "1", "1") for i in range(40)], ADDRESSES)
+    feed = [(i, str(i), "U", T0, "9", "New", "01000", "X", "OSM", "1", "1") for i in range(40)]
+    run = work_path(spark, "address_files")
+    spark.createDataFrame(feed, ADDRESS_CHANGES).repartition(4).write.parquet(f"{run}/in")
+    got = stream_jobs.address_change_stream_merge(spark, dump, f"{run}/in", f"{run}/table", f"{run}/ckpt")
+    assert [r.nom_voie for r in got.collect()] == ["New"] * 40
+    assert sorted(spark.read.parquet(f"{run}/table/_commits").select("merge").toPandas()["merge"]) == [0, 1]
+
+
 def order(orderid, extracted, total):
     return (orderid, 1, None, T0, "Paris", "IF", "75001", "VI", total, 1, 1, extracted)
 
