@@ -44,7 +44,7 @@ def _parquet_stream(spark: SparkSession, source: str, schema, files_per_trigger:
 
 
 def word_count_stream(
-    spark: SparkSession, source: str, state: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, state: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Running token counts over text lines landing as Parquet files; returns the counts so far."""
     lines = _parquet_stream(spark, source, TEXT_LINES, files_per_trigger)

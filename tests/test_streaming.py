@@ -119,6 +119,15 @@ def test_changes_in_many_files_rewrite_the_table_once(spark):
     assert sorted(spark.read.parquet(f"{run}/table/_commits").select("merge").toPandas()["merge"]) == [0, 1]
 
 
+def test_lines_in_many_files_are_counted_at_once(spark):
+    run = work_path(spark, "word_files")
+    lines = spark.createDataFrame([(i, "f", i, "one two") for i in range(40)], "line_id long, file_name string, line_no long, value string")
+    lines.repartition(4).write.parquet(f"{run}/in")
+    got = stream_jobs.word_count_stream(spark, f"{run}/in", f"{run}/state", f"{run}/ckpt")
+    assert {tuple(r) for r in got.collect()} == {("one", 40), ("two", 40)}
+    assert spark.read.parquet(f"{run}/state/log").select("batch_id").distinct().count() == 1
+
+
 def order(orderid, extracted, total):
     return (orderid, 1, None, T0, "Paris", "IF", "75001", "VI", total, 1, 1, extracted)
 
