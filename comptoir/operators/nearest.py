@@ -64,7 +64,8 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     known = written(known.withColumn("name", F.xxhash64("place")), "places")
 
     located = _located(points.select("id", "own", "lat", "lon"))
-    open_cells = located.select(F.struct("*").alias("point"), F.lit(0).cast("long").alias("cell"))
+    # Computed, not a literal: joined to a constant, every point would be paired in a nested loop.
+    open_cells = located.select(F.struct("*").alias("point"), _cell(0).alias("cell"))
     for level in range(1, LEVELS + 1):
         ends = [end(axis).alias(f"{name}_{axis}") for axis in AXES for name, end in (("low", F.min), ("high", F.max))]
         names = [F.min("name").alias("least_name"), F.max("name").alias("last_name")]
