@@ -17,6 +17,7 @@ from comptoir.operators.relational import counts_side_by_side
 from comptoir.plans import invoices
 from comptoir.session import work_path
 from comptoir.sources.files import csv_scan_inferred, lossless_csv_read, read_delimited, schema_report
+from comptoir.sources.records import csv_records
 from comptoir.sources.files import decoded_uri, lossless_read_options
 from comptoir.sources.sinks import csv_sink
 from comptoir.sources.tables import read_table
@@ -87,7 +88,7 @@ def invoice_csv_export(
 def inferred_schema(spark: SparkSession, path: str) -> DataFrame:
     """Read one daily export with a header, inferring types from all rows; the inferred schema as rows."""
     # A description may span lines and hold quotes, which the export doubles.
-    df = csv_scan_inferred(spark, path, timestampFormat="yyyy-MM-dd HH:mm:ss", multiLine="true", escape='"')
+    df = csv_scan_inferred(spark, csv_records(spark, path), timestampFormat="yyyy-MM-dd HH:mm:ss", escape='"')
     return schema_report(spark, df)
 
 

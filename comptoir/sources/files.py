@@ -13,6 +13,7 @@ import csv
 from functools import reduce
 from urllib.parse import urlparse
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,14 +47,14 @@ def lossless_read_options(sep: str = ",", header: bool = True) -> dict[str, str]
 
 def read_delimited(
     spark: SparkSession,
-    path: str,
+    path: str | RDD[str],
     schema: T.StructType | None = None,
     sep: str = ",",
     header: bool = True,
     infer: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Read delimited text. With ``schema`` the columns bind by position and bad fields become NULL.
+    """Read delimited text, from files or an RDD of records. With ``schema`` the columns bind by position and bad fields become NULL.
 
     Without a schema every column is text, unless ``infer`` asks Spark to
     infer the types from all rows.
@@ -73,8 +74,8 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     return read_delimited(spark, path, sep=sep)
 
 
-def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",", **options: str) -> DataFrame:
-    """Delimited file with a header and types inferred from all rows; a blank first header cell is ``_c0``."""
+def csv_scan_inferred(spark: SparkSession, path: str | RDD[str], sep: str = ",", **options: str) -> DataFrame:
+    """Delimited file, or its records, with a header and types inferred from all rows; a blank first header cell is ``_c0``."""
     return read_delimited(spark, path, sep=sep, infer=True, **options)
 
 

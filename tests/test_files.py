@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 from collections import Counter
 
@@ -21,12 +23,14 @@ from comptoir.session import work_path
 from comptoir.sources.files import (
     csv_scan_by_header,
     csv_scan_folder,
+    csv_scan_inferred,
     csv_scan_typed,
     file_inventory,
     lossless_csv_read,
     schema_report,
     text_scan,
 )
+from comptoir.sources.records import csv_records
 from comptoir.sources.schemas import ADDRESSES, ORDERS
 from comptoir.sources.sinks import csv_sink, land_dataset, read_landed, text_sink
 
@@ -245,3 +249,26 @@ def test_types_are_inferred_past_line_breaks_and_quotes(spark, tmp_path):
     (tmp_path / "x.csv").write_text(',description,quantity,at\n1,"two\n""lines""",3,2023-01-05 10:00:00\n', encoding="utf-8")
     got = {r.name: r.type for r in inferred_schema(spark, f"file://{tmp_path}").collect()}
     assert got == {"_c0": "int", "description": "string", "quantity": "int", "at": "timestamp"}
+
+
+@pytest.mark.parametrize("part_bytes", [1, 7, 40, 1000])
+def test_records_that_span_lines_are_read_in_parts(spark, tmp_path, part_bytes):
+    values = ["plain", 'a "quoted" word', "two\nlines", '\n"\n\n",\n', ",", '"', "\n" * 30, "é\r\n😀", ""]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([["", "note", "n"], *([i, v, i] for i, v in enumerate(values * 2)), ["", "note", "n"]])
+    text.write('90,12" pipe,90\n91,"x"\r\n')
+    (tmp_path / "x.csv").write_bytes(text.getvalue().encode())
+    records = csv_records(spark, f"file://{tmp_path}", part_bytes=part_bytes)
+    assert records.getNumPartitions() >= len(text.getvalue()) // part_bytes
+    header, *rows = records.collect()
+    assert header == ",note,n\n"
+    expected = list(csv.reader(io.StringIO(text.getvalue(), newline="")))[1:]
+    assert [next(csv.reader(io.StringIO(r, newline=""))) for r in rows] == expected
+
+
+def test_types_are_inferred_from_all_parts_of_a_file(spark, tmp_path):
+    lines = [f'{i},"line\n{i}",{i}\n' for i in range(2000)] + ['3000000000,"",1.5\n']
+    (tmp_path / "x.csv").write_text(",note,n\n" + "".join(lines), encoding="utf-8")
+    table = csv_scan_inferred(spark, csv_records(spark, f"file://{tmp_path}", part_bytes=5000), escape='"')
+    assert table.dtypes == [("_c0", "bigint"), ("note", "string"), ("n", "double")]
+    assert table.rdd.getNumPartitions() > 4 and table.count() == 2001
