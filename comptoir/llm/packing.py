@@ -15,8 +15,10 @@ end to end and cut at sequence borders, so each task pads one sequence at most.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 
 from comptoir.llm.support import TokenTable, packed
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # Pieces of a class from which on no further cut is worth it: at most 1/17 of such a sequence is padding.
 FINEST_CLASS = 16
 # Memory of each of the two word tables of a worker.
@@ -45,6 +50,26 @@ def word_parts(word: str) -> tuple[str, ...]:
     return (stem, mark) if mark else (stem,)
 
 
+def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Token ids of each of many ``word_parts``.
+
+    Where the tokenizer hands plain lower-case words to its model as they are,
+    the model is asked at once, which takes a quarter of the time.
+    """
+    letters = string.ascii_lowercase
+    normal = tokenizer.normalizer.normalize_str(letters) if tokenizer.normalizer else letters
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+    as_is, model = [piece for piece, _ in pieces] == [letters], tokenizer.model
+
+    def encode(words: list[str]) -> list[bytes]:
+        ids = {w: packed([t.id for t in model.tokenize(w)]) for w in words if as_is and w.isascii() and w.isalpha()}
+        others = [w for w in words if w not in ids]
+        ids.update(zip(others, (packed(e.ids) for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
+        return [ids[w] for w in words]
+
+    return encode
+
+
 @lru_cache(maxsize=1)
 def word_table(tokenizer_file: str) -> TokenTable:
     """Token ids by word; lives as long as the worker process, so that later tasks find most words in it.
@@ -54,12 +79,11 @@ def word_table(tokenizer_file: str) -> TokenTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    parts = TokenTable(lambda new: [packed(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)], TABLE_BYTES)
+    parts = TokenTable(word_encoder(Tokenizer.from_file(tokenizer_file)), TABLE_BYTES)
 
     def encode(words: list[str]) -> list[bytes]:
         split = [word_parts(w) for w in words]
-        parts.learn(p for s in split for p in s)
+        parts.learn([p for s in split for p in s])
         return [b"".join(map(parts.__getitem__, s)) for s in split]
 
     return TokenTable(encode, TABLE_BYTES)

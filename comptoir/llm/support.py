@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,16 +86,15 @@ class TokenTable(dict):
         self.max_bytes = max_bytes
         self.bytes = 0
 
-    def learn(self, chunks: Iterable[str]) -> None:
+    def learn(self, chunks: list[str]) -> None:
         """Make sure that all ``chunks`` are in the table."""
-        chunks = set(chunks)
-        new = [c for c in chunks if c not in self]
+        new = list(set(filterfalse(self.__contains__, chunks)))
         # A chunk has at most as many ids as bytes; most have far fewer.
         size = sum(map(len, new)) * 2 + self.ENTRY_BYTES * len(new)
         if self.bytes + size > self.max_bytes:
             self.clear()
             self.bytes = 0
-            new = list(chunks)
+            new = list(set(chunks))
         if new:
             self.update(zip(new, self.encode(new), strict=True))
             self.bytes += size
