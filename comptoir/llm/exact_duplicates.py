@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.support import numbered_rows, stored, without_rows
+from comptoir.llm.support import few_rows_at_a_time, numbered_rows, stored, without_rows
 
 SPACE = b" \t\n\v\f\r"
 MIN_CHUNK, MAX_CHUNK = 1024, 65_536
@@ -69,7 +69,7 @@ def distinct_chunks(rows: DataFrame, seed: int = 0, id_bytes: int = 8) -> DataFr
             chunks = list({chunk for text in batch.column(0).cast(pa.binary()) for chunk in text_chunks(text.as_py())})
             yield pa.record_batch([pa.array(chunk_ids(chunks, seed, id_bytes), pa.int64()), pa.array(chunks, pa.binary())], names=["chunk_id", "chunk"])
 
-    return rows.select("text").mapInArrow(cut, "chunk_id long, chunk binary").distinct()
+    return rows.select("text").mapInArrow(few_rows_at_a_time(cut), "chunk_id long, chunk binary").distinct()
 
 
 def text_recipes(rows: DataFrame, seed: int = 0, id_bytes: int = 8) -> DataFrame:
@@ -91,7 +91,7 @@ def text_recipes(rows: DataFrame, seed: int = 0, id_bytes: int = 8) -> DataFrame
             yield pa.record_batch([*batch.columns[:3], pa.array(recipes, pa.list_(pa.int64())), pa.array(digests, pa.string())], names=names)
 
     sized = rows.select("row_id", "doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_points"), "text")
-    return sized.mapInArrow(describe, f"row_id long, doc_id {kind}, n_points long, recipe array<long>, text_sha256 string")
+    return sized.mapInArrow(few_rows_at_a_time(describe), f"row_id long, doc_id {kind}, n_points long, recipe array<long>, text_sha256 string")
 
 
 def verified_recipes(rows: DataFrame, id_bytes: int = 8) -> DataFrame:

@@ -40,7 +40,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptoir.llm.support import MAX_BROADCAST_ROW_IDS, discard, numbered_rows, stored, without_rows
+from comptoir.llm.support import MAX_BROADCAST_ROW_IDS, discard, few_rows_at_a_time, numbered_rows, stored, without_rows
 from comptoir.operators.graph import connected_components
 from comptoir.operators.joins import checked_broadcast, row_count_at_most
 
@@ -84,7 +84,7 @@ def bucket_counts(texts: DataFrame, bits: int) -> DataFrame:
         used = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["key", "n"])
 
-    return texts.select("text", "copies").mapInArrow(count_buckets, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.select("text", "copies").mapInArrow(few_rows_at_a_time(count_buckets), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +180,7 @@ def text_bands(texts: DataFrame, frequent) -> DataFrame:
         if nodes:
             yield signed(nodes, copies, sets)
 
-    return texts.select("node", "copies", "text").mapInArrow(sign, "node long, copies long, weight double, bands array<long>")
+    return texts.select("node", "copies", "text").mapInArrow(few_rows_at_a_time(sign), "node long, copies long, weight double, bands array<long>")
 
 
 def some_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
             yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["node", "packed"])
 
     needed = some_texts(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    whole = stored(needed.select("node", "text").mapInArrow(compress, "node long, packed binary"), "candidate-texts")
+    whole = stored(needed.select("node", "text").mapInArrow(few_rows_at_a_time(compress), "node long, packed binary"), "candidate-texts")
     sides = [whole.select(F.col("node").alias(k), F.col("packed").alias(f"text_{k}")) for k in "ab"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +231,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
                 keep.append(shared >= SIMILARITY * (one[2] + other[2] - shared))
             yield pa.record_batch(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    similar = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "links")
+    similar = stored(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(few_rows_at_a_time(verify), "a long, b long"), "links")
     discard(whole, pairs)
     return similar
 
@@ -244,9 +244,10 @@ def rare_shingles(texts: DataFrame, frequent) -> DataFrame:
     ``texts``, until no more than ``SIMILARITY`` of their weight is left; the
     ``first`` are those before no more than 2 s / (1 + s) is left, for a similarity s.
     """
-    counts = np.zeros(2**ORDER_BITS, dtype=np.int64)
+    # Any order will do that is the same for all texts, so that the largest counts need no telling apart.
+    counts = np.zeros(2**ORDER_BITS, dtype=np.uint16)
     found = bucket_counts(texts, ORDER_BITS).toArrow()
-    counts[found["key"].to_numpy()] = found["n"].to_numpy()
+    counts[found["key"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**16 - 1)
     counts = texts.sparkSession.sparkContext.broadcast(counts)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +262,7 @@ def rare_shingles(texts: DataFrame, frequent) -> DataFrame:
                 keys = hashes[order[:needed]].view(np.int64)
                 yield pa.record_batch([pa.array(np.full(len(keys), node)), pa.array(keys), pa.array(np.arange(len(keys)) < first)], names=["node", "bucket", "first"])
 
-    return texts.select("node", "text").mapInArrow(file, "node long, bucket long, first boolean")
+    return texts.select("node", "text").mapInArrow(few_rows_at_a_time(file), "node long, bucket long, first boolean")
 
 
 class _Classes:

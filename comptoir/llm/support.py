@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import filterfalse
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from comptoir.session import remove, work_path
 WORD_GAP = r"[\x20\x09-\x0D]"
 # Rows of 64-bit row numbers that may be sent to every executor (16 MB); more go through a shuffle join.
 MAX_BROADCAST_ROW_IDS = 2_000_000
+# Rows that a task of the duplicate searches holds as Python objects at a time.
+ROWS_AT_ONCE = 1000
 _kept: list[DataFrame] | None = None
 
 
@@ -68,6 +71,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def few_rows_at_a_time(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``function`` for ``mapInArrow``, given its rows in smaller batches.
+
+    Python workers outlive their tasks and keep the memory that these took at
+    their peak, beside whatever the executor does next. Small batches take
+    less, and what Arrow still holds at the end goes back to the system.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 class TokenTable(dict):
     """Token ids of each distinct chunk of text, segmented once and then looked up.
 
