@@ -15,12 +15,16 @@ end to end and cut at sequence borders, so each task pads one sequence at most.
 from __future__ import annotations
 
 import os
-import string
+import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import TYPE_CHECKING
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,38 +36,45 @@ if TYPE_CHECKING:
 
 # Pieces of a class from which on no further cut is worth it: at most 1/17 of such a sequence is padding.
 FINEST_CLASS = 16
-# Memory of each of the two word tables of a worker.
-TABLE_BYTES = 100_000_000
+# Marks that may end a word. The apostrophe is none of them, as "'s" and the like are units.
+MARKS = ".,!?;:#*$%&|<>"
+# Memory of the word table of a worker.
+TABLE_BYTES = 60_000_000
+# Text that is split into words at a time.
+TEXT_BYTES = 1_000_000
 PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def word_parts(word: str) -> tuple[str, ...]:
-    """A word without its final punctuation mark, in lower case if that is plain ASCII, and the mark.
+def plain_letters(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer hands to its model for each letter, if it treats the letters of a word one by one.
 
-    A word that isn't all letters, or has a letter whose lower case isn't one
-    ("İ" leaves a dot that the tokenizer joins to the mark), stays whole.
+    Only letters below U+0300, where combining marks begin: none of these joins with its neighbour.
     """
-    stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",", "!", "?", ";", ":") else (word, "")
-    if not stem.isalpha() or not (stem.isascii() or stem.lower().isalpha()):
-        return (word,)
-    stem = stem.lower() if stem.isascii() else stem
-    return (stem, mark) if mark else (stem,)
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if tokenizer.pre_tokenizer else [normal]
+
+    single = {c: pieces(c) for c in map(chr, range(0x300)) if c.isalpha()}
+    letters = {c: p[0] for c, p in single.items() if len(p) == 1}
+    return letters if pieces("".join(letters)) == ["".join(letters.values())] else {}
 
 
 def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Token ids of each of many ``word_parts``.
+    """Token ids of each of many words.
 
-    Where the tokenizer hands plain lower-case words to its model as they are,
-    the model is asked at once, which takes a quarter of the time.
+    Words of ``plain_letters`` alone go straight to the tokenizer's model, which
+    takes a third of the time.
     """
-    letters = string.ascii_lowercase
-    normal = tokenizer.normalizer.normalize_str(letters) if tokenizer.normalizer else letters
-    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
-    as_is, model = [piece for piece, _ in pieces] == [letters], tokenizer.model
+    letters, tokenize = plain_letters(tokenizer), tokenizer.model.tokenize
 
     def encode(words: list[str]) -> list[bytes]:
-        ids = {w: packed([t.id for t in model.tokenize(w)]) for w in words if as_is and w.isascii() and w.isalpha()}
-        others = [w for w in words if w not in ids]
+        ids, others = {}, []
+        for word in words:
+            try:
+                ids[word] = packed([t.id for t in tokenize("".join([letters[c] for c in word]))])
+            except KeyError:
+                others.append(word)
         ids.update(zip(others, (packed(e.ids) for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
         return [ids[w] for w in words]
 
@@ -72,21 +83,66 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
 
 @lru_cache(maxsize=1)
 def word_table(tokenizer_file: str) -> TokenTable:
-    """Token ids by word; lives as long as the worker process, so that later tasks find most words in it.
-
-    Spellings that differ in capitals or a final mark share their stem's ids.
-    """
+    """Token ids by word; lives as long as the worker process, so that later tasks find most words in it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    parts = TokenTable(word_encoder(Tokenizer.from_file(tokenizer_file)), TABLE_BYTES)
+    return TokenTable(word_encoder(Tokenizer.from_file(tokenizer_file)), TABLE_BYTES)
 
-    def encode(words: list[str]) -> list[bytes]:
-        split = [word_parts(w) for w in words]
-        parts.learn([p for s in split for p in s])
-        return [b"".join(map(parts.__getitem__, s)) for s in split]
 
-    return TokenTable(encode, TABLE_BYTES)
+@lru_cache(maxsize=1)
+def letters_with_signs() -> str:
+    """The letters that aren't one when normalized and in lower case."""
+    return "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalpha() and not unicodedata.normalize("NFC", c).lower().isalpha())
+
+
+def word_parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words without their final punctuation marks, A-Z in lower case, and the marks.
+
+    Words that aren't all letters stay whole, as do those with letters of which a
+    tokenizer makes a letter and a sign, which it joins to the marks: "क़" when it
+    normalizes, "İ" in lower case.
+    """
+    stems = pc.utf8_rtrim(words, MARKS)
+    plain = pc.and_not(pc.utf8_is_alpha(stems), pc.match_substring_regex(stems, f"[{letters_with_signs()}]"))
+    marks = pc.replace_substring_regex(words, f"[^{MARKS}]+", "")
+    return pc.if_else(plain, pc.ascii_lower(stems), words), pc.if_else(plain, marks, "")
+
+
+def in_order(values: np.ndarray, ends: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ``values``, given by their ends, put in another order; any may occur many times or never."""
+    lengths = np.diff(ends, prepend=0)
+    new_lengths = lengths[order]
+    new_ends = np.cumsum(new_lengths)
+    shift = np.repeat((ends - lengths)[order] - (new_ends - new_lengths), new_lengths)
+    return values[shift + np.arange(len(shift))], new_ends
+
+
+def text_ids(texts: pa.Array, table: TokenTable) -> Iterator[bytes]:
+    """Token ids of each text. Every distinct word is looked up once, spellings with other capitals or marks together."""
+    words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    coded = words.flatten().dictionary_encode()
+    parts = pa.concat_arrays(word_parts(coded.dictionary)).dictionary_encode()
+    chunks = parts.dictionary.to_pylist()
+    table.learn(chunks)
+    ids = [table[c] for c in chunks]
+
+    part_ends = np.cumsum([len(i) // 4 for i in ids], dtype=np.int64)
+    of_words, ends = in_order(np.frombuffer(b"".join(ids), "<u4"), part_ends, parts.indices.to_numpy().reshape(2, -1).T.reshape(-1))
+    of_texts, ends = in_order(of_words, ends[1::2], coded.indices.to_numpy())
+    borders = np.append(0, ends)[np.cumsum(np.append(0, pc.list_value_length(words).to_numpy()))]
+    for start, end in pairwise(borders.tolist()):
+        yield of_texts[start:end].tobytes()
+
+
+def some_texts_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (id, text) in batches of about ``TEXT_BYTES``."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+        borders = np.flatnonzero(np.diff(size // TEXT_BYTES)) + 1
+        for start, end in pairwise([0, *borders.tolist(), batch.num_rows]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def piece_lengths(tokens: int, capacity: int, finest: int = FINEST_CLASS) -> list[int]:
@@ -174,13 +230,15 @@ def pack_documents(
         table = word_table(tokenizer_file)
         schema = pa.schema([("doc_id", pa.int64())] + [(n, pa.int64()) for n in ("start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())])
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
-        for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                packer.add(doc, table.ids((text.as_py() or "").replace("\n", " ").split(" ")) + end)
+        for batch in some_texts_at_a_time(batches):
+            for doc, ids in zip(batch.column(0).to_pylist(), text_ids(batch.column(1), table), strict=True):
+                packer.add(doc, ids + end)
                 if len(packer.done) >= 5_000:
                     yield packer.take(schema)
         packer.finish()
         yield packer.take(schema)
+        # The worker lives on; what Arrow still holds goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(pack, f"doc_id long, {PIECE_COLUMNS}")
