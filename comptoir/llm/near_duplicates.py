@@ -21,9 +21,11 @@ duplicates when the weighted Jaccard similarity of these sets is 0.8 or more.
    to each other only. They share 8/9 of the lighter one's weight and 0.8 of the
    heavier one's, so one of the rarest shingles that make up the other 1/9 of the
    first is among those that make up 0.2 of the second. Texts are filed under these
-   alone, and pairs of different classes that meet so are compared. A text of
-   which 1/9 occurs nowhere else meets only lighter ones, however many others
-   have a passage in common with it.
+   alone. The first shingle in this order that two texts share leaves them nothing
+   in common before it, so the weight from there on limits how similar they can be.
+   Only pairs of different classes that this allows to reach 0.8 are compared:
+   edited copies that differ too much cost nothing, however many have a passage in
+   common.
 5. Links join texts into classes. Copies of a text are one node throughout.
 """
 
@@ -237,12 +239,15 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, frequent) -> DataFrame:
 
 
 def rare_shingles(texts: DataFrame, frequent) -> DataFrame:
-    """(node, bucket, first): texts under their rarest shingles, so that any two of similarity ``SIMILARITY`` or more share a bucket.
+    """(node, bucket, first, reach): texts under their rarest shingles, so that any two of similarity ``SIMILARITY`` or more share a bucket.
 
     In that bucket the lighter text is among the ``first``. All texts take
     shingles in one order, by how often those of the same hash bucket occur in
     ``texts``, until no more than ``SIMILARITY`` of their weight is left; the
     ``first`` are those before no more than 2 s / (1 + s) is left, for a similarity s.
+    Two such texts have at least s / (1 + s) of their summed weight in common, all
+    of it from their first common shingle on. ``reach`` is the greatest weight
+    of another text for which what is left from this shingle on is enough.
     """
     # Any order will do that is the same for all texts, so that the largest counts need no telling apart.
     counts = np.zeros(2**ORDER_BITS, dtype=np.uint16)
@@ -258,11 +263,32 @@ def rare_shingles(texts: DataFrame, frequent) -> DataFrame:
                 order = np.lexsort([hashes, counts.value[_bucket(hashes, ORDER_BITS)]])
                 # A little more than needed, for rounding.
                 left_out = [1 - 2 * SIMILARITY / (1 + SIMILARITY) + 1e-6, 1 - SIMILARITY + 1e-6]
-                first, needed = np.searchsorted(np.cumsum(weight[order]), np.array(left_out) * weight.sum()) + 1
+                passed, total = np.cumsum(weight[order]), weight.sum()
+                first, needed = np.searchsorted(passed, np.array(left_out) * total) + 1
                 keys = hashes[order[:needed]].view(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(keys), node)), pa.array(keys), pa.array(np.arange(len(keys)) < first)], names=["node", "bucket", "first"])
+                left = (1 + 1e-6) * total - np.concatenate([[0], passed[: len(keys) - 1]])
+                reach = (1 + SIMILARITY) / SIMILARITY * left - total
+                columns = [np.full(len(keys), node), keys, np.arange(len(keys)) < first, reach]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["node", "bucket", "first", "reach"])
 
-    return texts.select("node", "text").mapInArrow(few_rows_at_a_time(file), "node long, bucket long, first boolean")
+    return texts.select("node", "text").mapInArrow(few_rows_at_a_time(file), "node long, bucket long, first boolean, reach double")
+
+
+def within_reach(filed: DataFrame) -> DataFrame:
+    """The rows of ``filed`` (bucket, label, weight, reach, ...) that a text of another label in their bucket may be similar to.
+
+    Such a text reaches their weight, and they reach its. Only the greatest reach
+    and the least weight of other labels are looked at, so a few more rows may stay.
+    """
+    by_label = filed.groupBy("bucket", "label").agg(F.max("reach").alias("reach"), F.min("weight").alias("weight"))
+    ends = by_label.groupBy("bucket").agg(F.max(F.struct("reach", "label")).alias("far"), F.min(F.struct("weight", "label")).alias("light"))
+    # The label that holds the greatest reach or least weight of a bucket meets the next one.
+    next_far = F.max(F.when(F.col("label") != F.col("far.label"), F.col("reach"))).alias("next_far")
+    next_light = F.min(F.when(F.col("label") != F.col("light.label"), F.col("weight"))).alias("next_light")
+    ends = by_label.join(ends, "bucket").groupBy("bucket", "far", "light").agg(next_far, next_light).filter("next_far IS NOT NULL")
+    far = F.when(F.col("label") == F.col("far.label"), F.col("next_far")).otherwise(F.col("far.reach"))
+    light = F.when(F.col("label") == F.col("light.label"), F.col("next_light")).otherwise(F.col("light.weight"))
+    return filed.join(ends, "bucket").filter((far >= F.col("weight")) & (light <= F.col("reach"))).select(*filed.columns)
 
 
 class _Classes:
@@ -309,23 +335,22 @@ def near_duplicate_classes(texts: DataFrame, frequent) -> DataFrame:
     left = stored(members.join(several.select(*keys), keys, "left_semi").select("node", "weight").distinct(), "open-texts")
     if left.isEmpty():
         return found.classes
-    filed = stored(rare_shingles(some_texts(texts, left.select("node")), frequent).join(left, "node"), "rare-shingles")
+    filed = stored(rare_shingles(some_texts(texts, left.select("node")), frequent).drop("first").join(left, "node"), "rare-shingles")
     pivots = FIRST_PIVOTS
     while True:
-        labelled = found.label(filed)
-        buckets = labelled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"), F.max("first").alias("first"))
-        buckets = stored(buckets.filter("low != high AND first").select("bucket", "n"), "open-buckets")
-        if buckets.isEmpty():
+        opened = stored(within_reach(found.label(filed)), "open-members")
+        discard(filed)
+        if opened.isEmpty():
             return found.classes
         # About ``pivots`` texts of each bucket, or all of a smaller one, meet all others and leave it.
         chosen = F.pmod(F.xxhash64("node", "bucket", F.lit(pivots)), F.lit(2**30)) * F.col("n") < F.lit(pivots * 2**30)
-        opened = stored(labelled.join(buckets, "bucket").withColumn("chosen", (F.col("n") <= pivots) | chosen), "open-members")
-        others = opened.filter("chosen").select("bucket", F.col("node").alias("b"), F.col("weight").alias("weight_b"), F.col("first").alias("first_b"), F.col("label").alias("b_label"))
-        met = opened.join(others, "bucket").filter("label != b_label AND (first AND weight <= weight_b OR first_b AND weight_b <= weight)")
+        sizes = opened.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+        dealt = opened.join(sizes, "bucket").withColumn("chosen", (F.col("n") <= pivots) | chosen)
+        others = dealt.filter("chosen").select("bucket", F.col("node").alias("b"), F.col("weight").alias("weight_b"), F.col("reach").alias("reach_b"), F.col("label").alias("b_label"))
+        met = dealt.join(others, "bucket").filter("label != b_label AND weight <= reach_b AND weight_b <= reach AND (NOT chosen OR node < b)")
         found.compare(met.select(F.col("node").alias("a"), F.col("weight").alias("weight_a"), "b", "weight_b"))
-        discard(filed, buckets)
-        filed = opened.filter("not chosen").select("node", "weight", "bucket", "first")
-        filed.stored_at = opened.stored_at
+        filed = stored(dealt.filter("NOT chosen").select("node", "weight", "bucket", "reach"), "rare-shingles")
+        discard(opened)
         pivots *= 8
 
 
