stock_code_recommendations: count pairs of codes once

Symptom: the query shuffled 455 MB for 20 MB of input, and two of its largest stages ran twice.
Evidence: the nearest codes were counted to decide on a broadcast and then computed again for the join, each time from all pairs of codes that buyers have.
Fix: write the table of nearest codes, a few rows per stock code, and use it for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1553 -> 767 s, shuffle 3.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.23 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 6025 -> 2773 s, shuffle 12.36 -> 3.92 GB, spill 8.50 -> 0.53 GB, read 1.94 -> 1.36 GB, longest task 147 -> 93 s, peak JVM execution memory of a task 2349 -> 1208 MB; with hot keys, at 1 GB of input CPU 1064 -> 626 s, shuffle 2.41 -> 0.80 GB, spill 0.00 -> 0.01 GB, read 0.26 -> 0.19 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -197,7 +197,8 @@ def stock_code_recommendations(lines: DataFrame, neighbours: int = 20, k: int =
     pairs = both.select("code", "other", cosine.alias("similarity")).filter("similarity > 0")
     pairs = pairs.select(F.explode(F.array(F.struct("code", "other", "similarity"), F.struct(F.col("other").alias("code"), F.col("code").alias("other"), "similarity"))).alias("p")).select("p.*")
     nearest = Window.partitionBy("code").orderBy(F.desc("similarity"), "other")
-    near = pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= neighbours).drop("place")
+    # Written, as both its size and its rows are asked for, and counting pairs is most of the work.
+    near = written(pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= neighbours).drop("place"), "nearest-codes")
 
     offered = join_dimension(side("code"), near, "code").groupBy("customer_id", F.col("other").alias("stock_code")).agg(F.sum("similarity").alias("score"))
     new = offered.join(bought, ["customer_id", "stock_code"], "left_anti")

@@ -72,3 +72,16 @@ def test_recommended_codes_are_those_of_similar_buyers(spark):
     only_best = purchases.stock_code_recommendations(table, neighbours=1, k=1).collect()
     assert {tuple(r) for r in only_best} == {(3, 1, "B", 0.707107), (4, 1, "B", 0.707107)}
     assert purchases.stock_code_recommendations(lines(spark)).count() == 0
+
+
+def test_recommended_codes_come_from_pairs_that_are_counted_once(spark):
+    table = lines(spark, ("1", "A", 1, "2023-01-02", 1), ("2", "B", 1, "2023-01-02", 1), ("3", "A", 1, "2023-01-02", 2))
+    found = purchases.stock_code_recommendations(table)
+    # Similarities take a square root; it is in the plan only if the pairs are counted again for the result.
+    assert "SQRT" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(2, 1, "B", 0.707107)]
+
+
+def test_recommendations_with_missing_codes_and_repeated_lines(spark):
+    table = lines(spark, *[(str(n), code, 1, "2023-01-02", buyer) for n, (code, buyer) in enumerate([("A", 1), ("A", 1), ("B", 1), (None, 1), ("A", 2), (None, 2), (None, 3), ("B", None)])])
+    assert [tuple(r) for r in purchases.stock_code_recommendations(table).collect()] == [(2, 1, "B", 0.707107)]
