stock_code_recommendations: sum and rank offers where they are made

Symptom: every bought code offers 20 others, and these offers were shuffled twice, 133 MB for 20 MB of input.
Evidence: offers were summed by buyer and code, joined with all purchases to drop what a buyer has, and ranked by buyer, with shuffles between.
Fix: deal the bought codes by buyer first, in a number of tasks that follows from the number of offers, and let each code also offer itself to mark what the buyer has, in place of the second join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1553 -> 767 s, shuffle 3.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.23 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 6025 -> 2773 s, shuffle 12.36 -> 3.92 GB, spill 8.50 -> 0.53 GB, read 1.94 -> 1.36 GB, longest task 147 -> 93 s, peak JVM execution memory of a task 2349 -> 1208 MB; with hot keys, at 1 GB of input CPU 1064 -> 626 s, shuffle 2.41 -> 0.80 GB, spill 0.00 -> 0.01 GB, read 0.26 -> 0.19 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -15,6 +15,9 @@ from comptoir.operators.ranking import share_borders
 from comptoir.plans.invoices import _AMOUNT_SQL, amount_cents, cancelled, distinct_lines
 from comptoir.session import written
 
+# Codes offered to buyers that one task sums up in memory.
+_OFFERS_PER_TASK = 1_000_000
+
 _PURCHASED_SQL = "(NOT starts_with(invoice_no, 'C') AND quantity > 0)"
 
 
@@ -198,12 +201,16 @@ def stock_code_recommendations(lines: DataFrame, neighbours: int = 20, k: int =
     pairs = pairs.select(F.explode(F.array(F.struct("code", "other", "similarity"), F.struct(F.col("other").alias("code"), F.col("code").alias("other"), "similarity"))).alias("p")).select("p.*")
     nearest = Window.partitionBy("code").orderBy(F.desc("similarity"), "other")
     # Written, as both its size and its rows are asked for, and counting pairs is most of the work.
-    near = written(pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= neighbours).drop("place"), "nearest-codes")
-
-    offered = join_dimension(side("code"), near, "code").groupBy("customer_id", F.col("other").alias("stock_code")).agg(F.sum("similarity").alias("score"))
-    new = offered.join(bought, ["customer_id", "stock_code"], "left_anti")
+    near = written(pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= neighbours), "nearest-codes")
+
+    # Each code also offers itself, which marks what a buyer has.
+    own = near.filter("place = 1").withColumn("other", F.col("code"))
+    # All offers to a buyer are made, summed and ranked in one task, so that only bought codes are shuffled.
+    tasks = bought.count() * (neighbours + 1) // _OFFERS_PER_TASK + 1
+    offers = join_dimension(side("code").repartition(tasks, "customer_id"), near.unionByName(own), "code")
+    offered = offers.groupBy("customer_id", F.col("other").alias("stock_code")).agg(F.sum("similarity").alias("score"), F.max(F.col("code") == F.col("other")).alias("has"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
-    ranked = new.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    ranked = offered.filter(~F.col("has")).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return ranked.select("customer_id", "rank", "stock_code", F.col("score").cast("double").alias("score"))
 
 

@@ -85,3 +85,9 @@ def test_recommended_codes_come_from_pairs_that_are_counted_once(spark):
 def test_recommendations_with_missing_codes_and_repeated_lines(spark):
     table = lines(spark, *[(str(n), code, 1, "2023-01-02", buyer) for n, (code, buyer) in enumerate([("A", 1), ("A", 1), ("B", 1), (None, 1), ("A", 2), (None, 2), (None, 3), ("B", None)])])
     assert [tuple(r) for r in purchases.stock_code_recommendations(table).collect()] == [(2, 1, "B", 0.707107)]
+
+
+def test_offers_to_a_buyer_are_summed_and_ranked_where_they_are_made(spark):
+    table = lines(spark, ("1", "A", 1, "2023-01-02", 1), ("2", "B", 1, "2023-01-02", 1), ("3", "A", 1, "2023-01-02", 2))
+    plan = purchases.stock_code_recommendations(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
