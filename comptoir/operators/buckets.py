orders_upsert_merge: a merge reads its batch and its buckets fewer times

Symptom: merging 0.77 million exported orders read 11.73 million rows.
Evidence: each micro-batch was read four times (for its buckets, twice for its keys, and for its rows), and the buckets it touches twice (for orders that change and for those that stay).
Fix: reduce the batch to the latest row per order, deal it together with the stored rows by bucket, which writing the table needs anyway, and keep the latest row of each order there. The batch is now read twice and the buckets once.
Effect: at 1 GB of input CPU 1275 -> 946 s, shuffle 3.51 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.52 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 117 MB; at 6 GB of input CPU 4541 -> 2814 s, shuffle 41.21 -> 19.93 GB, spill 0.00 -> 0.00 GB, read 22.93 -> 14.22 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1303 -> 950 s, shuffle 3.50 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.51 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 134 -> 117 MB.

@@ -64,14 +64,17 @@ class BucketedTable:
         """Replace the buckets of the batch's keys by ``combine(their rows, batch)``; returns these buckets.
 
         The rows are None when no merge has written those buckets. ``combine``
-        must keep every row in its bucket.
+        must keep every row in its bucket. If it returns a column ``bucket``,
+        it has dealt the rows by bucket already.
         """
         spark = batch.sparkSession
         touched = sorted(r[0] for r in batch.select(self.bucket().alias("bucket")).distinct().collect())
         if not touched:
             return []
-        merged = combine(self.read(spark, number, touched), batch).withColumn("bucket", self.bucket())
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/merge={number}")
+        merged = combine(self.read(spark, number, touched), batch)
+        if "bucket" not in merged.columns:
+            merged = merged.withColumn("bucket", self.bucket()).repartition("bucket")
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/merge={number}")
         replaced = {b: n for b, n in self._latest(spark, number).items() if b in touched}
         spark.createDataFrame([(touched,)], "buckets array<int>").coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/merge={number}")
         self.commits(spark)[number] = touched

@@ -224,12 +224,14 @@ def orders_upsert_stream(
 
     Each micro-batch rewrites only the buckets of ``table`` that hold its orders.
     """
+    stored = BucketedTable(table, ["orderid"], buckets)
 
     def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         columns = [c for c in ORDERS.fieldNames() if c != "orderid"]
-        return merge_latest(current, batch, ["orderid"], ["extracted_at"], columns).select(*ORDERS.fieldNames())
+        merged = merge_latest(current, batch, ["orderid"], ["extracted_at"], columns, stored.bucket())
+        return merged.select(*ORDERS.fieldNames(), *(c for c in merged.columns if c == "bucket"))
 
-    sink = BucketMerge(BucketedTable(table, ["orderid"], buckets), merge)
+    sink = BucketMerge(stored, merge)
     exports = _parquet_stream(spark, landing, ORDERS, files_per_trigger)
     run_until_caught_up(exports.writeStream.foreachBatch(sink), checkpoint)
     return sink.current(spark)

@@ -12,7 +12,7 @@ from comptoir.operators.buckets import BucketedTable
 from comptoir.operators.merge import merge_latest, read_current, upsert_latest
 from comptoir.plans.addresses import merge_address_changes
 from comptoir.plans.text import word_counts
-from comptoir.session import work_path
+from comptoir.session import work_path, written
 from comptoir.sources.schemas import ADDRESS_CHANGES, ADDRESSES, INVOICE_LINES, ORDER_LINES, ORDERS, TEXT_LINES
 from comptoir.sources.sinks import csv_sink
 from comptoir.streaming import jobs as stream_jobs
@@ -176,6 +176,18 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
     assert table.merge(rows(), 3, combine) == []
 
 
+def test_a_merge_by_bucket_reads_both_sides_once_and_keeps_rows_without_key(spark):
+    table = BucketedTable(work_path(spark, "merged-by-bucket"), ["id"], buckets=3)
+    stored = written(spark.createDataFrame([(1, 5, "a"), (2, 5, "b"), (3, 5, "c"), (None, 1, "d"), (None, 1, "d")], "id long, n long, v string"), "stored")
+    batch = written(spark.createDataFrame([(2, 7, "B"), (2, 6, "x"), (3, 4, "x"), (3, 5, "c"), (4, 1, "e"), (None, 2, "f"), (5, None, "x")], stored.schema), "batch")
+    merged = merge_latest(stored, batch, ["id"], ["n"], ["v"], table.bucket())
+    want = Counter([(1, 5, "a"), (2, 7, "B"), (3, 5, "c"), (None, 1, "d"), (None, 1, "d"), (4, 1, "e"), (None, 2, "f"), (5, None, None)])
+    assert Counter(tuple(r) for r in merged.select("id", "n", "v").collect()) == want
+    assert Counter(tuple(r) for r in merge_latest(stored, batch, ["id"], ["n"], ["v"]).collect()) == want
+    assert merged.filter(F.col("bucket") != table.bucket()).count() == 0
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+
+
 def test_a_repeated_merge_starts_from_the_same_rows(spark):
     path = work_path(spark, "repeated-merge")
     add = lambda current, batch: batch if current is None else current.unionByName(batch)
